@@ -3,7 +3,7 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.functions.measures import click_bid, is_track, total
@@ -40,6 +40,20 @@ def upsert_facts(spark: SparkSession, log: str, history: str, facts: str) -> Ver
     return table
 
 
+def before_and_after(events: DataFrame, was_reported: Column) -> DataFrame:
+    """Hourly facts of `events`, with their figures before and after the late ones came."""
+    return hourly_totals(
+        events,
+        F.count_if(~was_reported).alias("late_rows"),
+        F.count_if(was_reported & is_track(CLICK)).alias("clicks_before"),
+        F.count_if(is_track(CLICK)).alias("clicks_after"),
+        F.count_if(was_reported & is_track(CONVERSION)).alias("applications_before"),
+        F.count_if(is_track(CONVERSION)).alias("applications_after"),
+        total(F.when(was_reported, click_bid())).alias("spend_before"),
+        total(click_bid()).alias("spend_after"),
+    )
+
+
 def restate_facts(
     spark: SparkSession, log: str, facts: str, restatements: str, closed_at: datetime
 ) -> VersionedTable:
@@ -49,35 +63,26 @@ def restate_facts(
     since the last run.
     """
     books, changes = daily_table(spark, facts), daily_table(spark, restatements)
-    close = {"closed_at": closed_at.isoformat()}
     closed = read_table(spark, log, LOG).where(F.col("created_at") < instant(closed_at))
     was_reported = F.col("written_at") < instant(closed_at)
     if not books.exists:
-        books.replace(hourly_totals(closed.where(was_reported)), progress=close | {"late_rows": {}})
-    if books.progress.get("closed_at") != close["closed_at"]:
+        reported = hourly_totals(closed.where(was_reported))
+        books.replace(reported, progress={"closed_at": closed_at.isoformat()})
+    if books.progress.get("closed_at") != closed_at.isoformat():
         raise ValueError(f"{facts} does not hold the facts reported at {closed_at}")
 
     late_rows = dict(closed.where(~was_reported).groupBy(day_of("created_at")).count().collect())
-    restated = books.progress["late_rows"]
+    progress = {"late_rows": {str(day): count for day, count in late_rows.items()}}
+    restated = books.progress.get("late_rows", {})
     days = [day for day, count in late_rows.items() if restated.get(str(day)) != count]
     logger.info("%d days have new late rows", len(days))
-    if not days and changes.exists:
-        return changes
-    figures = hourly_totals(
-        closed.where(day_of("created_at").isin(days)),
-        F.count_if(~was_reported).alias("late_rows"),
-        F.count_if(was_reported & is_track(CLICK)).alias("clicks_before"),
-        F.count_if(is_track(CLICK)).alias("clicks_after"),
-        F.count_if(was_reported & is_track(CONVERSION)).alias("applications_before"),
-        F.count_if(is_track(CONVERSION)).alias("applications_after"),
-        total(F.when(was_reported, click_bid())).alias("spend_before"),
-        total(click_bid()).alias("spend_after"),
-    )
-    with cached(figures):
-        # The books go last: until they record the days as restated, a new run repeats both writes.
-        changes.replace(figures.where(F.col("late_rows") > 0).drop(*MEASURES), days)
-        progress = {"late_rows": {str(day): count for day, count in late_rows.items()}}
-        books.replace(figures.select(*FACT_KEY, *MEASURES), days, progress)
+    touched = closed.where(day_of("created_at").isin(days))
+    with cached(before_and_after(touched, was_reported)) as figures:
+        if changes.progress != progress:
+            changes.replace(figures.where(F.col("late_rows") > 0).drop(*MEASURES), days, progress)
+        # The books go last, because they say which days a new run still has to restate.
+        if days:
+            books.replace(figures.select(*FACT_KEY, *MEASURES), days, progress)
     return changes
 
 

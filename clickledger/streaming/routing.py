@@ -66,12 +66,17 @@ def replay_dead_letters(spark: SparkSession, dead_letters: str, events: str) ->
     is_recovered = F.col("time_form").isNotNull()
     with cached(_as_events(messages.with_recovered_time(bad.read()))) as letters:
         recovered = letters.where(is_recovered).select(*EVENT_COLUMNS)
+        days = days_of(recovered, good.day)
+        if not days:
+            return 0
         # A run that stopped between the two writes has stored these events already.
-        stored = good.read(days_of(recovered, good.day)).where(is_recovered)
-        count = good.append(recovered.join(stored, list(POSITION), "left_anti"))
+        stored = good.read(days).where(is_recovered)
+        with good.staging(recovered.join(stored, list(POSITION), "left_anti")) as staged:
+            if staged.row_count:
+                good.commit(staged)
         bad.replace(messages.dead_letters(letters.where(~is_recovered)))
-    logger.info("recovered %d dead letters", count)
-    return count
+    logger.info("recovered %d dead letters", staged.row_count)
+    return staged.row_count
 
 
 def route_late_messages(

@@ -4,13 +4,14 @@ import json
 import math
 import os
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -27,6 +28,23 @@ SPARK_TYPES = {
 }
 
 
+class Crash(BaseException):
+    """Stands for the death of the process, which no job may catch."""
+
+
+def until_done(job: Callable[[], object]):
+    """Start `job` again after every `Crash`, and return its result."""
+    for _ in range(50):
+        try:
+            return job()
+        except Crash:
+            continue
+        except StreamingQueryException as error:
+            if "Crash" not in str(error):
+                raise
+    raise AssertionError("the job makes no progress")
+
+
 def sample_data(scale: str) -> str:
     """The folder of a sample dataset, such as "sf0.01"."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -161,8 +179,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def _sort_key(row: tuple) -> list:
-    exact_first = sorted(row, key=lambda value: isinstance(value, float))
-    return [repr(round(value, 6) + 0.0 if isinstance(value, float) else value) for value in exact_first]
+    exact = [value for value in row if not isinstance(value, float)]
+    rounded = [round(value, 6) + 0.0 if isinstance(value, float) else None for value in row]
+    return [repr(exact), repr(rounded)]
 
 
 def _is_close(got: object, wanted: object) -> bool:
