@@ -24,6 +24,12 @@ STRICT = {
 _MARK = "~"
 _STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
+_NAME = r'[{,][ \t\r\n]*+"\w++":[ \t\r\n]*+'
+_PLAIN_TEXT = r'(")[^"\\\x00-\x1f]*+"'
+_PLAIN_NUMBER = r"-?(?:0|[1-9]\d{0,18}+)(?:\.\d{1,18}+)?+"
+# Each match begins where the last one ended, so none can begin inside a string.
+_PLAIN_MEMBER = rf"\G((?:{_NAME}null)*+{_NAME})(?:{_PLAIN_TEXT}|{_PLAIN_NUMBER})(?=[,}}])"
+
 
 def token_struct(text: Column, names: Iterable[str]) -> Column:
     """The tokens of the named members, or null unless `text` is one complete JSON object.
@@ -50,6 +56,14 @@ def member_types(text: Column) -> Column:
     )
 
 
+def without_plain_values(text: Column) -> Column:
+    """`text` with 1 or "1" for its leading plain values, so that messages of a shape are equal.
+
+    Names and JSON types stay as they are, and so does whether the text is valid.
+    """
+    return F.regexp_replace(text, _PLAIN_MEMBER, r"$1$2\1$2")
+
+
 def token_type(token: Column) -> Column:
     """The JSON type of a token."""
     return (

@@ -12,7 +12,7 @@ FIRST_TIME = datetime(1582, 10, 15)
 TICKS_PER_MICROSECOND = 10
 LAST_TIME = FIRST_TIME + (2**60 - 1) // TICKS_PER_MICROSECOND * MICROSECOND
 
-_SHAPE = r"(?i)\A[0-9a-f]{8}-[0-9a-f]{4}-1[0-9a-f]{3}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+_SHAPE = r"\A\p{XDigit}{8}-\p{XDigit}{4}-1\p{XDigit}{3}-\p{XDigit}{4}-\p{XDigit}{12}\z"
 # The two leading bits of the last 64 are the variant, binary 10.
 _VARIANT = -(2**63)
 

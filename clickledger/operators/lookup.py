@@ -1,6 +1,8 @@
-"""Left joins against master data that stay balanced however large either side is."""
+"""Joins that stay balanced however large either side is, and broadcast only what is small."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.operators.skew import has_hot_key
@@ -8,20 +10,35 @@ from clickledger.schemas import TEXT
 
 BROADCAST_LIMIT_SETTING = "spark.clickledger.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
+
 _BYTES_PER_FIELD = 8
+# How much larger than its files a table is assumed to be in memory, at worst.
+_COMPRESSION_ALLOWANCE = 128
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a join may send to every executor."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """The size that `explain("cost")` shows: that of the files read, or huge if unknown."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table of numbers and texts is small enough to send to every executor.
 
-    The size is measured: file sizes hide compression, and databases report no size at all.
+    All but tiny tables are measured: file sizes hide compression, and databases report no size.
     """
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    limit = broadcast_limit(table.sparkSession)
+    if estimated_bytes(table) * _COMPRESSION_ALLOWANCE <= limit:
+        return True
     row_bytes = sum(
         (F.zeroifnull(F.octet_length(f.name)) for f in table.schema if f.dataType == TEXT),
         start=F.lit(_BYTES_PER_FIELD * (len(table.columns) + 1)),
     )
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= int(limit)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def lookup(rows: DataFrame, master: DataFrame, key: str) -> DataFrame:
@@ -33,8 +50,14 @@ def lookup(rows: DataFrame, master: DataFrame, key: str) -> DataFrame:
     if fits_broadcast(master):
         return rows.join(F.broadcast(master), key, "left")
     is_hot = has_hot_key(rows, [key])
-    hot_master = master.where(is_hot)
-    if fits_broadcast(hot_master):
-        hot_master = F.broadcast(hot_master)
-    hot = rows.where(is_hot).join(hot_master, key, "left")
+    hot = rows.where(is_hot).join(_broadcast_if_small(master.where(is_hot)), key, "left")
     return rows.where(~is_hot).join(master, key, "left").unionByName(hot)
+
+
+def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose key occurs in `others`. If those are few, `rows` are not shuffled."""
+    return rows.join(_broadcast_if_small(others.select(*keys)), list(keys), "left_semi")
+
+
+def _broadcast_if_small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if fits_broadcast(table) else table

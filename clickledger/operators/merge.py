@@ -1,45 +1,99 @@
 """Upserts into tables that are split by day. Only the days that change are read and rewritten."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.functions.timeuuid import timeuuid_time
+from clickledger.operators.lookup import broadcast_limit, estimated_bytes, fits_broadcast
 from clickledger.session import cached
-from clickledger.sources.versioned import Day, Progress, VersionedTable
+from clickledger.sources.versioned import FEW_DAYS, Day, Progress, VersionedTable, gathered_by_day
 
-# Takes the stored rows of some days and the changes to them; gives these days' new rows.
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+@dataclass(frozen=True)
+class MergeRule:
+    """How changes are applied: `combine(stored, changes)` gives the new rows, key by key."""
 
-def keyed_table(spark: SparkSession, path: str) -> VersionedTable:
-    """A table of events that is split by the day inside their key.
+    keys: Sequence[str]
+    combine: Callable[[DataFrame, DataFrame], DataFrame]
 
-    That day follows from the key alone and is recent for new events, so looking keys up reads
-    only a few days. Keys that are no TimeUUIDs share the null day.
-    """
-    return VersionedTable(spark, path, day=timeuuid_time(F.col("create_time")).cast("date"))
 
+def resolving(keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]) -> MergeRule:
+    """A key's stored rows and its changes are put together, and `resolve` says what remains."""
+    return MergeRule(keys, lambda stored, changes: resolve(stored.unionByName(changes)))
+
+
+def adding(keys: Sequence[str]) -> MergeRule:
+    """Changes are added to the stored row of their key."""
+    return resolving(keys, lambda rows: summed(rows, keys))
 
-def days_of(rows: DataFrame, day: Column) -> set[Day]:
-    """The days that occur in `rows`. The calendar bounds their number."""
-    return {row[0] for row in rows.select(day).distinct().collect()}
+
+def overwriting(keys: Sequence[str]) -> MergeRule:
+    """Changes take the place of the stored row of their key. Null keys match each other."""
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
+        return stored.join(changes, same_key, "left_anti").unionByName(changes)
+
+    return MergeRule(keys, combine)
 
 
 def merge_into(
-    table: VersionedTable, changes: DataFrame, combine: Combine, progress: Progress | None = None
+    table: VersionedTable, changes: DataFrame, rule: MergeRule, progress: Progress | None = None
 ) -> set[Day]:
-    """Combine `changes`, which hold one row per key, with the table; returns the days touched."""
+    """Apply `changes`, which are fit to be stored as they are; returns the days touched."""
     if not table.days():
         table.replace(changes, progress=progress)
         return table.days()
     with cached(changes):
         days = days_of(changes, table.day)
-        table.replace(combine(table.read(days), changes), days, progress)
+        merge_days(table, days, changes, rule, progress)
     return days
 
 
+def merge_days(
+    table: VersionedTable,
+    days: Collection[Day],
+    changes: DataFrame,
+    rule: MergeRule,
+    progress: Progress | None = None,
+) -> None:
+    """Apply `changes`, given that all stored rows which they concern lie on `days`.
+
+    Where few changes meet many rows, as in a micro-batch, only the changed keys are shuffled and
+    the other rows go straight from file to file. Keys are told by their hash, which covers null
+    keys too; a row that is taken for changed by a collision comes through `rule` as it was.
+    """
+    stored, key_hash = table.read(days), F.xxhash64(*rule.keys)
+    changed = changes.select(key_hash.alias("changed_key"))
+    touched, untouched = stored, stored.limit(0)
+    if estimated_bytes(stored) > broadcast_limit(table.spark) and fits_broadcast(changed):
+        touched, untouched = (
+            stored.join(F.broadcast(changed), key_hash == F.col("changed_key"), how)
+            for how in ("left_semi", "left_anti")
+        )
+    combined = rule.combine(touched, changes)
+    if len(days) > FEW_DAYS:
+        combined = gathered_by_day(combined, table.day)
+    table.replace(untouched.unionByName(combined), days, progress, gather=False)
+
+
+def keyed_table(spark: SparkSession, path: str) -> VersionedTable:
+    """A table of events that is split by the day inside their key.
+
+    That day follows from the key alone and is recent for new events, so looking keys up reads
+    only a few days. Keys that are no TimeUUIDs share the null day.
+    """
+    return VersionedTable(spark, path, day=timeuuid_time(F.col("create_time")).cast("date"))
+
+
+def days_of(rows: DataFrame, day: Column) -> set[Day]:
+    """The days that occur in `rows`. The calendar bounds their number."""
+    return {row[0] for row in rows.select(day).distinct().collect()}
+
+
 def summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, with the sum of every other column."""
     sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
@@ -56,18 +110,3 @@ def one_per_key(
     others = [name for name in rows.columns if name != key and name not in order]
     picked = rows.groupBy(key).agg(pick(F.struct(*order, *others)).alias("picked"))
     return picked.select(key, "picked.*").select(rows.columns)
-
-
-def adding(keys: Sequence[str]) -> Combine:
-    """Changes are added to the stored row of their key."""
-    return lambda stored, changes: summed(stored.unionByName(changes), keys)
-
-
-def overwriting(keys: Sequence[str]) -> Combine:
-    """Changes take the place of the stored row of their key. Null keys match each other."""
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
-        return stored.join(changes, same_key, "left_anti").unionByName(changes)
-
-    return combine

@@ -24,24 +24,22 @@ def _slice(is_hot: Column, time: str) -> Column:
 
 
 def fold_until(
-    probes: DataFrame,
-    marks: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
     time: str,
     folds: Mapping[str, Fold],
+    is_probe: Column,
     is_hot: Column,
 ) -> DataFrame:
-    """Add to every probe the folds of all marks of its key up to and including its time.
+    """The probes among `rows`, with the folds of their key's rows up to and including their time.
 
-    With `F.max` this is an as-of join and with `F.sum` a running total. Probes and marks are
-    sorted into one timeline, so no pair of them is ever formed. Times must not be null.
+    With `F.max` this is an as-of join and with `F.sum` a running total. Probes and the other rows
+    lie in one sorted timeline, so no pair of them is ever formed. Times must not be null, and a
+    probe's own values in the folded columns must be.
     """
     aggregates = [fold(name).alias(name) for name, fold in folds.items()]
-    timeline = (
-        marks.select(*keys, time, *folds, F.lit(_MARK).alias("_role"))
-        .unionByName(probes.withColumn("_role", F.lit(_PROBE)), allowMissingColumns=True)
-        .withColumn("_slice", _slice(is_hot, time))
-    )
+    role = F.when(is_probe, _PROBE).otherwise(_MARK)
+    timeline = rows.withColumns({"_role": role, "_slice": _slice(is_hot, time)})
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         timeline.where(is_hot)
@@ -59,7 +57,7 @@ def fold_until(
         timeline.unionByName(carried, allowMissingColumns=True)
         .withColumns({name: fold(name).over(so_far) for name, fold in folds.items()})
         .where(F.col("_role") == _PROBE)
-        .select(*probes.columns, *folds)
+        .select(rows.columns)
     )
 
 
@@ -91,27 +89,37 @@ def value_periods(
     """Each key's longest runs of equal `value`, in `order`, whose first column is the time.
 
     Gives the keys, `period_no`, `value`, `previous_value`, `valid_from`, `valid_to` and `rows`.
-    Neither keys, times nor values may be null.
+    Repeated rows count once. Neither keys, times nor values may be null.
     """
-    time = order[0]
+    sliced = rows.withColumn("_slice", _slice(is_hot, order[0]))
+    whole = _periods_by_slice(sliced.where(~is_hot), keys, order, value).drop("_slice")
+    # Copies of one row fall into one slice, so a hot key sheds them before the shuffle.
+    pieces = _periods_by_slice(sliced.where(is_hot).distinct(), keys, order, value)
+    return whole.unionByName(_stitched_periods(pieces, keys))
+
+
+def _periods_by_slice(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
+) -> DataFrame:
     by_slice = Window.partitionBy(*keys, "_slice")
-    in_order = by_slice.orderBy(*order)
-    by_period = by_slice.orderBy("period_no")
-    has_changed = ~F.col(value).eqNullSafe(F.lag(value).over(in_order))
-    pieces = (
-        rows.withColumn("_slice", _slice(is_hot, time))
-        .withColumn("_changed", has_changed.cast("long"))
-        .withColumn(
-            "period_no",
-            F.sum("_changed").over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
-        )
+    in_order, by_period = by_slice.orderBy(*order), by_slice.orderBy("period_no")
+
+    def differs_from_previous(column: Column) -> Column:
+        return ~column.eqNullSafe(F.lag(column).over(in_order))
+
+    flags = {
+        "_changed": differs_from_previous(F.col(value)),
+        "_first_copy": differs_from_previous(F.struct(*order)),
+    }
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        rows.withColumns(flags)
+        .withColumn("period_no", F.count_if("_changed").over(so_far))
         .groupBy(*keys, "_slice", "period_no", F.col(value).alias("value"))
-        .agg(F.min(time).alias("valid_from"), F.count("*").alias("rows"))
+        .agg(F.min(order[0]).alias("valid_from"), F.count_if("_first_copy").alias("rows"))
         .withColumn("previous_value", F.lag("value").over(by_period))
         .withColumn("valid_to", F.lead("valid_from").over(by_period))
     )
-    unsliced = pieces.where(~is_hot).drop("_slice")
-    return unsliced.unionByName(_stitched_periods(pieces.where(is_hot), keys))
 
 
 def _stitched_periods(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.functions.json_tokens import member_types
+from clickledger.functions.json_tokens import member_types, without_plain_values
 from clickledger.functions.measures import click_bid, total
 from clickledger.functions.times import MILLISECOND, day_of, floor_time, instant
 from clickledger.operators.hourly import event_hour
@@ -86,10 +86,13 @@ def field_census(topics: Mapping[str, DataFrame]) -> DataFrame:
         DataFrame.unionByName,
         (rows.withColumn("topic", F.lit(name)) for name, rows in topics.items()),
     )
-    # Senders use few shapes, so messages are counted by shape before it is taken apart.
-    shapes = messages.groupBy(
-        "topic", day_of("msg_time").alias("msg_date"), member_types(payload_text()).alias("members")
-    ).count()
+    # Senders use few shapes, so messages are counted by shape and each shape is parsed once.
+    shape = without_plain_values(payload_text()).alias("shape")
+    shapes = (
+        messages.groupBy("topic", day_of("msg_time").alias("msg_date"), shape)
+        .count()
+        .withColumn("members", member_types(F.col("shape")))
+    )
     names = F.col("members.field_name")
     last_of_each_name = F.filter(
         "members",

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.times import micros_between
 from clickledger.functions.timeuuid import make_timeuuid, time_groups, timeuuid_time
-from clickledger.operators.merge import keyed_table, merge_into
+from clickledger.operators.merge import keyed_table, merge_into, resolving
 from clickledger.operators.messages import (
     dead_letters,
     parse_connector,
     well_formed,
     without_good_payloads,
 )
-from clickledger.schemas import EVENT_VALUES, LOG, POSITION, TOPIC
+from clickledger.schemas import EVENT_KEY, EVENT_VALUES, LOG, POSITION, TOPIC
 from clickledger.session import cached, scratch_folder
 from clickledger.sources.dataset import Dataset
 from clickledger.sources.locations import read_table
@@ -73,9 +73,7 @@ def upsert_log(
             .withColumnRenamed("msg_time", "written_at")
             .withColumn("imported", F.lit(False))
         )
-        days = merge_into(
-            table, _last_writes(writes), lambda stored, new: _last_writes(stored.unionByName(new))
-        )
+        days = merge_into(table, _last_writes(writes), resolving(EVENT_KEY, _last_writes))
     logger.info("rewrote %d days of the log and set %d messages aside", len(days), rejected)
     return table
 

@@ -7,6 +7,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickledger.functions.timeuuid import is_timeuuid, timeuuid_time
 from clickledger.operators.messages import (
@@ -24,8 +25,8 @@ from clickledger.plans.polling import (
 from clickledger.schemas import DATE, EVENTS, IDS, LOG, LONG, TIME, TOPIC, layout
 from clickledger.session import scratch_folder, small_frame
 from clickledger.sources.dataset import Dataset
-from clickledger.sources.outbox import Outbox
 from clickledger.sources.locations import read_table
+from clickledger.sources.outbox import Outbox
 
 logger = logging.getLogger(__name__)
 
@@ -65,7 +66,10 @@ def produce_continuously(
     stop: threading.Event | None = None,
 ) -> None:
     """Poll the log until stopped, and publish its new rows as tracking messages."""
-    poll_until_stopped(lambda: produce_once(spark, log, topic, state), interval, stop)
+    outbox = Outbox(spark, topic, FIRST_POSITION, state)
+    poll_until_stopped(
+        lambda: outbox.publish(producer_messages(read_table(spark, log, EVENTS))), interval, stop
+    )
 
 
 def replay_producer(
@@ -100,9 +104,7 @@ def export_once(
 ) -> int:
     """Publish the events whose key time is past the connector's position."""
     events = read_table(spark, log, EVENTS)
-    bad_keys = events.where(~is_timeuuid(F.col("create_time"))).select("create_time").distinct()
-    if count := bad_keys.count():
-        logger.warning("%d keys are no TimeUUIDs; their events cannot be exported", count)
+    _report_bad_keys(events)
     return Outbox(spark, topic, start, state).publish(connector_messages(events))
 
 
@@ -116,19 +118,30 @@ def export_continuously(
     stop: threading.Event | None = None,
 ) -> None:
     """Poll the log until stopped, and publish its new events as connector messages."""
-    poll_until_stopped(lambda: export_once(spark, log, topic, state, start), interval, stop)
+    outbox = Outbox(spark, topic, start, state)
+    _report_bad_keys(read_table(spark, log, EVENTS))
+    poll_until_stopped(
+        lambda: outbox.publish(connector_messages(read_table(spark, log, EVENTS))), interval, stop
+    )
+
+
+def _report_bad_keys(events: DataFrame) -> None:
+    bad_keys = events.where(~is_timeuuid(F.col("create_time"))).select("create_time").distinct()
+    if count := bad_keys.count():
+        logger.warning("%d keys are no TimeUUIDs; their events cannot be exported", count)
+
+
+def _with_sent_values(messages: DataFrame, fields: StructType) -> DataFrame:
+    text = F.col("payload").cast("string")
+    return messages.select(text.alias("payload"), F.inline(F.array(F.from_json(text, fields))))
 
 
 def producer_publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of the producer's first poll, beside the values that they carry."""
     topic = scratch_folder(spark, "topic")
     produce_once(spark, Dataset(spark, data_dir).location("tracking"), topic)
-    text = F.col("payload").cast("string")
-    return (
-        read_table(spark, topic, TOPIC)
-        .select(text.alias("payload"), F.inline(F.array(F.from_json(text, TRACKING_FIELDS))))
-        .withColumn("bid", F.col("bid").cast("int"))
-    )
+    sent = _with_sent_values(read_table(spark, topic, TOPIC), TRACKING_FIELDS)
+    return sent.withColumn("bid", F.col("bid").cast("int"))
 
 
 def producer_polling_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,17 +156,12 @@ def connector_incremental_export(
     """The messages that the connector exports from `position` on, beside their values."""
     topic = scratch_folder(spark, "topic")
     export_once(spark, Dataset(spark, data_dir).location("tracking"), topic, start=position)
-    text = F.col("payload").cast("string")
-    return (
-        read_table(spark, topic, TOPIC)
-        .select(text.alias("payload"), F.inline(F.array(F.from_json(text, CONNECTOR_FIELDS))))
-        .select(
-            "create_time",
-            timeuuid_time(F.col("create_time")).alias("key_time"),
-            "payload",
-            F.col("created_at").alias("created_at_ms"),
-            "custom_track",
-            "bid",
-            *IDS,
-        )
+    return _with_sent_values(read_table(spark, topic, TOPIC), CONNECTOR_FIELDS).select(
+        "create_time",
+        timeuuid_time(F.col("create_time")).alias("key_time"),
+        "payload",
+        F.col("created_at").alias("created_at_ms"),
+        "custom_track",
+        "bid",
+        *IDS,
     )

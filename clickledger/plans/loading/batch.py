@@ -27,7 +27,7 @@ from clickledger.sources.facts import (
     stored_watermark,
 )
 from clickledger.sources.locations import read_table
-from clickledger.sources.versioned import Progress, VersionedTable
+from clickledger.sources.versioned import FEW_DAYS, Progress, VersionedTable, gathered_by_day
 
 logger = logging.getLogger(__name__)
 
@@ -56,6 +56,8 @@ def load_new_events(
         for event in events.take(SAMPLE_EVENTS):
             logger.info("new event: %.300s", event)
     load = stamped(batch_facts(events, jobs), BATCH_SOURCE, stamp)
+    if (stamp - watermark).days > FEW_DAYS:
+        load = gathered_by_day(load, F.col("dates"))
     row_count = facts.append(load, {**stamp_progress({BATCH_SOURCE: stamp}), **(progress or {})})
     logger.info("appended %d fact rows for the events from %s to %s", row_count, watermark, stamp)
     return row_count
@@ -79,7 +81,13 @@ def load_continuously(
     stop: threading.Event | None = None,
 ) -> None:
     """Poll the log until stopped, and append a load whenever it has new events."""
-    poll_until_stopped(lambda: load_once(spark, log, jobs, facts, watermark_scope), interval, stop)
+    table = open_facts(spark, facts)
+
+    def poll() -> None:
+        events, master = read_table(spark, log, EVENTS), read_table(spark, jobs, JOBS)
+        load_new_events(events, master, table, watermark_scope)
+
+    poll_until_stopped(poll, interval, stop)
 
 
 def replay_loads(spark: SparkSession, log: str, jobs: str, facts: str) -> FactTable:

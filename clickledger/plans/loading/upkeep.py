@@ -59,15 +59,17 @@ def copy_facts(spark: SparkSession, source: str, facts: str) -> VersionedTable:
 def compact_facts(spark: SparkSession, facts: str, source: str | None = None) -> VersionedTable:
     """Merge the partial rows of a Parquet fact table, in place or coming from another `source`.
 
-    Loads that are appended during a compaction in place are kept.
+    In place, only days with new loads are rewritten, and loads appended meanwhile are kept.
     """
     table = daily_table(spark, facts)
     if source is None:
-        rows, progress = table.read(), None
+        stored = table.read()
+        days = days_of(stored.where(_stored_or(stored, "merged_rows", None).isNull()), table.day)
+        row_count = table.replace(merged_facts(table.read(days)), days) if days else 0
     else:
         rows = read_snapshot(spark, source, FACTS)
-        progress = stamp_progress(latest_stamps(rows))
-    logger.info("compacted to %d fact rows", table.replace(merged_facts(rows), progress=progress))
+        row_count = table.replace(merged_facts(rows), progress=stamp_progress(latest_stamps(rows)))
+    logger.info("wrote %d compacted fact rows", row_count)
     return table
 
 
@@ -77,7 +79,7 @@ def backfill_companies(spark: SparkSession, facts: str, jobs: str) -> VersionedT
     gaps = table.read().where(F.col("company_id").isNull()).select("dates", "job_id", "company_id")
     days = days_of(with_missing_companies(gaps, master).where("company_filled"), table.day)
     if days:
-        table.replace(with_missing_companies(table.read(days), master), days)
+        table.replace(with_missing_companies(table.read(days), master), days, gather=False)
     logger.info("filled in companies on %d days", len(days))
     return table
 

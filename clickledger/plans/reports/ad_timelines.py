@@ -26,28 +26,28 @@ def last_clicks(log: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
         F.col("campaign_id").alias("click_campaign_id"),
         F.col("bid").alias("click_bid"),
     )
-    clicks = (
-        log.where(is_track(CLICK) & is_placed)
-        .select("create_time", "created_at", *AD, "campaign_id", "bid")
-        .distinct()
-        .withColumn("click", click)
-    )
-    applications = log.where(is_track(CONVERSION)).select("create_time", "created_at", *AD).distinct()
-    is_hot = has_hot_key(log.where(is_track(CLICK, CONVERSION) & is_placed), AD)
-    credited = fold_until(
-        applications.where(is_placed), clicks, AD, "created_at", {"click": F.max}, is_hot
+    application = ("create_time", "created_at", *AD)
+    events = log.where(is_track(CLICK, CONVERSION) & is_placed).select(
+        *application, "custom_track", "campaign_id", "bid"
     )
+    is_hot = has_hot_key(events, AD)
+    # Copies change no maximum. They are dropped early only where they could fill a task.
+    timeline = events.where(~is_hot).unionByName(events.where(is_hot).distinct())
+    marked = timeline.withColumn("click", F.when(is_track(CLICK), click))
+    credited = fold_until(marked, AD, "created_at", {"click": F.max}, is_track(CONVERSION), is_hot)
+    unplaced = log.where(is_track(CONVERSION) & ~is_placed).select(*application)
     is_recent = F.col("click.clicked_at") >= F.col("created_at") - lookback
     return (
-        credited.withColumn("click", F.when(is_recent, F.col("click")))
-        .unionByName(applications.where(~is_placed), allowMissingColumns=True)
+        credited.select(*application, F.when(is_recent, F.col("click")).alias("click"))
+        .unionByName(unplaced, allowMissingColumns=True)
         .select(
-            *applications.columns,
+            *application,
             "click.click_key",
             "click.clicked_at",
             "click.click_campaign_id",
             "click.click_bid",
         )
+        .distinct()
     )
 
 
@@ -55,7 +55,7 @@ def bid_periods(log: DataFrame) -> DataFrame:
     """The periods in which each ad's clicks kept one price."""
     clicks = log.where(is_track(CLICK)).select("create_time", "created_at", *AD, "bid").dropna()
     order = ["created_at", "create_time"]
-    return value_periods(clicks.distinct(), AD, order, "bid", has_hot_key(clicks, AD)).select(
+    return value_periods(clicks, AD, order, "bid", has_hot_key(clicks, AD)).select(
         *AD,
         "period_no",
         F.col("value").alias("bid"),

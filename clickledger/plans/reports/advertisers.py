@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.measures import REPORT_NAMES, fact_totals, is_real_id, percentage, ratio
 from clickledger.operators.masters import with_job
-from clickledger.operators.merge import merge_into
 from clickledger.schemas import FACTS, JOBS
 from clickledger.session import scratch_folder
 from clickledger.sources.dataset import Dataset
@@ -89,7 +88,7 @@ def write_statements(spark: SparkSession, facts: str, jobs: str, statements: str
     """Write the monthly statements, replacing the months that the fact table covers."""
     table = VersionedTable(spark, statements, day=F.col("month_start"))
     rows = monthly_statements(read_table(spark, facts, FACTS), read_table(spark, jobs, JOBS))
-    merge_into(table, rows, combine=lambda stored, new: new)
+    table.replace_their_days(rows)
     return table
 
 

@@ -11,31 +11,34 @@ from clickledger.operators.skew import SMALLEST_SHARE, has_frequent_key
 from clickledger.schemas import AD, CLICK
 from clickledger.sources.dataset import Dataset
 
-# 2**13 registers estimate a distinct count with a standard error of 1.1%.
-HLL_PRECISION = 13
+# The 2**12 smallest hashes count that many ids exactly, and more with a standard error of 1.6%.
+THETA_PRECISION = 12
 # The rank of an estimated quantile is off by at most the row count divided by this.
 QUANTILE_ACCURACY = 5000
 HEAVY_SHARE = 0.001
 
 
 def active_jobs(log: DataFrame) -> DataFrame:
-    """Distinct jobs per publisher and day, week and month; longer periods merge daily sketches."""
+    """Distinct jobs per publisher and day, week and month; longer periods merge daily sketches.
+
+    A union of theta sketches depends only on the set of ids. Spark's HLL sketches give estimates
+    that also depend on the order of the rows.
+    """
     days = (
         log.dropna(subset=["created_at", "job_id"])
         .groupBy(day_of("created_at").alias("day"), "publisher_id")
         .agg(
-            F.count("*").alias("event_rows"), F.hll_sketch_agg("job_id", HLL_PRECISION).alias("jobs")
+            F.count("*").alias("event_rows"),
+            F.theta_sketch_agg("job_id", THETA_PRECISION).alias("jobs"),
         )
     )
     grains = ["day", "week", "month"]
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("jobs", THETA_PRECISION))
     return (
         days.withColumns({grain: F.trunc("day", grain) for grain in grains[1:]})
         .unpivot(["publisher_id", "event_rows", "jobs"], grains, "grain", "period_start")
         .groupBy("grain", "period_start", "publisher_id")
-        .agg(
-            F.sum("event_rows").alias("event_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("jobs")).alias("active_jobs"),
-        )
+        .agg(F.sum("event_rows").alias("event_rows"), estimate.alias("active_jobs"))
     )
 
 

@@ -26,6 +26,7 @@ AD = ("job_id", "publisher_id")
 IDS = (*AD, "campaign_id", "group_id")
 FACT_KEY = ("dates", "hours", *IDS)
 MEASURES = ("spend_hour", *TRACK_COUNTS.values())
+EVENT_KEY = ("create_time",)
 EVENT_VALUES = ("created_at", "custom_track", "bid", *IDS)
 POSITION = ("msg_partition", "msg_offset")
 

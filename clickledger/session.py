@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets panel SQL name its columns as in: SUM(clicks) AS "Total clicks".
+    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

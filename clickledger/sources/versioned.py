@@ -17,7 +17,7 @@ import json
 import time
 import uuid
 from collections import deque
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -34,6 +34,8 @@ from clickledger.sources.files import Folder, escape_glob
 VERSION_PATTERN = "v" + "[0-9]" * 10
 # Readers of an older version get this long before a running job removes its own replaced output.
 READER_GRACE_SECONDS = 6 * 3600
+# Every task writes a file for each day that it sees, which is cheap only up to this many days.
+FEW_DAYS = 10
 
 _MANIFEST = "_version.json"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -53,6 +55,8 @@ class Staged:
     name: str
     schema: StructType
     row_count: int
+    # The subfolders that hold rows, such as "/day=2025-03-03", or "" for the folder itself.
+    parts: Sequence[str] = ()
 
 
 class VersionedTable:
@@ -69,8 +73,8 @@ class VersionedTable:
         self.version = 0
         self.schema = StructType()
         self.progress: Progress = {}
-        self._root = Folder(spark, path)
         self.day = day
+        self._root = Folder(spark, path)
         self._folders: list[str] = []
         self._own_folders: set[str] = set()
         self._own_replaced: deque[tuple[float, str]] = deque()
@@ -105,20 +109,35 @@ class VersionedTable:
         return self._scan([name for name in self._folders if name >= _version_name(version + 1)])
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> int:
-        """Add `rows` and return their number."""
+        """Add `rows` as they are partitioned, and return their number."""
         with self.staging(rows) as staged:
             self.commit(staged, progress)
         return staged.row_count
 
     def replace(
-        self, rows: DataFrame, days: Iterable[Day] | None = None, progress: Progress | None = None
+        self,
+        rows: DataFrame,
+        days: Iterable[Day] | None = None,
+        progress: Progress | None = None,
+        gather: bool = True,
     ) -> int:
-        """Put `rows` in the place of the whole table, or of `days`, and return their number."""
+        """Put `rows` in the place of the whole table, or of `days`, and return their number.
+
+        Without `gather`, they are written as they are partitioned, which saves a shuffle.
+        """
         replaced = self._folders if days is None else self._folders_of(days)
+        if gather and self.day is not None:
+            rows = gathered_by_day(rows, self.day)
         with self.staging(rows) as staged:
             self.commit(staged, progress, set(replaced))
         return staged.row_count
 
+    def replace_their_days(self, rows: DataFrame) -> int:
+        """Put `rows` in the place of the days on which they fall, and return their number."""
+        with self.staging(gathered_by_day(rows, self.day)) as staged:
+            self.commit(staged, replaced=set(self._folders_of(map(_day_of, staged.parts))))
+        return staged.row_count
+
     def record(self, progress: Progress) -> None:
         """Store changes to the progress alone."""
         self.commit(Staged(_staging_name(), self.schema, 0), progress)
@@ -126,17 +145,19 @@ class VersionedTable:
     @contextmanager
     def staging(self, rows: DataFrame) -> Iterator[Staged]:
         """Write `rows` out of sight. They are discarded unless the block commits them."""
-        name, schema = _staging_name(), rows.schema
-        if self.day is not None:
-            # Rebalancing gives a small day one file and spreads a large day over many tasks.
-            rows = rows.withColumn("day", self.day).hint("rebalance", "day")
-        written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write
+        if not self.exists and self._holds_plain_parquet():
+            raise FileExistsError(f"{self._root.path} holds data that a new table would hide")
+        name, written = _staging_name(), Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
         try:
-            writer.parquet(
-                f"{self._root.path}/{name}", partitionBy=None if self.day is None else "day"
-            )
-            yield Staged(name, schema, written.get["rows"])
+            if self.day is None:
+                counted.write.parquet(f"{self._root.path}/{name}")
+                parts = [""] if written.get["rows"] else []
+            else:
+                by_day = counted.withColumn("day", self.day).write.partitionBy("day")
+                by_day.parquet(f"{self._root.path}/{name}")
+                parts = [f"/{part}" for part in self._root.names(f"{name}/day=*")]
+            yield Staged(name, rows.schema, written.get["rows"], parts)
         finally:
             self._root.remove(name)
 
@@ -150,14 +171,10 @@ class VersionedTable:
         """
         progress = progress or {}
         based_on = {key: self.progress.get(key) for key in progress}
-        if self.day is None:
-            parts = [""] if staged.row_count else []
-        else:
-            parts = [f"/{name}" for name in self._root.names(f"{staged.name}/day=*")]
         while True:
             name = _version_name(self.version + 1)
             kept = [folder for folder in self._folders if folder not in replaced]
-            added = [name + part for part in parts]
+            added = [name + part for part in staged.parts]
             schema = _widened(self.schema, staged.schema) if kept else staged.schema
             manifest = {
                 "schema": schema.jsonValue(),
@@ -178,6 +195,9 @@ class VersionedTable:
         """The progress as of every version, oldest first."""
         return (self._manifest(number)["progress"] for number in range(1, self.version + 1))
 
+    def _holds_plain_parquet(self) -> bool:
+        return self._root.is_file() or bool(self._root.last_name("{*.parquet,*=*}"))
+
     def _manifest(self, version: int) -> dict:
         return json.loads(self._root.read_text(f"{_version_name(version)}/{_MANIFEST}"))
 
@@ -211,6 +231,11 @@ class VersionedTable:
                 self._root.remove(f"{folder}/{name}")
 
 
+def gathered_by_day(rows: DataFrame, day: Column) -> DataFrame:
+    """Shuffle `rows` so that a small day makes one file and a large day still fills many tasks."""
+    return rows.withColumn("day", day).hint("rebalance", "day").drop("day")
+
+
 def _staging_name() -> str:
     """Spark's readers skip names that begin with an underscore."""
     return f"_staging-{uuid.uuid4().hex}"

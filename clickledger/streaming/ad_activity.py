@@ -2,7 +2,7 @@
 
 Spark's session windows and stream-stream joins hold all of a key's state in one task, and they
 finish a result only when a watermark has shut late rows out. These jobs keep their state in
-tables that are split by day, and redo the days that a micro-batch can affect.
+tables that are split by day, and redo only what a micro-batch can affect.
 """
 
 from collections.abc import Iterable
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.measures import is_track, total
 from clickledger.functions.times import DAY, MICROSECOND, MINUTE, SECOND, day_of, epoch_steps
-from clickledger.operators.merge import days_of
+from clickledger.operators.lookup import with_keys_of
+from clickledger.operators.merge import days_of, overwriting, resolving
 from clickledger.operators.skew import has_hot_key
 from clickledger.operators.timeline import fold_until
-from clickledger.schemas import AD, CLICK, CONVERSION, EVENTS
+from clickledger.schemas import AD, CLICK, CONVERSION, EVENT_KEY, EVENTS
 from clickledger.session import cached, scratch_folder
 from clickledger.sources.dataset import Dataset
 from clickledger.sources.locations import read_stream
@@ -82,50 +83,77 @@ def keep_click_bursts(
     """Keep the runs of at least `min_clicks` clicks on one ad with no pause longer than `gap`."""
     runs = VersionedTable(spark, f"{checkpoint}/runs", day=day_of("first_click"))
     table = VersionedTable(spark, bursts, day=day_of("first_click"))
+    join_runs = resolving(AD, lambda pieces: joined_runs(pieces, gap))
 
     def handle(batch: MicroBatch) -> None:
-        if batch.is_stored_in(runs):
-            return
-        # Runs are filed under their first day, so the longest one says how far back to look.
-        longest = runs.progress.get("longest_run_days", 0)
-        with cached(click_cells(batch.rows, gap)) as cells:
-            days = _days_near(runs, days_of(cells, runs.day), gap + longest * DAY, 2 * gap)
-            pieces = runs.read(days).unionByName(cells) if runs.exists else cells
-            with cached(joined_runs(pieces, gap)) as joined:
-                batch.replace(table, joined.where(F.col("clicks") >= min_clicks), days)
-                span = joined.agg(F.max(F.datediff("last_click", "first_click"))).first()[0]
-                progress = {**batch.progress, "longest_run_days": max(longest, span or 0)}
-                runs.replace(joined, days, progress)
+        cells, days = click_cells(batch.rows, gap), None
+        longest = table.progress.get("longest_burst_days", 0)
+        if not runs.exists:
+            batch.replace(runs, joined_runs(cells, gap))
+        else:
+            # Runs are filed under their first day, so the longest says how far back to look.
+            reach = longest * DAY + max(min_clicks, 1) * gap
+            with cached(cells):
+                days = _days_near(days_of(cells, runs.day), before=reach, after=2 * gap)
+                batch.merge_days(runs, days, cells, join_runs)
+        if not batch.is_stored_in(table):
+            found = runs.read(days).where(F.col("clicks") >= min_clicks)
+            span = found.agg(F.max(F.datediff("last_click", "first_click"))).first()[0] or 0
+            table.replace(found, days, {**batch.progress, "longest_burst_days": max(longest, span)})
 
     stream = read_stream(spark, log, EVENTS, pace.batch_size)
     run_stream(stream.select("created_at", "custom_track", "bid", *AD), handle, checkpoint, pace)
     return table
 
 
-def recent_clicks(applications: DataFrame, events: DataFrame, window: timedelta) -> DataFrame:
-    """Count and price the clicks among `events` on each application's ad within `window` of it.
+def recent_clicks(events: DataFrame, window: timedelta) -> DataFrame:
+    """Each application among `events`, with the clicks on its ad within `window` up to it.
 
     A busy ad has a great many pairs of click and application, so none is formed: the answer is
     the ad's running total at the application minus that just before the window.
     """
-    clicks = events.where(is_track(CLICK)).dropna(subset=list(AD))
-    marks = clicks.select(
-        *AD, F.col("created_at").alias("time"), F.lit(1).alias("clicks"), F.col("bid").alias("spend")
-    )
-    before_window = F.col("created_at") - (window + MICROSECOND)
-    ends = F.array(
-        F.struct(F.col("created_at").alias("time"), F.lit(1).alias("sign")),
-        F.struct(before_window.alias("time"), F.lit(-1).alias("sign")),
+    at_event = F.struct(F.col("created_at").alias("time"), F.lit(1).alias("sign"))
+    start = F.col("created_at") - (window + MICROSECOND)
+    before_window = F.struct(start.alias("time"), F.lit(-1).alias("sign"))
+    is_probe = is_track(CONVERSION)
+    is_placed_click = is_track(CLICK) & F.isnotnull("job_id") & F.isnotnull("publisher_id")
+    timeline = events.distinct().select(
+        F.when(is_probe, F.col("create_time")).alias("create_time"),
+        "created_at",
+        *AD,
+        F.when(is_placed_click, 1).alias("clicks"),
+        F.when(is_placed_click, F.col("bid")).alias("spend"),
+        F.inline(F.when(is_probe, F.array(at_event, before_window)).otherwise(F.array(at_event))),
     )
-    probes = applications.select(*APPLICATION_COLUMNS, F.inline(ends))
     folds = {"clicks": F.sum, "spend": F.sum}
     return (
-        fold_until(probes, marks, AD, "time", folds, has_hot_key(events, AD))
+        fold_until(timeline, AD, "time", folds, F.isnotnull("create_time"), has_hot_key(events, AD))
         .groupBy(*APPLICATION_COLUMNS)
         .agg(*(total(F.col("sign") * F.col(name)).alias(f"recent_{name}") for name in folds))
     )
 
 
+def affected_events(events: DataFrame, new: DataFrame, window: timedelta) -> DataFrame:
+    """The applications whose matches `new` events may change, and the clicks that these need.
+
+    Time is cut into cells as wide as `window`. A new event reaches the applications of its own
+    cell and the next, and those look back one cell.
+    """
+    cell = epoch_steps(F.col("created_at"), max(window, MICROSECOND)).alias("cell")
+    reaches = [
+        F.struct((F.col("cell") + shift).alias("cell"), F.lit(track).alias("custom_track"))
+        for track, shifts in {CONVERSION: (0, 1), CLICK: (-1, 0, 1)}.items()
+        for shift in shifts
+    ]
+    wanted = new.select(*AD, cell).distinct().select(*AD, F.inline(F.array(*reaches)))
+    # An application with a null id is listed too, and its hash is a key that a join can match.
+    ad = F.xxhash64(*AD).alias("ad")
+    keys = ["ad", "cell", "custom_track"]
+    return with_keys_of(events.select("*", ad, cell), wanted.select("*", ad), keys).select(
+        events.columns
+    )
+
+
 def keep_application_matches(
     spark: SparkSession,
     log: str,
@@ -139,13 +167,14 @@ def keep_application_matches(
     table = VersionedTable(spark, matches, day=day_of("created_at"))
 
     def handle(batch: MicroBatch) -> None:
-        touched = batch.merge(
-            events, batch.rows.distinct(), lambda stored, new: stored.unionByName(new).distinct()
-        )
-        days = _days_near(events, touched, after=window)
-        applications = events.read(days).where(is_track(CONVERSION))
-        nearby = events.read(_days_near(events, days, before=window))
-        batch.replace(table, recent_clicks(applications, nearby, window), days)
+        batch.append(events, batch.rows)
+        if not table.days():
+            batch.replace(table, recent_clicks(events.read(), window))
+            return
+        with cached(batch.rows.select("created_at", *AD)) as new:
+            days = _days_near(days_of(new, events.day), before=2 * window, after=2 * window)
+            redone = recent_clicks(affected_events(events.read(days), new, window), window)
+            batch.merge(table, redone, overwriting(EVENT_KEY))
 
     stream = (
         read_stream(spark, log, EVENTS, pace.batch_size)
@@ -156,16 +185,11 @@ def keep_application_matches(
     return table
 
 
-def _days_near(
-    table: VersionedTable,
-    days: Iterable[date],
-    before: timedelta = timedelta(0),
-    after: timedelta = timedelta(0),
-) -> set[date]:
-    """The stored days that can hold a time from `before` ahead of `days` to `after` them."""
+def _days_near(days: Iterable[date], before: timedelta, after: timedelta) -> set[date]:
+    """The days that can hold a time from `before` ahead of `days` to `after` them."""
     shifts = range(-before // DAY, 1 - (-after // DAY))
     near = {day.toordinal() + shift for day in days for shift in shifts}
-    return {day for day in table.days() if day.toordinal() in near}
+    return {date.fromordinal(day) for day in near if 1 <= day <= date.max.toordinal()}
 
 
 def stream_click_bursts(

@@ -4,17 +4,24 @@ A key may return after any time, and messages may be read out of order. So known
 in tables, split by the day inside the key, and the order of delivery is decided by position.
 """
 
-from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.functions.times import as_zoned, interval_text
 from clickledger.operators.hourly import hourly_totals
-from clickledger.operators.merge import Combine, adding, days_of, keyed_table, one_per_key, summed
+from clickledger.operators.lookup import with_keys_of
+from clickledger.operators.merge import (
+    days_of,
+    keyed_table,
+    one_per_key,
+    overwriting,
+    resolving,
+    summed,
+)
 from clickledger.operators.messages import dead_letters, well_formed, without_good_payloads
-from clickledger.schemas import EVENT_VALUES, FACT_KEY, MEASURES, POSITION
+from clickledger.schemas import EVENT_KEY, EVENT_VALUES, FACT_KEY, MEASURES, POSITION
 from clickledger.session import cached, scratch_folder
 from clickledger.sources.dataset import Dataset
 from clickledger.sources.facts import daily_table
@@ -22,17 +29,31 @@ from clickledger.sources.versioned import VersionedTable
 from clickledger.streaming.runner import CATCH_UP, MicroBatch, Pace, connector_messages, run_stream
 
 DELIVERY_ORDER = ("msg_time", *POSITION)
-DELIVERY_COLUMNS = ("create_time", *POSITION, "msg_time", *EVENT_VALUES)
+DELIVERY_COLUMNS = (*EVENT_KEY, *POSITION, "msg_time", *EVENT_VALUES)
 
 
 def keep_first_deliveries(
     spark: SparkSession, topic: str, events: str, checkpoint: str, pace: Pace = CATCH_UP
 ) -> VersionedTable:
-    """Store each event once, as its earliest message has it, however far apart they come."""
+    """Store each event once, as its earliest message has it, however far apart they come.
+
+    New keys are appended. A day is rewritten only if a message that was read late turns out to
+    be earlier than the stored one.
+    """
     table = keyed_table(spark, events)
+    order, stored_order = F.struct(*DELIVERY_ORDER), F.col("stored_order")
 
     def handle(batch: MicroBatch) -> None:
-        batch.merge(table, _one_delivery(batch.rows, F.min), _keeping(F.min))
+        first = one_per_key(batch.rows, "create_time", DELIVERY_ORDER, F.min)
+        if not table.days():
+            batch.replace(table, first)
+            return
+        with cached(first):
+            known = _stored_with_keys(table, first).select(*EVENT_KEY, order.alias("stored_order"))
+            compared = first.join(known, list(EVENT_KEY), "left")
+            with cached(compared.where(stored_order.isNull() | (order < stored_order))) as winners:
+                days = days_of(winners.where(stored_order.isNotNull()), table.day)
+                batch.merge_days(table, days, winners.drop("stored_order"), overwriting(EVENT_KEY))
 
     deliveries = well_formed(connector_messages(spark, topic, pace)).select(*DELIVERY_COLUMNS)
     run_stream(deliveries, handle, checkpoint, pace)
@@ -49,7 +70,7 @@ def drop_recent_repeats(
 ) -> VersionedTable:
     """Append events without their repeats, for topics that repeat only within `horizon`.
 
-    This is the low-latency alternative to `keep_first_deliveries`: it rewrites nothing and its
+    This is the low-latency alternative to `keep_first_deliveries`: it reads no table and its
     state is bounded. In return it passes on whichever delivery it reads first, and it needs the
     topic to be read in the order of the broker's time, give or take `horizon`.
     """
@@ -58,7 +79,7 @@ def drop_recent_repeats(
         well_formed(connector_messages(spark, topic, pace))
         .withColumn("received", as_zoned(F.col("msg_time")))
         .withWatermark("received", interval_text(horizon))
-        .dropDuplicatesWithinWatermark(["create_time"])
+        .dropDuplicatesWithinWatermark(list(EVENT_KEY))
         .select(*DELIVERY_COLUMNS)
     )
 
@@ -85,30 +106,28 @@ def keep_corrected_facts(
     Rows also hold `events`, so that one disappears when corrections have moved all its events.
     """
     table, bad = daily_table(spark, facts), VersionedTable(spark, rejects)
-    latest = keyed_table(spark, f"{checkpoint}/latest-deliveries")
-
-    def add_shares(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return adding(FACT_KEY)(stored, changes).where(F.col("events") > 0)
+    seen = keyed_table(spark, f"{checkpoint}/deliveries")
+    add_shares = resolving(FACT_KEY, lambda rows: summed(rows, FACT_KEY).where("events > 0"))
 
     def handle(batch: MicroBatch) -> None:
-        newest = _one_delivery(well_formed(batch.rows).select(*DELIVERY_COLUMNS), F.max)
+        newest = _latest(well_formed(batch.rows).select(*DELIVERY_COLUMNS))
         with cached(batch.rows), cached(newest):
             batch.append(bad, dead_letters(batch.rows))
-            # The facts go first: their changes are worked out from `latest` as it was before.
-            batch.merge(table, _fact_changes(latest, newest), add_shares)
-            batch.merge(latest, newest, _keeping(F.max))
+            # The facts go first: their changes are worked out from `seen` as it was before.
+            batch.merge(table, _fact_changes(seen, newest), add_shares)
+            batch.append(seen, newest)
 
     stream = without_good_payloads(connector_messages(spark, topic, pace))
     run_stream(stream, handle, checkpoint, pace)
     return table
 
 
-def _one_delivery(deliveries: DataFrame, pick: Callable[[Column], Column]) -> DataFrame:
-    return one_per_key(deliveries, "create_time", DELIVERY_ORDER, pick)
+def _latest(deliveries: DataFrame) -> DataFrame:
+    return one_per_key(deliveries, "create_time", DELIVERY_ORDER, F.max)
 
 
-def _keeping(pick: Callable[[Column], Column]) -> Combine:
-    return lambda stored, changes: _one_delivery(stored.unionByName(changes), pick)
+def _stored_with_keys(table: VersionedTable, deliveries: DataFrame) -> DataFrame:
+    return with_keys_of(table.read(days_of(deliveries, table.day)), deliveries, EVENT_KEY)
 
 
 def _shares(events: DataFrame) -> DataFrame:
@@ -116,25 +135,28 @@ def _shares(events: DataFrame) -> DataFrame:
     return hourly_totals(dated, F.count("*").alias("events"))
 
 
-def _fact_changes(latest: VersionedTable, deliveries: DataFrame) -> DataFrame:
+def _fact_changes(seen: VersionedTable, deliveries: DataFrame) -> DataFrame:
     """What the events of `deliveries` add to the facts now, minus what they added so far."""
-    if not latest.days():
+    if not seen.days():
         return _shares(deliveries)
-    stored = latest.read(days_of(deliveries, latest.day))
-    before = stored.join(deliveries, "create_time", "left_semi")
-    after = _keeping(F.max)(before, deliveries)
+    before = _latest(_stored_with_keys(seen, deliveries))
+    after = _latest(before.unionByName(deliveries))
     taken_back = _shares(before).withColumns({name: -F.col(name) for name in (*MEASURES, "events")})
     return summed(_shares(after).unionByName(taken_back), FACT_KEY)
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the connector topic, each once, as first delivered."""
-    topic, work = Dataset(spark, data_dir).location("connector_topic"), scratch_folder(spark, "once")
+    topic = Dataset(spark, data_dir).location("connector_topic")
+    work = scratch_folder(spark, "first-deliveries")
     return keep_first_deliveries(spark, topic, f"{work}/events", f"{work}/checkpoint").read()
 
 
 def stream_connector_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly facts of the connector topic, with repeats dropped and corrections applied."""
-    topic, work = Dataset(spark, data_dir).location("connector_topic"), scratch_folder(spark, "facts")
-    facts = keep_corrected_facts(spark, topic, f"{work}/facts", f"{work}/rejects", f"{work}/checkpoint")
+    topic = Dataset(spark, data_dir).location("connector_topic")
+    work = scratch_folder(spark, "corrected-facts")
+    facts = keep_corrected_facts(
+        spark, topic, f"{work}/facts", f"{work}/rejects", f"{work}/checkpoint"
+    )
     return facts.read().drop("events")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.measures import mean_bid
 from clickledger.operators.hourly import bid_count, hourly_totals, stream_facts
 from clickledger.operators.masters import with_company
-from clickledger.operators.merge import adding, summed
+from clickledger.operators.merge import adding, resolving, summed
 from clickledger.operators.messages import well_formed
 from clickledger.plans.capture.senders import produce_once
 from clickledger.plans.dashboard.views import job_funnel
@@ -26,7 +26,7 @@ from clickledger.sources.facts import (
     utc_now,
 )
 from clickledger.sources.locations import read_table
-from clickledger.sources.versioned import VersionedTable
+from clickledger.sources.versioned import VersionedTable, gathered_by_day
 from clickledger.streaming.runner import CATCH_UP, MicroBatch, Pace, run_stream, tracking_messages
 
 logger = logging.getLogger(__name__)
@@ -52,7 +52,8 @@ def append_facts(
         if batch.is_stored_in(table) or batch.rows.isEmpty():
             return
         stamp = clock()
-        load = stamped(stream_facts(batch.rows), STREAM_SOURCE, stamp)
+        by_day = gathered_by_day(stream_facts(batch.rows), F.col("dates"))
+        load = stamped(by_day, STREAM_SOURCE, stamp)
         row_count = table.append(load, {**batch.progress, **stamp_progress({STREAM_SOURCE: stamp})})
         logger.info("micro-batch %d appended %d fact rows", batch.number, row_count)
 
@@ -74,11 +75,10 @@ def keep_hourly_facts(
         bid_set = F.zeroifnull(mean_bid("spend_hour", "bid_count"))
         return totals.select(*FACT_KEY, bid_set.alias("bid_set"), "bid_count", *MEASURES)
 
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return with_bid_set(adding(FACT_KEY)(stored, changes))
+    add_up = resolving(FACT_KEY, lambda rows: with_bid_set(summed(rows, FACT_KEY)))
 
     def handle(batch: MicroBatch) -> None:
-        batch.merge(table, with_bid_set(hourly_totals(batch.rows, bid_count())), combine)
+        batch.merge(table, with_bid_set(hourly_totals(batch.rows, bid_count())), add_up)
 
     run_stream(well_formed(tracking_messages(spark, topic, pace)), handle, checkpoint, pace)
     return table

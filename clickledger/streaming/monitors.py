@@ -6,14 +6,14 @@ grow with the business, so their running sums are tables that are split by day.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickledger.functions.measures import click_bid, is_track, total, track_count
 from clickledger.functions.times import DAY, HOUR, MINUTE, as_utc, as_zoned, day_of, interval_text
 from clickledger.operators.hourly import event_measures
 from clickledger.operators.masters import with_publisher_name
-from clickledger.operators.merge import adding, overwriting
+from clickledger.operators.merge import adding, overwriting, resolving, summed
 from clickledger.operators.messages import well_formed
 from clickledger.plans.dashboard.views import unit_costs
 from clickledger.schemas import CLICK, CONVERSION, PUBLISHERS
@@ -28,6 +28,8 @@ TRAFFIC_WINDOW, TRAFFIC_SLIDE = HOUR, 15 * MINUTE
 LEADERBOARD_PLACES = 20
 DAILY_CAP = 100.0
 
+CAMPAIGN_DAY = ("campaign_id", "dates")
+
 
 def keep_traffic(
     spark: SparkSession,
@@ -117,14 +119,24 @@ def keep_leaderboard(
     return board
 
 
+def spend_up_to_cap(spend: DataFrame, cap: float) -> DataFrame:
+    """Each campaign day's `spend` per second until it reaches `cap`, and the rest without a time.
+
+    Further clicks can only move that second earlier, so the later times are never needed again.
+    """
+    keys = (*CAMPAIGN_DAY, "created_at")
+    earlier = _in_time_order().rowsBetween(Window.unboundedPreceding, -1)
+    was_open = F.coalesce(F.sum("spend").over(earlier) < cap, F.lit(True))
+    seconds = summed(spend, keys).withColumn("created_at", F.when(was_open, F.col("created_at")))
+    return summed(seconds, keys)
+
+
 def cap_alerts(spend: DataFrame, cap: float) -> DataFrame:
-    """When each campaign's day reached `cap`, from its `spend` per second of event time."""
-    so_far = F.sum("spend").over(Window.partitionBy("campaign_id", "dates").orderBy("created_at"))
-    has_reached = F.col("so_far") >= cap
+    """When each campaign's day reached `cap`, from its `spend_up_to_cap`."""
     return (
-        spend.withColumn("so_far", so_far)
-        .where(has_reached)
-        .groupBy("campaign_id", "dates")
+        spend.withColumn("so_far", F.sum("spend").over(_in_time_order()))
+        .where(F.col("so_far") >= cap)
+        .groupBy(*CAMPAIGN_DAY)
         .agg(
             F.min("created_at").alias("reached_at"),
             F.min("so_far").alias("spend_at_alert"),
@@ -143,23 +155,28 @@ def keep_spend_alerts(
 ) -> VersionedTable:
     """Keep one alert per campaign and day whose spend has reached `cap`.
 
-    A late click can move an alert earlier, so spend is remembered per second. That also limits
-    the largest campaign to 86,400 rows a day.
+    A late click can move an alert earlier, so spend is remembered per second up to the alert.
+    Summing per second also limits the largest campaign to 86,400 rows a day in any window.
     """
     seconds, table = daily_table(spark, f"{checkpoint}/spend"), daily_table(spark, alerts)
-    keys = ["campaign_id", "dates", "created_at"]
+    add_spend = resolving(CAMPAIGN_DAY, lambda spend: spend_up_to_cap(spend, cap))
 
     def handle(batch: MicroBatch) -> None:
-        new = batch.rows.groupBy(keys).agg(F.sum("bid").alias("spend"))
-        days = batch.merge(seconds, new, adding(keys))
+        days = batch.merge(seconds, spend_up_to_cap(batch.rows, cap), add_spend)
         batch.replace(table, cap_alerts(seconds.read(days), cap), days)
 
     events = well_formed(tracking_messages(spark, topic, pace))
-    paid = events.where((click_bid() > 0) & F.col("campaign_id").isNotNull())
-    run_stream(paid.withColumn("dates", day_of("created_at")), handle, checkpoint, pace)
+    paid = events.where((click_bid() > 0) & F.col("campaign_id").isNotNull()).select(
+        "campaign_id", day_of("created_at").alias("dates"), "created_at", click_bid().alias("spend")
+    )
+    run_stream(paid, handle, checkpoint, pace)
     return table
 
 
+def _in_time_order() -> WindowSpec:
+    return Window.partitionBy(*CAMPAIGN_DAY).orderBy(F.asc_nulls_last("created_at"))
+
+
 def _publisher_windows(
     events: DataFrame,
     window: timedelta,

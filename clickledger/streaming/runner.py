@@ -4,7 +4,7 @@ After a stop, Spark hands over the unfinished micro-batch again. Each table stor
 the last micro-batch together with that batch's rows, so it knows whether to skip the repeat.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import timedelta
@@ -12,10 +12,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.functions.times import interval_text
-from clickledger.operators.merge import Combine, days_of, merge_into
+from clickledger.operators.merge import MergeRule, days_of, merge_days, merge_into
 from clickledger.operators.messages import parse_connector, parse_tracking
 from clickledger.schemas import TOPIC
 from clickledger.session import small_frame
+from clickledger.sources.database import DatabaseTable
 from clickledger.sources.locations import read_stream
 from clickledger.sources.versioned import Day, Progress, VersionedTable
 
@@ -48,7 +49,7 @@ class MicroBatch:
         """What a table stores to show that it holds this micro-batch."""
         return {f"stream:{self.stream_id}": self.number}
 
-    def is_stored_in(self, table) -> bool:
+    def is_stored_in(self, table: VersionedTable | DatabaseTable) -> bool:
         """Whether `table` already holds this micro-batch."""
         stored = table.progress.get(f"stream:{self.stream_id}")
         return stored is not None and stored >= self.number
@@ -58,16 +59,25 @@ class MicroBatch:
         if not self.is_stored_in(table):
             table.append(rows, self.progress)
 
-    def replace(self, table: VersionedTable, rows: DataFrame, days: Iterable[Day]) -> None:
-        """Put `rows` in the place of some days of `table`."""
+    def replace(
+        self, table: VersionedTable, rows: DataFrame, days: Collection[Day] | None = None
+    ) -> None:
+        """Put `rows` in the place of `table`, or of some of its days."""
         if not self.is_stored_in(table):
             table.replace(rows, days, self.progress)
 
-    def merge(self, table: VersionedTable, changes: DataFrame, combine: Combine) -> set[Day]:
+    def merge(self, table: VersionedTable, changes: DataFrame, rule: MergeRule) -> set[Day]:
         """Merge `changes` into `table`; returns the days that they touch."""
         if self.is_stored_in(table):
             return days_of(changes, table.day)
-        return merge_into(table, changes, combine, self.progress)
+        return merge_into(table, changes, rule, self.progress)
+
+    def merge_days(
+        self, table: VersionedTable, days: Collection[Day], changes: DataFrame, rule: MergeRule
+    ) -> None:
+        """Merge `changes` into `table`, looking only at its rows of `days`."""
+        if not self.is_stored_in(table):
+            merge_days(table, days, changes, rule, self.progress)
 
 
 def tracking_messages(spark: SparkSession, topic: str, pace: Pace) -> DataFrame:

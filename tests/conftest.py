@@ -1,5 +1,6 @@
 """Fixtures: one Spark session, and datasets that are awkward on purpose."""
 
+import logging
 from threading import current_thread, main_thread
 
 import pytest
@@ -8,18 +9,22 @@ from clickledger.operators.lookup import BROADCAST_LIMIT_SETTING
 from clickledger.session import session_builder
 from clickledger.sources.versioned import VersionedTable
 from tests import odd_rows
-from tests.support import Crash, write_dataset
+from tests.support import Crash, sample_data, write_dataset
 
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session in a zone with daylight saving, which no result may depend on."""
+    """A local session in a zone with daylight saving, which no result may depend on.
+
+    As on a cluster, a failed task is tried again.
+    """
     session = (
         session_builder("tests")
-        .master("local[*]")
+        .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -40,15 +45,30 @@ def empty_data(tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session", params=["odd", "sf0.01"])
+def any_data(request, odd_data) -> str:
+    """The odd dataset and a sample dataset in turn."""
+    return odd_data if request.param == "odd" else sample_data(request.param)
+
+
+@pytest.fixture
+def limit_broadcasts(spark):
+    """A function that forbids broadcasts of more than some bytes for the rest of the test."""
+
+    def limit(size: int) -> None:
+        spark.conf.set(BROADCAST_LIMIT_SETTING, size)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    yield limit
+    spark.conf.unset(BROADCAST_LIMIT_SETTING)
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
-def large_masters(spark):
-    """Treat all but the tiniest master tables as too large to broadcast."""
-    settings = {BROADCAST_LIMIT_SETTING: "60", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def reports(caplog):
+    """What the jobs log during the test."""
+    caplog.set_level(logging.INFO, "clickledger")
+    return caplog
 
 
 @pytest.fixture

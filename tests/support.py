@@ -1,10 +1,12 @@
 """Shared by the tests: builders for small tables, and comparison of results with DuckDB."""
 
+import io
 import json
 import math
 import os
 import uuid
 from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -160,6 +162,23 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def table_rows(data_dir: str, table: str) -> list[dict]:
+    """The rows of one of a dataset's tables, read without Spark."""
+    return pq.read_table(Path(data_dir) / f"{table}.parquet").to_pylist()
+
+
+def distinct_events(data_dir: str) -> dict[str, dict]:
+    """The events of a dataset's log by key."""
+    return {row["create_time"]: row for row in table_rows(data_dir, "tracking")}
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark has for `rows`, with all details."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(actual: Iterable, expected: Iterable) -> None:
     """Equal rows in any order; doubles may differ by the rounding of their sums."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
