@@ -33,7 +33,9 @@ JOBS = (
     migration.export_facts,
     upkeep.copy_facts,
     upkeep.compact_facts,
+    upkeep.drop_retries,
     upkeep.backfill_companies,
+    upkeep.replaced_folders,
     senders.produce_once,
     senders.produce_continuously,
     senders.replay_producer,

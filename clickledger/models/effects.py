@@ -58,11 +58,12 @@ def fit_effects(ads: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
         for _ in range(sweeps):
             jobs = refit("job_id", publishers, "publisher_id", strategy)
             publishers = materialized(refit("publisher_id", jobs, "job_id", "merge"), "factors")
-        kinds = [
-            factors.select(F.lit(kind).alias("kind"), "*").withColumnRenamed(f"{kind}_id", "entity_id")
-            for kind, factors in (("job", jobs), ("publisher", publishers))
-        ]
-        return materialized(DataFrame.union(*kinds), "effects")
+        return materialized(_of_kind("job", jobs).union(_of_kind("publisher", publishers)), "fit")
+
+
+def _of_kind(kind: str, factors: DataFrame) -> DataFrame:
+    entities = factors.withColumnRenamed(f"{kind}_id", "entity_id")
+    return entities.select(F.lit(kind).alias("kind"), "*")
 
 
 def job_publisher_effects(spark: SparkSession, data_dir: str, sweeps: int = SWEEPS) -> DataFrame:

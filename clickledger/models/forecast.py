@@ -53,6 +53,7 @@ def weekly_forecast(hours: DataFrame, cutoff: date) -> DataFrame:
         medians[hour] / all_clicks if hour in medians and all_clicks > 0 else 1 / -start
         for hour in range(WEEK_HOURS)
     ]
+    midnight = F.lit(cutoff).cast("timestamp_ntz")
     actuals = hours.where(~F.col("is_past")).withColumnRenamed("clicks", "actual_clicks")
     return (
         past.groupBy("publisher_id")
@@ -61,7 +62,7 @@ def weekly_forecast(hours: DataFrame, cutoff: date) -> DataFrame:
         .join(actuals, ["publisher_id", "hour"], "left")
         .select(
             "publisher_id",
-            (F.lit(cutoff).cast("timestamp_ntz") + F.lit(HOUR) * F.col("hour")).alias("metric_time"),
+            (midnight + F.lit(HOUR) * F.col("hour")).alias("metric_time"),
             F.zeroifnull("actual_clicks").alias("actual_clicks"),
             F.greatest(F.col("past_clicks") * F.col("part"), F.lit(0.0)).alias("forecast_clicks"),
             (F.col("past_clicks") / -start).alias("baseline_clicks"),

@@ -104,7 +104,8 @@ def backtest(
         *(F.when(is_outcome, F.col(name)).alias(name) for name in ("create_time", "custom_track")),
     )
     later = F.col("is_later")
-    counts = events.distinct().groupBy(*AD).agg(
+    by_ad = events.distinct().groupBy(*AD)
+    counts = by_ad.agg(
         F.count_if(~later & is_track(tracks[0])).alias("yes"),
         F.count_if(~later & is_track(tracks[1])).alias("no"),
         F.count_if(later & is_track(tracks[0])).alias("later_yes"),
@@ -152,6 +153,5 @@ def qualification_model(
     data, model = Dataset(spark, data_dir), model or scratch_folder(spark, "model")
     log, tracks = data.read("tracking").dropna(subset=list(AD)), (QUALIFIED, UNQUALIFIED)
     ads = backtest(log, data.read("job"), data.read("publisher_profile"), tracks, cutoff, model)
-    return ads.where("is_live").select(
-        *AD, F.col("later_yes").alias(QUALIFIED), F.col("later_no").alias(UNQUALIFIED), "probability"
-    )
+    verdicts = F.col("later_yes").alias(QUALIFIED), F.col("later_no").alias(UNQUALIFIED)
+    return ads.where("is_live").select(*AD, *verdicts, "probability")

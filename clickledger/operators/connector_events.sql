@@ -9,7 +9,8 @@ fields AS (
         if(json_type(doc, 'create_time') = 'VARCHAR', doc ->> 'create_time', NULL) AS create_time,
         if(json_type(doc, 'created_at') LIKE '%INT', try_cast(doc ->> 'created_at' AS BIGINT), NULL)
             AS millis,
-        if(json_type(doc, 'custom_track') = 'VARCHAR', doc ->> 'custom_track', NULL) AS custom_track,
+        if(json_type(doc, 'custom_track') = 'VARCHAR', doc ->> 'custom_track', NULL)
+            AS custom_track,
         if(json_type(doc, 'bid') LIKE '%INT', try_cast(doc ->> 'bid' AS INTEGER), NULL) AS bid,
         {{json_ids}}
     FROM objects

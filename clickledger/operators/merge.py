@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.timeuuid import timeuuid_time
 from clickledger.operators.lookup import broadcast_limit, estimated_bytes, fits_broadcast
 from clickledger.session import cached
-from clickledger.sources.versioned import FEW_DAYS, Day, Progress, VersionedTable, gathered_by_day
+from clickledger.sources.versioned import Day, Progress, VersionedTable, gathered_by_day
 
 
 @dataclass(frozen=True)
@@ -74,9 +74,7 @@ def merge_days(
             stored.join(F.broadcast(changed), key_hash == F.col("changed_key"), how)
             for how in ("left_semi", "left_anti")
         )
-    combined = rule.combine(touched, changes)
-    if len(days) > FEW_DAYS:
-        combined = gathered_by_day(combined, table.day)
+    combined = gathered_by_day(rule.combine(touched, changes), table.day)
     table.replace(untouched.unionByName(combined), days, progress, gather=False)
 
 

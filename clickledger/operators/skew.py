@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.session import SHUFFLE_PARTITIONS
+
 # The smallest share that Spark's frequent-items sketch can look for.
 SMALLEST_SHARE = 1e-4
 
@@ -24,5 +26,5 @@ def has_frequent_key(rows: DataFrame, keys: Sequence[str], share: float) -> Colu
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A condition that holds for every key large enough to overload a shuffle partition."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     return has_frequent_key(rows, keys, max(SMALLEST_SHARE, 0.25 / partitions))

@@ -8,7 +8,8 @@ fields AS (
     SELECT msg_partition, msg_offset, msg_time, payload, doc,
         CASE WHEN regexp_full_match(doc ->> 'created_at', '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
             THEN try_strptime(doc ->> 'created_at', '%Y-%m-%d %H:%M:%S') END AS created_at,
-        if(json_type(doc, 'custom_track') = 'VARCHAR', doc ->> 'custom_track', NULL) AS custom_track,
+        if(json_type(doc, 'custom_track') = 'VARCHAR', doc ->> 'custom_track', NULL)
+            AS custom_track,
         try_cast(json_extract(doc, 'bid')::VARCHAR AS DOUBLE) AS bid,
         {{json_ids}}
     FROM objects

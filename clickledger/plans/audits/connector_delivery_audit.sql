@@ -4,10 +4,11 @@ SELECT create_time, count(s.msg_time) AS deliveries,
         WHEN deliveries = 0 THEN 'missing'
         WHEN count(l.written_at) = 0 THEN 'not_in_log'
         WHEN bool_or(
-            (s.created_at, s.custom_track, s.bid, s.job_id, s.publisher_id, s.campaign_id, s.group_id)
+            (s.created_at, s.custom_track, s.bid,
+                s.job_id, s.publisher_id, s.campaign_id, s.group_id)
             IS DISTINCT FROM
-            (date_trunc('millisecond', l.created_at), l.custom_track, l.bid, l.job_id, l.publisher_id,
-             l.campaign_id, l.group_id)
+            (date_trunc('millisecond', l.created_at), l.custom_track, l.bid,
+                l.job_id, l.publisher_id, l.campaign_id, l.group_id)
         ) THEN 'changed'
         WHEN deliveries > 1 THEN 'repeated'
         ELSE 'ok'

@@ -1,4 +1,4 @@
-"""Validation of the raw log: a clean table for consumers and a quarantine for the rest."""
+"""Checks of the raw log: a clean table with a quarantine for the rest, and doubled events."""
 
 import logging
 from datetime import timedelta
@@ -6,10 +6,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.functions.measures import is_track
+from clickledger.functions.measures import click_bid, is_track
 from clickledger.functions.times import MINUTE
 from clickledger.functions.timeuuid import is_timeuuid
-from clickledger.schemas import CLICK, LOG, TRACKS
+from clickledger.schemas import CLICK, EVENT_VALUES, LOG, TRACKS
 from clickledger.session import scratch_folder
 from clickledger.sources.dataset import Dataset
 from clickledger.sources.locations import read_snapshot
@@ -55,6 +55,24 @@ def validate_log(
     return counts
 
 
+def twin_events(log: DataFrame) -> DataFrame:
+    """Events with equal time and values under several keys, and what their twins cost.
+
+    A sender that makes a new key when it retries leaves such twins, and no check by key finds them.
+    """
+    surplus_spend = (F.col("key_count") - 1) * F.zeroifnull(click_bid())
+    return (
+        log.where(F.col("created_at").isNotNull())
+        .groupBy(*EVENT_VALUES)
+        .agg(
+            F.count_distinct("create_time").alias("key_count"),
+            F.min("create_time").alias("first_key"),
+        )
+        .where(F.col("key_count") > 1)
+        .withColumn("surplus_spend", surplus_spend)
+    )
+
+
 def tracking_validation(
     spark: SparkSession, data_dir: str, clock_tolerance: timedelta = CLOCK_TOLERANCE
 ) -> DataFrame:
@@ -66,3 +84,8 @@ def tracking_validation(
     return valid.unionByName(VersionedTable(spark, quarantine).read()).select(
         "create_time", "copies", (F.col("reasons") == "").alias("is_valid"), "reasons"
     )
+
+
+def log_twin_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that the log holds under more than one key, and the spend that this adds."""
+    return twin_events(Dataset(spark, data_dir).read("tracking"))

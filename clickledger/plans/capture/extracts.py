@@ -85,6 +85,6 @@ def cdc_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_overlap_dedup(
     spark: SparkSession, data_dir: str, overlap: timedelta = OVERLAP
 ) -> DataFrame:
-    """The copy of the log that daily overlapping polls build, with the day that added each event."""
+    """The copy of the log that daily overlapping polls build, with each event's poll."""
     log = Dataset(spark, data_dir).location("tracking")
     return copy_log(spark, log, scratch_folder(spark, "log-copy"), overlap).read()

@@ -27,11 +27,13 @@ from clickledger.sources.facts import (
     stored_watermark,
 )
 from clickledger.sources.locations import read_table
-from clickledger.sources.versioned import FEW_DAYS, Progress, VersionedTable, gathered_by_day
+from clickledger.sources.versioned import Progress, VersionedTable, gathered_by_day
 
 logger = logging.getLogger(__name__)
 
 SAMPLE_EVENTS = 5
+# Every task writes a file for each day of a load, so a longer load is first gathered by day.
+SHORT_LOAD = timedelta(days=2)
 
 
 def load_new_events(
@@ -56,7 +58,7 @@ def load_new_events(
         for event in events.take(SAMPLE_EVENTS):
             logger.info("new event: %.300s", event)
     load = stamped(batch_facts(events, jobs), BATCH_SOURCE, stamp)
-    if (stamp - watermark).days > FEW_DAYS:
+    if stamp - watermark > SHORT_LOAD:
         load = gathered_by_day(load, F.col("dates"))
     row_count = facts.append(load, {**stamp_progress({BATCH_SOURCE: stamp}), **(progress or {})})
     logger.info("appended %d fact rows for the events from %s to %s", row_count, watermark, stamp)

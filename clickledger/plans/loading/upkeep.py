@@ -1,4 +1,4 @@
-"""Upkeep of an append-only fact table: copying it, compacting it and filling its gaps."""
+"""Upkeep of an append-only fact table: copying, compacting and repairing it."""
 
 import logging
 
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from clickledger.functions.measures import is_real_id, mean_bid
 from clickledger.operators.masters import with_job
 from clickledger.operators.merge import days_of
-from clickledger.schemas import FACT_KEY, FACTS, JOBS, MEASURES
-from clickledger.session import scratch_folder
+from clickledger.schemas import FACT_KEY, FACTS, JOBS, MEASURES, TEXT, layout
+from clickledger.session import scratch_folder, small_frame
 from clickledger.sources.dataset import Dataset
 from clickledger.sources.facts import daily_table, latest_stamps, stamp_progress
 from clickledger.sources.locations import read_snapshot, read_table
@@ -73,6 +73,21 @@ def compact_facts(spark: SparkSession, facts: str, source: str | None = None) ->
     return table
 
 
+def drop_retries(spark: SparkSession, facts: str) -> VersionedTable:
+    """Keep one of the equal rows that a retried load has left; only their days are rewritten.
+
+    Run it before a compaction, which would add the copies up.
+    """
+    table = daily_table(spark, facts)
+    # Hashes are enough to find the days: a collision merely rewrites a day as it was.
+    copies = table.read().groupBy("dates", F.xxhash64(*table.schema.names)).count()
+    days = days_of(copies.where(F.col("count") > 1), table.day)
+    if days:
+        table.replace(table.read(days).distinct(), days)
+    logger.info("dropped retried rows on %d days", len(days))
+    return table
+
+
 def backfill_companies(spark: SparkSession, facts: str, jobs: str) -> VersionedTable:
     """Add the company that the stream writer leaves out; only days that gain one are rewritten."""
     table, master = daily_table(spark, facts), read_table(spark, jobs, JOBS)
@@ -84,6 +99,12 @@ def backfill_companies(spark: SparkSession, facts: str, jobs: str) -> VersionedT
     return table
 
 
+def replaced_folders(spark: SparkSession, table: str) -> DataFrame:
+    """List the folders of a Parquet table whose `part-*` files only older versions need."""
+    folders = VersionedTable(spark, table).replaced_folders()
+    return small_frame(spark, ([folder] for folder in folders), layout(folder=TEXT))
+
+
 def _stored_or(facts: DataFrame, column: str, default: object) -> Column:
     """A column that an earlier upkeep run may have added to some rows."""
     return F.coalesce(column, F.lit(default)) if column in facts.columns else F.lit(default)
@@ -95,6 +116,13 @@ def merge_partial_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_facts(spark, scratch_folder(spark, "facts"), source=history).read()
 
 
+def facts_without_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A working copy of the fact history after the copies of retried loads were dropped."""
+    facts = scratch_folder(spark, "facts")
+    copy_facts(spark, Dataset(spark, data_dir).location("fact_history"), facts)
+    return drop_retries(spark, facts).read()
+
+
 def facts_company_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A working copy of the fact history after its missing companies were filled in."""
     data, facts = Dataset(spark, data_dir), scratch_folder(spark, "facts")

@@ -31,7 +31,10 @@ def placement_results(facts: DataFrame, jobs: DataFrame) -> DataFrame:
     return (
         with_job(by_job, jobs, job_campaign="campaign_id")
         .groupBy(campaign.alias("campaign_id"), "publisher_id")
-        .agg(F.sum("spend").alias("spend"), F.greatest(F.sum("qualified"), F.lit(0)).alias("qualified"))
+        .agg(
+            F.sum("spend").alias("spend"),
+            F.greatest(F.sum("qualified"), F.lit(0)).alias("qualified"),
+        )
         .where(F.col("campaign_id").isNotNull() & (F.col("spend") > 0))
     )
 
@@ -48,9 +51,8 @@ def with_lead_yield(placements: DataFrame, profiles: DataFrame) -> DataFrame:
     publishers = with_profile(
         summed(placements.drop("campaign_id"), ["publisher_id"]), profiles, "quality"
     ).select("publisher_id", _shrunk_yield(class_yield).alias("publisher_yield"))
-    campaign_factor = _shrunk_ratio(
-        F.sum(qualified).over(by_campaign), F.sum(spend * F.col("publisher_yield")).over(by_campaign)
-    )
+    usual_leads = F.sum(spend * F.col("publisher_yield")).over(by_campaign)
+    campaign_factor = _shrunk_ratio(F.sum(qualified).over(by_campaign), usual_leads)
     return (
         lookup(placements, publishers, "publisher_id")
         .withColumn("lead_yield", _shrunk_yield(F.col("publisher_yield") * campaign_factor))
@@ -86,8 +88,9 @@ def budget_reallocation(
 ) -> DataFrame:
     """Per campaign and publisher: spend and expected qualified leads, now and as planned."""
     data = Dataset(spark, data_dir)
-    results = materialized(placement_results(data.read("fact_history"), data.read("job")), "results")
-    return reallocated(with_lead_yield(results, data.read("publisher_profile")), max_shift)
+    results = placement_results(data.read("fact_history"), data.read("job"))
+    rated = with_lead_yield(materialized(results, "results"), data.read("publisher_profile"))
+    return reallocated(rated, max_shift)
 
 
 def _shrunk_ratio(observed: Column, expected: Column) -> Column:

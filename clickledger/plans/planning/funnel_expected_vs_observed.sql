@@ -1,6 +1,7 @@
 WITH banded AS (
     SELECT coalesce(quality, 'MED') AS quality, custom_track,
-        CASE WHEN job_id % 3 = 0 THEN 'HOT' WHEN job_id % 2 = 0 THEN 'DEAD' ELSE 'MED' END AS job_band
+        CASE WHEN job_id % 3 = 0 THEN 'HOT' WHEN job_id % 2 = 0 THEN 'DEAD' ELSE 'MED' END
+            AS job_band
     FROM tracking LEFT JOIN publisher_profile USING (publisher_id)
     WHERE job_id IS NOT NULL AND custom_track IN ('click', 'conversion', 'qualified', 'unqualified')
 ),

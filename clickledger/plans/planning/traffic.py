@@ -141,9 +141,8 @@ def write_planned_log(
     """Append the planned version of a log to another log, on which every job can be rehearsed."""
     job_master = read_table(spark, jobs, JOBS)
     publisher_master = read_table(spark, publishers, PUBLISHERS)
-    events = planned_events(
-        read_table(spark, log, LOG), job_master, publisher_master, read_table(spark, profiles, PROFILES)
-    )
+    visits, plan = read_table(spark, log, LOG), read_table(spark, profiles, PROFILES)
+    events = planned_events(visits, job_master, publisher_master, plan)
     if job_master.isEmpty() or publisher_master.isEmpty():
         logger.warning("there is no master data to plan with, so no event is written")
         events = events.limit(0)

@@ -70,8 +70,9 @@ def best_jobs(facts: DataFrame, jobs: DataFrame, count: int = JOBS_PER_COMPANY)
     best_first = Window.partitionBy("company_id").orderBy(
         F.desc("qualified"), F.desc("applications"), "job_id"
     )
+    ranked = totals.withColumn("place", F.row_number().over(best_first))
     # Spark applies this filter before the shuffle too, so a large company does not fill a task.
-    best = totals.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= count)
+    best = ranked.where(F.col("place") <= count)
     companies = totals.groupBy("company_id").agg(F.sum("spend").alias("company_spend"))
     return best.join(companies, "company_id").select(
         "company_id",
@@ -86,7 +87,7 @@ def best_jobs(facts: DataFrame, jobs: DataFrame, count: int = JOBS_PER_COMPANY)
 
 def write_statements(spark: SparkSession, facts: str, jobs: str, statements: str) -> VersionedTable:
     """Write the monthly statements, replacing the months that the fact table covers."""
-    table = VersionedTable(spark, statements, day=F.col("month_start"))
+    table = VersionedTable(spark, statements, day="month_start")
     rows = monthly_statements(read_table(spark, facts, FACTS), read_table(spark, jobs, JOBS))
     table.replace_their_days(rows)
     return table

@@ -10,7 +10,8 @@ jobs AS (
     FROM ads
     GROUP BY job_id
 )
-SELECT ads.*, spend / applications AS cpa, count(*) OVER (PARTITION BY job_id) AS candidates, job_cpa
+SELECT ads.*, spend / applications AS cpa, count(*) OVER (PARTITION BY job_id) AS candidates,
+    job_cpa
 FROM ads JOIN jobs USING (job_id)
 WHERE spend > 0 AND applications > 0
 QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY cpa, applications DESC, publisher_id) = 1

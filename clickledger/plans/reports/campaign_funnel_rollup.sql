@@ -3,7 +3,8 @@ SELECT
         WHEN 0 THEN 'job' WHEN 1 THEN 'group' WHEN 3 THEN 'campaign' ELSE 'total'
     END AS grain,
     campaign_id, group_id, job_id, coalesce(sum(spend_hour), 0) AS spend,
-    coalesce(sum(clicks), 0)::BIGINT AS clicks, coalesce(sum(conversion), 0)::BIGINT AS applications,
+    coalesce(sum(clicks), 0)::BIGINT AS clicks,
+    coalesce(sum(conversion), 0)::BIGINT AS applications,
     coalesce(sum(qualified_application), 0)::BIGINT AS qualified,
     coalesce(sum(disqualified_application), 0)::BIGINT AS disqualified,
     if(sum(clicks) > 0, 100 * applications / sum(clicks), 0) AS conversion_rate,

@@ -5,7 +5,8 @@ WITH taken AS (
 ),
 grid AS (
     SELECT publisher_id,
-        unnest(range(TIMESTAMP '2025-01-06', TIMESTAMP '2025-03-03', INTERVAL 1 HOUR)) AS metric_time
+        unnest(range(TIMESTAMP '2025-01-06', TIMESTAMP '2025-03-03', INTERVAL 1 HOUR))
+            AS metric_time
     FROM (SELECT DISTINCT publisher_id FROM taken)
 ),
 series AS (

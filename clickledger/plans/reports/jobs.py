@@ -36,8 +36,9 @@ def rolling_funnel(facts: DataFrame) -> DataFrame:
 def dry_spells(facts: DataFrame, min_days: int = MIN_DRY_DAYS) -> DataFrame:
     """Runs of at least `min_days` consecutive days on which a job cost money and got nothing."""
     dry = _job_days(facts).where((F.col("spend") > 0) & (F.col("applications") == 0))
+    by_date = Window.partitionBy("job_id").orderBy("dates")
     # Along consecutive days the date and the row number grow alike, so their difference is fixed.
-    spell = F.unix_date("dates") - F.row_number().over(Window.partitionBy("job_id").orderBy("dates"))
+    spell = F.unix_date("dates") - F.row_number().over(by_date)
     return (
         dry.withColumn("spell", spell)
         .groupBy("job_id", "spell")
@@ -56,11 +57,12 @@ def dry_spells(facts: DataFrame, min_days: int = MIN_DRY_DAYS) -> DataFrame:
 def age_cohorts(facts: DataFrame) -> DataFrame:
     """Activity by the week in which jobs first ran and by their age in whole weeks."""
     sums = [F.sum(name).alias(name) for name in ("clicks", "applications", "spend")]
+    cohort = F.trunc("first_day", "week")
     age = whole_quotient(F.datediff("dates", "first_day"), WEEK_DAYS).cast("int")
     cohorts = (
         _job_days(facts)
         .withColumn("first_day", F.min("dates").over(Window.partitionBy("job_id")))
-        .groupBy("job_id", F.trunc("first_day", "week").alias("cohort_week"), age.alias("age_weeks"))
+        .groupBy("job_id", cohort.alias("cohort_week"), age.alias("age_weeks"))
         .agg(*sums)
         .groupBy("cohort_week", "age_weeks")
         .agg(F.count("*").alias("active_jobs"), *sums)

@@ -1,6 +1,7 @@
 WITH weeks AS (
     SELECT date_trunc('week', dates)::DATE AS week_start, publisher_id,
-        (SELECT min(publisher_name) FROM master_publisher WHERE id = publisher_id) AS publisher_name,
+        (SELECT min(publisher_name) FROM master_publisher WHERE id = publisher_id)
+            AS publisher_name,
         coalesce(sum(spend_hour), 0) AS spend,
         coalesce(sum(qualified_application), 0)::BIGINT AS qualified,
         if(qualified > 0, spend / qualified, NULL) AS cpql

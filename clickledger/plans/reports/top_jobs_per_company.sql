@@ -6,7 +6,8 @@ WITH jobs AS (
     GROUP BY ALL
 )
 SELECT company_id,
-    (row_number() OVER (company ORDER BY qualified DESC, applications DESC, job_id))::INTEGER AS place,
+    (row_number() OVER (company ORDER BY qualified DESC, applications DESC, job_id))::INTEGER
+        AS place,
     job_id, qualified, applications, spend,
     if(sum(spend) OVER company > 0, spend / sum(spend) OVER company, 0) AS spend_share
 FROM jobs

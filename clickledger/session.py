@@ -20,6 +20,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def session_builder(app_name: str) -> SparkSession.Builder:
     """A builder with the settings recommended for these jobs."""
@@ -49,10 +52,23 @@ def materialized(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share `rows` between the actions of a block. Lost blocks are recomputed from lineage."""
-    rows.persist()
+    # Otherwise even a few rows would be cached in, and read from, every shuffle partition.
+    with setting(rows.sparkSession, _COALESCE_CACHED_PLANS, True):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -101,7 +101,7 @@ class DatabaseTable:
         Filters and column selections on the result are handed to the database.
         """
         whole = self._reader().load(dbtable=self.name)
-        integers = [field.name for field in whole.schema if isinstance(field.dataType, IntegralType)]
+        integers = [f.name for f in whole.schema if isinstance(f.dataType, IntegralType)]
         if not integers:
             return whole
         column = self.quoted(integers[0])

@@ -23,7 +23,7 @@ FactTable = VersionedTable | DatabaseTable
 
 def daily_table(spark: SparkSession, path: str) -> VersionedTable:
     """A Parquet table that is split by its column `dates`."""
-    return VersionedTable(spark, path, day=F.col("dates"))
+    return VersionedTable(spark, path, day="dates")
 
 
 def open_facts(spark: SparkSession, location: str) -> FactTable:

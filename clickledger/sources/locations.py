@@ -26,6 +26,10 @@ from clickledger.sources.versioned import VersionedTable
 
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 
+# A long backlog is worked off in micro-batches of about this size, so a stop loses little work.
+BACKLOG_BATCH_BYTES = 64 * 1024**3
+BACKLOG_BATCH_MESSAGES = 2_000_000_000
+
 # (stored, wanted) types that external stores may differ by, because no value is lost.
 _LOSSLESS_CASTS = {
     ("smallint", "int"),
@@ -92,9 +96,11 @@ def read_stream(
     `batch_size` limits a micro-batch, in messages for Kafka and in files otherwise.
     """
     if is_kafka(location):
-        options = {"startingOffsets": "earliest"} | kafka_options(location, "subscribe")
-        if batch_size:
-            options["maxOffsetsPerTrigger"] = str(batch_size)
+        options = {
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(batch_size or BACKLOG_BATCH_MESSAGES),
+            **kafka_options(location, "subscribe"),
+        }
         return _as_messages(spark.readStream.load(format="kafka", **options))
     try:
         read_table(spark, location, schema)
@@ -110,6 +116,8 @@ def read_stream(
     reader = spark.readStream.schema(schema)
     if batch_size:
         reader = reader.option("maxFilesPerTrigger", batch_size)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BACKLOG_BATCH_BYTES)
     return reader.parquet(pattern, recursiveFileLookup=True)
 
 

@@ -3,9 +3,9 @@
 Spark's own `append` can leave half a load behind, and `overwrite` deletes the old rows before
 the new ones exist. So every write goes to a hidden folder that one rename then publishes:
 
-    facts/v0000000001/day=2025-03-03/part-*.parquet
-    facts/v0000000002/day=2025-03-03/part-*.parquet
-    facts/v0000000002/_version.json
+    facts/version=0000000001/dates=2025-03-03/part-*.parquet
+    facts/version=0000000002/dates=2025-03-03/part-*.parquet
+    facts/version=0000000002/_version.json
 
 The newest `_version.json` lists the folders that make up the table and the *progress* of its
 writers (a watermark, a micro-batch number). Rows and progress appear together, which is what
@@ -31,12 +31,10 @@ from clickledger.schemas import SchemaError
 from clickledger.session import small_frame
 from clickledger.sources.files import Folder, escape_glob
 
-VERSION_PATTERN = "v" + "[0-9]" * 10
 # Readers of an older version get this long before a running job removes its own replaced output.
 READER_GRACE_SECONDS = 6 * 3600
-# Every task writes a file for each day that it sees, which is cheap only up to this many days.
-FEW_DAYS = 10
 
+_VERSION = "version="
 _MANIFEST = "_version.json"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -55,33 +53,37 @@ class Staged:
     name: str
     schema: StructType
     row_count: int
-    # The subfolders that hold rows, such as "/day=2025-03-03", or "" for the folder itself.
+    # The subfolders that hold rows, such as "/dates=2025-03-03", or "" for the folder itself.
     parts: Sequence[str] = ()
 
 
 class VersionedTable:
     """One state of a table. It moves on only with `refresh` or with its own writes.
 
-    With `day`, a date expression over the rows, each day is written to a folder of its own and
-    can be read and replaced singly.
+    With `day`, the name of a date column or a date expression, each day is written to a folder of
+    its own and can be read and replaced singly. Filters on a named column skip the other days.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, day: Column | None = None, version: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        day: Column | str | None = None,
+        version: int | None = None,
     ):
         self.spark = spark
         self.version = 0
         self.schema = StructType()
         self.progress: Progress = {}
-        self.day = day
+        self.day, self._day_name = (F.col(day), day) if isinstance(day, str) else (day, "day")
         self._root = Folder(spark, path)
         self._folders: list[str] = []
         self._own_folders: set[str] = set()
         self._own_replaced: deque[tuple[float, str]] = deque()
         if version is not None:
             self._load(version)
-        elif newest := self._root.last_name(VERSION_PATTERN):
-            self._load(int(newest[1:]))
+        elif newest := self._root.last_name(_VERSION + "[0-9]" * 10):
+            self._load(int(newest.removeprefix(_VERSION)))
 
     @property
     def exists(self) -> bool:
@@ -154,9 +156,9 @@ class VersionedTable:
                 counted.write.parquet(f"{self._root.path}/{name}")
                 parts = [""] if written.get["rows"] else []
             else:
-                by_day = counted.withColumn("day", self.day).write.partitionBy("day")
-                by_day.parquet(f"{self._root.path}/{name}")
-                parts = [f"/{part}" for part in self._root.names(f"{name}/day=*")]
+                by_day = counted.withColumn(self._day_name, self.day)
+                by_day.write.parquet(f"{self._root.path}/{name}", partitionBy=self._day_name)
+                parts = self._day_parts(name)
             yield Staged(name, rows.schema, written.get["rows"], parts)
         finally:
             self._root.remove(name)
@@ -195,8 +197,22 @@ class VersionedTable:
         """The progress as of every version, oldest first."""
         return (self._manifest(number)["progress"] for number in range(1, self.version + 1))
 
+    def replaced_folders(self) -> list[str]:
+        """The folders of earlier versions that still hold files which this one does not need."""
+        written = {
+            name + part
+            for name in map(_version_name, range(1, self.version))
+            for part in self._day_parts(name) or [""]
+        }
+        unused = written.difference(self._folders)
+        return sorted(folder for folder in unused if self._root.last_name(f"{folder}/part-*"))
+
+    def _day_parts(self, name: str) -> list[str]:
+        return [f"/{part}" for part in self._root.names(f"{name}/*=*")]
+
     def _holds_plain_parquet(self) -> bool:
-        return self._root.is_file() or bool(self._root.last_name("{*.parquet,*=*}"))
+        names = self._root.names("{*.parquet,*=*}")
+        return self._root.is_file() or any(not name.startswith(_VERSION) for name in names)
 
     def _manifest(self, version: int) -> dict:
         return json.loads(self._root.read_text(f"{_version_name(version)}/{_MANIFEST}"))
@@ -218,7 +234,8 @@ class VersionedTable:
         if not folders:
             return small_frame(self.spark, [], self.schema)
         paths = [escape_glob(f"{self._root.path}/{folder}") for folder in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        reader = self.spark.read.schema(self.schema).option("basePath", self._root.path)
+        return reader.parquet(*paths).select(self.schema.names)
 
     def _retire_own_folders(self, added: list[str], replaced: Collection[str]) -> None:
         """Keep a long-running job from piling up the versions that it has itself replaced."""
@@ -242,11 +259,11 @@ def _staging_name() -> str:
 
 
 def _version_name(version: int) -> str:
-    return f"v{version:010d}"
+    return f"{_VERSION}{version:010d}"
 
 
 def _day_of(folder: str) -> Day:
-    _, is_split, day = folder.partition("/day=")
+    _, is_split, day = folder.partition("/")[2].partition("=")
     if not is_split:
         raise ValueError(f"{folder} was not written by day")
     return None if day == _NULL_DAY else date.fromisoformat(day)

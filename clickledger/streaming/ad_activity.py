@@ -196,7 +196,8 @@ def stream_click_bursts(
     spark: SparkSession, data_dir: str, gap: timedelta = BURST_GAP, min_clicks: int = BURST_CLICKS
 ) -> DataFrame:
     """The rapid runs of clicks on one ad in the log, a sign of robots that burn budget."""
-    log, work = Dataset(spark, data_dir).location("tracking"), scratch_folder(spark, "bursts")
+    log = Dataset(spark, data_dir).location("tracking")
+    work = scratch_folder(spark, "bursts")
     return keep_click_bursts(
         spark, log, f"{work}/bursts", f"{work}/checkpoint", gap, min_clicks
     ).read()
@@ -206,7 +207,8 @@ def stream_click_application_join(
     spark: SparkSession, data_dir: str, window: timedelta = MATCH_WINDOW
 ) -> DataFrame:
     """Each application of the log with the number and price of the clicks that may explain it."""
-    log, work = Dataset(spark, data_dir).location("tracking"), scratch_folder(spark, "matches")
+    log = Dataset(spark, data_dir).location("tracking")
+    work = scratch_folder(spark, "matches")
     return keep_application_matches(
         spark, log, f"{work}/matches", f"{work}/checkpoint", window
     ).read()

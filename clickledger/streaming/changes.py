@@ -25,7 +25,7 @@ from clickledger.schemas import EVENT_KEY, EVENT_VALUES, FACT_KEY, MEASURES, POS
 from clickledger.session import cached, scratch_folder
 from clickledger.sources.dataset import Dataset
 from clickledger.sources.facts import daily_table
-from clickledger.sources.versioned import VersionedTable
+from clickledger.sources.versioned import VersionedTable, gathered_by_day
 from clickledger.streaming.runner import CATCH_UP, MicroBatch, Pace, connector_messages, run_stream
 
 DELIVERY_ORDER = ("msg_time", *POSITION)
@@ -115,7 +115,7 @@ def keep_corrected_facts(
             batch.append(bad, dead_letters(batch.rows))
             # The facts go first: their changes are worked out from `seen` as it was before.
             batch.merge(table, _fact_changes(seen, newest), add_shares)
-            batch.append(seen, newest)
+            batch.append(seen, gathered_by_day(newest, seen.day))
 
     stream = without_good_payloads(connector_messages(spark, topic, pace))
     run_stream(stream, handle, checkpoint, pace)

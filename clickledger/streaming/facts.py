@@ -101,7 +101,8 @@ def keep_company_totals(
 
 def stream_facts_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that the stream writer stores for the tracking topic, summed per fact key."""
-    topic, work = Dataset(spark, data_dir).location("tracking_topic"), scratch_folder(spark, "facts")
+    topic = Dataset(spark, data_dir).location("tracking_topic")
+    work = scratch_folder(spark, "facts")
     facts = append_facts(spark, topic, f"{work}/facts", f"{work}/checkpoint").read()
     columns = (*FACT_KEY, *MEASURES, "sources")
     return summed(facts.select(*columns), (*FACT_KEY, "sources")).select(*columns)
@@ -120,7 +121,8 @@ def log_to_funnel_stream(spark: SparkSession, data_dir: str, work: str | None =
 
 def stream_hourly_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current hourly facts of the tracking topic's well-formed messages."""
-    topic, work = Dataset(spark, data_dir).location("tracking_topic"), scratch_folder(spark, "hours")
+    topic = Dataset(spark, data_dir).location("tracking_topic")
+    work = scratch_folder(spark, "hours")
     return keep_hourly_facts(spark, topic, f"{work}/facts", f"{work}/checkpoint").read()
 
 

@@ -28,6 +28,8 @@ TRAFFIC_WINDOW, TRAFFIC_SLIDE = HOUR, 15 * MINUTE
 LEADERBOARD_PLACES = 20
 DAILY_CAP = 100.0
 
+# Tasks sum their messages first, so only a row per publisher and window reaches the state store.
+PUBLISHER_STATE_PARTITIONS = 8
 CAMPAIGN_DAY = ("campaign_id", "dates")
 
 
@@ -54,7 +56,7 @@ def keep_traffic(
     def handle(batch: MicroBatch) -> None:
         batch.merge(table, batch.rows, overwriting(["window_start", "publisher_id"]))
 
-    run_stream(windows, handle, checkpoint, pace, output_mode="update")
+    run_stream(windows, handle, checkpoint, pace, "update", PUBLISHER_STATE_PARTITIONS)
     return table
 
 
@@ -83,7 +85,7 @@ def keep_costs(
             )
             batch.merge(table, rows, overwriting(["publisher_id", "dates"]))
 
-    run_stream(days, handle, checkpoint, pace, output_mode="update")
+    run_stream(days, handle, checkpoint, pace, "update", PUBLISHER_STATE_PARTITIONS)
     return table
 
 
@@ -97,7 +99,8 @@ def keep_leaderboard(
 ) -> VersionedTable:
     """Keep each day's most clicked jobs."""
     counts, board = daily_table(spark, f"{checkpoint}/job-days"), daily_table(spark, leaderboard)
-    place = F.row_number().over(Window.partitionBy("dates").orderBy(F.desc("total_clicks"), "job_id"))
+    most_clicks_first = Window.partitionBy("dates").orderBy(F.desc("total_clicks"), "job_id")
+    place = F.row_number().over(most_clicks_first)
 
     def handle(batch: MicroBatch) -> None:
         new = batch.rows.groupBy(day_of("created_at").alias("dates"), "job_id").agg(
@@ -212,7 +215,8 @@ def stream_sliding_traffic(
     slide: timedelta = TRAFFIC_SLIDE,
 ) -> DataFrame:
     """Each publisher's traffic on the tracking topic over the last hour, every quarter hour."""
-    topic, work = Dataset(spark, data_dir).location("tracking_topic"), scratch_folder(spark, "live")
+    topic = Dataset(spark, data_dir).location("tracking_topic")
+    work = scratch_folder(spark, "live")
     return keep_traffic(spark, topic, f"{work}/traffic", f"{work}/checkpoint", window, slide).read()
 
 
@@ -225,7 +229,8 @@ def stream_marketing_roi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_top_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's twenty most clicked jobs on the tracking topic."""
-    topic, work = Dataset(spark, data_dir).location("tracking_topic"), scratch_folder(spark, "live")
+    topic = Dataset(spark, data_dir).location("tracking_topic")
+    work = scratch_folder(spark, "live")
     return keep_leaderboard(spark, topic, f"{work}/leaderboard", f"{work}/checkpoint").read()
 
 
@@ -233,5 +238,6 @@ def stream_campaign_spend_alerts(
     spark: SparkSession, data_dir: str, cap: float = DAILY_CAP
 ) -> DataFrame:
     """The campaign days on the tracking topic that reached their cap, and when."""
-    topic, work = Dataset(spark, data_dir).location("tracking_topic"), scratch_folder(spark, "live")
+    topic = Dataset(spark, data_dir).location("tracking_topic")
+    work = scratch_folder(spark, "live")
     return keep_spend_alerts(spark, topic, f"{work}/alerts", f"{work}/checkpoint", cap).read()

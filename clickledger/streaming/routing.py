@@ -126,14 +126,16 @@ def _timeliness(events: DataFrame, is_late: Column) -> DataFrame:
 
 def stream_parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the tracking topic as a typed event."""
-    topic, work = Dataset(spark, data_dir).location("tracking_topic"), scratch_folder(spark, "typed")
+    topic = Dataset(spark, data_dir).location("tracking_topic")
+    work = scratch_folder(spark, "typed")
     events = store_events(spark, topic, f"{work}/events", f"{work}/checkpoint")
     return events.read().select(*POSITION, *EVENT_FIELDS)
 
 
 def stream_dead_letter_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each message of the tracking topic went: 'ok', or its reason as a dead letter."""
-    topic, work = Dataset(spark, data_dir).location("tracking_topic"), scratch_folder(spark, "split")
+    topic = Dataset(spark, data_dir).location("tracking_topic")
+    work = scratch_folder(spark, "split")
     good, bad = split_dead_letters(
         spark, topic, f"{work}/events", f"{work}/dead-letters", f"{work}/checkpoint"
     )
@@ -145,7 +147,8 @@ def stream_dead_letter_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that a replay wins back from the tracking topic's dead letters."""
-    topic, work = Dataset(spark, data_dir).location("tracking_topic"), scratch_folder(spark, "split")
+    topic = Dataset(spark, data_dir).location("tracking_topic")
+    work = scratch_folder(spark, "split")
     events, dead_letters = f"{work}/events", f"{work}/dead-letters"
     split_dead_letters(spark, topic, events, dead_letters, f"{work}/checkpoint")
     replay_dead_letters(spark, dead_letters, events)
@@ -157,7 +160,8 @@ def stream_late_routing(
     spark: SparkSession, data_dir: str, allowed_delay: timedelta = ALLOWED_DELAY
 ) -> DataFrame:
     """What each hour of the tracking topic would miss without its late messages."""
-    topic, work = Dataset(spark, data_dir).location("tracking_topic"), scratch_folder(spark, "late")
+    topic = Dataset(spark, data_dir).location("tracking_topic")
+    work = scratch_folder(spark, "late")
     return route_late_messages(
         spark, topic, f"{work}/late", f"{work}/totals", f"{work}/checkpoint", allowed_delay
     ).read()

@@ -15,7 +15,7 @@ from clickledger.functions.times import interval_text
 from clickledger.operators.merge import MergeRule, days_of, merge_days, merge_into
 from clickledger.operators.messages import parse_connector, parse_tracking
 from clickledger.schemas import TOPIC
-from clickledger.session import small_frame
+from clickledger.session import SHUFFLE_PARTITIONS, setting, small_frame
 from clickledger.sources.database import DatabaseTable
 from clickledger.sources.locations import read_stream
 from clickledger.sources.versioned import Day, Progress, VersionedTable
@@ -96,8 +96,14 @@ def run_stream(
     checkpoint: str,
     pace: Pace,
     output_mode: str = "append",
+    partitions: int | None = None,
 ) -> None:
-    """Pass every micro-batch of `stream` to `handle`, and wait until the stream ends."""
+    """Pass every micro-batch of `stream` to `handle`, and wait until the stream ends.
+
+    A stream with little state should name fewer shuffle `partitions` than the session has,
+    because each of them writes a state file in every micro-batch.
+    """
+    spark = stream.sparkSession
     # The id lives as long as the checkpoint, and so do the micro-batch numbers.
     stream_id: Future[str] = Future()
     writer = (
@@ -109,7 +115,8 @@ def run_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval_text(pace.interval))
-    query = writer.start()
+    with setting(spark, SHUFFLE_PARTITIONS, partitions or spark.conf.get(SHUFFLE_PARTITIONS)):
+        query = writer.start()
     try:
         stream_id.set_result(str(query.id))
         query.awaitTermination()
@@ -117,4 +124,4 @@ def run_stream(
         query.stop()
     if not any("addBatch" in report.durationMs for report in query.recentProgress):
         # No micro-batch ran. An empty one before the first leaves readable, empty tables.
-        handle(MicroBatch(small_frame(stream.sparkSession, [], stream.schema), str(query.id), -1))
+        handle(MicroBatch(small_frame(spark, [], stream.schema), str(query.id), -1))

@@ -26,7 +26,7 @@ OFFSETS = [0, 0, 0.001, -0.001, 0.5, 1, -1, 10, -10, 10.001, 20, -25, 60, -61, -
 DELAYS = [0, 0, 0, 0, 0.25, 2, -60, -60.001, 3600, 3601, 86_400]
 OLD_TIMES = ["1969-12-31 23:59:59.5", "2022-01-01", "2022-07-26 15:58:36", "2023-05-05 05:05"]
 
-NOT_OBJECTS = [None, b"", b"not json", b"\x00\xff\xfe", b"[]", b"null", b"7", b"{}", b'{"a":"\xff"}']
+NOT_EVENTS = [None, b"", b"not json", b"\x00\xff\xfe", b"[]", b"null", b"7", b"{}", b'{"a":"\xff"}']
 WRONG_FIELDS = [
     {"job_id": "7"},
     {"group_id": 2.5},
@@ -118,7 +118,8 @@ def _log(chance: random.Random) -> list[dict]:
         row["create_time"] = chance.choice([key] * 40 + odd_keys)
         rows += [row] * chance.choice([1] * 12 + [2, 3])
     chance.shuffle(rows)
-    return rows
+    twins = [row | {"create_time": f"twin-{number}"} for number, row in enumerate(rows[:12])]
+    return rows + twins
 
 
 def _corrections(chance: random.Random, log: list[dict]) -> list[dict]:
@@ -132,7 +133,7 @@ def _topic(chance: random.Random, log: list[dict], encode) -> list[dict]:
     for row in log:
         payload = encode(row)
         odd_payloads = [
-            chance.choice(NOT_OBJECTS),
+            chance.choice(NOT_EVENTS),
             chance.choice([payload[:-9], payload + b" x", payload * 2, b"[" + payload + b"]"]),
             b" \n" + payload.replace(b', "', b',\n "') + b"\r\n",
             encode(row, **chance.choice(WRONG_FIELDS)),

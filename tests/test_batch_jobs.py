@@ -172,6 +172,15 @@ def test_compaction_in_place_rewrites_only_days_with_new_loads(spark, target):
     assert upkeep.compact_facts(spark, target).version == compacted.version
 
 
+def test_dropping_retries_rewrites_only_their_days(spark, target):
+    loads = [fact("2025-02-24"), fact("2025-02-25"), fact("2025-02-25")]
+    daily_table(spark, target).append(frame(spark, "fact_history", loads))
+    assert upkeep.drop_retries(spark, target).read().count() == 2
+    assert upkeep.drop_retries(spark, target).version == 2
+    replaced = upkeep.replaced_folders(spark, target).collect()
+    assert replaced == [("version=0000000001/dates=2025-02-25",)]
+
+
 def test_second_backfill_writes_nothing(spark, odd_data, target):
     data = Dataset(spark, odd_data)
     copied = upkeep.copy_facts(spark, data.location("fact_history"), target).version

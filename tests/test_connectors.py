@@ -4,15 +4,19 @@ import json
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from clickledger.plans.capture.senders import produce_once
 from clickledger.schemas import EVENTS, TOPIC
-from clickledger.sources.locations import append_rows, read_table
+from clickledger.sources.locations import append_rows, read_stream, read_table
 from tests.support import add_file, at, event, frame
 
 # The hosts are made up for the tests.
 KAFKA_TOPIC = "kafka://one.example:9092,two.example:9092/tracking_topic"
 BROKERS = {"kafka.bootstrap.servers": "one.example:9092,two.example:9092"}
+KAFKA_RECORD = (
+    "SELECT 3 partition, 9L offset, TIMESTAMP '2025-03-24 10:00:00Z' timestamp, X'7B7D' value"
+)
 CASSANDRA_TABLE = {"format": "org.apache.spark.sql.cassandra", "keyspace": "ads", "table": "log"}
 
 
@@ -20,10 +24,10 @@ CASSANDRA_TABLE = {"format": "org.apache.spark.sql.cassandra", "keyspace": "ads"
 def connector(spark, monkeypatch):
     """A function that makes connectors deliver a query's rows; it returns their options."""
 
-    def deliver(sql: str) -> dict:
+    def deliver(sql: str, reader: type = DataFrameReader) -> dict:
         asked = {}
         monkeypatch.setattr(
-            DataFrameReader, "load", lambda _, **options: asked.update(options) or spark.sql(sql)
+            reader, "load", lambda _, **options: asked.update(options) or spark.sql(sql)
         )
         return asked
 
@@ -59,9 +63,7 @@ def test_rows_are_appended_to_cassandra(spark, saved):
 
 
 def test_kafka_records_become_messages(spark, connector):
-    options = connector(
-        "SELECT 3 partition, 9L offset, TIMESTAMP '2025-03-24 10:00:00Z' timestamp, X'7B7D' value"
-    )
+    options = connector(KAFKA_RECORD)
     messages = read_table(spark, f"{KAFKA_TOPIC}?failOnDataLoss=false", TOPIC)
     assert messages.collect() == [(3, 9, at("24 10:00"), b"{}")]
     assert messages.schema.simpleString() == TOPIC.simpleString()
@@ -72,6 +74,14 @@ def test_kafka_records_become_messages(spark, connector):
     }
 
 
+def test_a_kafka_stream_starts_where_its_location_says(spark, connector):
+    options = connector(KAFKA_RECORD, DataStreamReader)
+    read_stream(spark, KAFKA_TOPIC, TOPIC)
+    assert options["startingOffsets"] == "earliest"
+    read_stream(spark, f"{KAFKA_TOPIC}?startingOffsets=latest", TOPIC, batch_size=500)
+    assert (options["startingOffsets"], options["maxOffsetsPerTrigger"]) == ("latest", "500")
+
+
 def test_producer_remembers_what_it_sent_to_kafka(spark, tmp_path, saved):
     log, state = add_file(tmp_path, "tracking", [event("24 10:00")]), str(tmp_path / "state")
     with pytest.raises(ValueError, match="state"):

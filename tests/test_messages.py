@@ -26,7 +26,7 @@ from tests.support import (
 )
 
 ODD_PAYLOADS = [
-    *odd_rows.NOT_OBJECTS,
+    *odd_rows.NOT_EVENTS,
     b'{"job_id":1,"job_id":2}',
     b'{"job_id":"x","job_id":2}',
     b'{"job_id":2,"job_id":"x"}',

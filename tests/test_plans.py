@@ -70,6 +70,11 @@ def test_panel_filters_reach_the_scan(spark, odd_data, name, column):
     assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\({column}", plan)
 
 
+def test_a_panel_skips_the_old_days_of_a_stored_fact_table(spark, odd_data):
+    plan = physical_plan(QUERIES["log_to_roi_dashboard"](spark, odd_data))
+    assert re.search(r"PartitionFilters: .*dates#\d+ >= 2025-03-23", plan)
+
+
 def test_filters_and_aggregates_do_not_parse_messages_again(spark, odd_data):
     parsed = parse_tracking(Dataset(spark, odd_data).read("tracking_topic"))
     facts = stream_facts(well_formed(parsed).where("bid > 0"))

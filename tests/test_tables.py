@@ -102,7 +102,8 @@ def test_a_job_removes_only_what_it_wrote_and_replaced_itself(spark, path, facts
     table.replace(facts(2, MONDAY))
     table.replace(facts(3, MONDAY))
     versions = {file.parent.parent.name for file in Path(path).rglob("*.parquet")}
-    assert versions == {"v0000000001", "v0000000003"}
+    assert versions == {"version=0000000001", "version=0000000003"}
+    assert table.replaced_folders() == [f"version=0000000001/dates={MONDAY}"]
 
 
 def test_plain_parquet_is_never_hidden_by_a_new_table(spark, tmp_path, facts):
