@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickledger.operators.skew import has_hot_key
-from clickledger.schemas import TEXT
 
 BROADCAST_LIMIT_SETTING = "spark.clickledger.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
@@ -27,18 +27,15 @@ def estimated_bytes(table: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of numbers and texts is small enough to send to every executor.
+    """Whether a table is small enough to send to every executor.
 
     All but tiny tables are measured: file sizes hide compression, and databases report no size.
     """
     limit = broadcast_limit(table.sparkSession)
     if estimated_bytes(table) * _COMPRESSION_ALLOWANCE <= limit:
         return True
-    row_bytes = sum(
-        (F.zeroifnull(F.octet_length(f.name)) for f in table.schema if f.dataType == TEXT),
-        start=F.lit(_BYTES_PER_FIELD * (len(table.columns) + 1)),
-    )
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    rows = table.select(F.struct("*").alias("row"))
+    return (rows.agg(F.sum(_bytes_of(F.col("row"), table.schema))).first()[0] or 0) <= limit
 
 
 def lookup(rows: DataFrame, master: DataFrame, key: str) -> DataFrame:
@@ -50,14 +47,28 @@ def lookup(rows: DataFrame, master: DataFrame, key: str) -> DataFrame:
     if fits_broadcast(master):
         return rows.join(F.broadcast(master), key, "left")
     is_hot = has_hot_key(rows, [key])
-    hot = rows.where(is_hot).join(_broadcast_if_small(master.where(is_hot)), key, "left")
+    hot = rows.where(is_hot).join(broadcast_if_small(master.where(is_hot)), key, "left")
     return rows.where(~is_hot).join(master, key, "left").unionByName(hot)
 
 
 def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `rows` whose key occurs in `others`. If those are few, `rows` are not shuffled."""
-    return rows.join(_broadcast_if_small(others.select(*keys)), list(keys), "left_semi")
+    return rows.join(broadcast_if_small(others.select(*keys)), list(keys), "left_semi")
 
 
-def _broadcast_if_small(table: DataFrame) -> DataFrame:
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """`table`, marked for a broadcast join if it fits the limit."""
     return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def _bytes_of(value: Column, kind: T.DataType) -> Column:
+    """The size of a value in Spark's row format: one field, and whatever that points to."""
+    field = F.lit(_BYTES_PER_FIELD).cast("long")
+    if isinstance(kind, T.StructType):
+        return sum((_bytes_of(value[part.name], part.dataType) for part in kind), start=field)
+    if isinstance(kind, T.ArrayType):
+        items = F.aggregate(value, field, lambda n, item: n + _bytes_of(item, kind.elementType))
+        return field + F.zeroifnull(items)
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return field + F.zeroifnull(F.octet_length(value))
+    return field
