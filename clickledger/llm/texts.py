@@ -19,6 +19,7 @@ PORTION_BYTES = 1024**2
 
 SPACE = ord(" ")
 
+_IS_ASCII_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -80,9 +81,12 @@ class Texts:
     def terms(self) -> Words:
         """The runs of letters, marks and digits, in lower case. The texts must be valid UTF-8."""
         lower = self.of(pc.utf8_lower(binaries(self.data, self.bounds).view(pa.large_string())))
-        points, bounds = lower.characters()
+        inside, is_wide = _IS_ASCII_ALPHANUMERIC.take(lower.data), lower.data >= 0x80
+        wide = lower.data[is_wide]
+        points, bounds = Texts(wide, np.array([0, len(wide)])).characters()
         kinds = classify(points, partial(pc.match_substring_regex, pattern=r"[\pL\pM\pN]"))
-        return lower._runs(np.repeat(kinds == 0, np.diff(bounds)))
+        inside[is_wide] = np.repeat(kinds == 0, np.diff(bounds))
+        return lower._runs(inside)
 
     def _runs(self, inside: np.ndarray) -> Words:
         goes_on = np.zeros(len(inside) + 1, bool)

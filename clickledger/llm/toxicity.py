@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.llm.arrays import (
+    GOLDEN,
     bounds_of,
     hashes_of,
     lists,
@@ -25,14 +26,17 @@ from clickledger.llm.arrays import (
     structs,
 )
 from clickledger.llm.corpus import staged
-from clickledger.llm.texts import Texts, limit_batches, per_text, text_portions
+from clickledger.llm.texts import SPACE, Texts, limit_batches, per_text, text_portions
 from clickledger.llm.training import Adam, balanced_sample
 
 # A word's terms are itself and its stems of these lengths, which its rare forms have in common.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 
-# A G statistic that chance reaches for about one term in 50,000.
-_SIGNIFICANT = 18.0
+# A G statistic that chance reaches for about one term in 5,000.
+_SIGNIFICANT = 14.0
+# Penalties on squared weights and factors. Terms that many texts have could fit any labels between
+# them, so the last is added to both in proportion to a term's share of the texts.
+_WEIGHT_PENALTY, _FACTOR_PENALTY, _COMMON_PENALTY = 0.1, 3.0, 30.0
 _COMMON_TERMS = 64
 _TEXTS_PER_STEP = 256
 
@@ -72,7 +76,7 @@ class FactorizationMachine:
         pulls, n_terms = errors[text] * values, len(self.hashes)
         return [
             errors.sum(),
-            np.bincount(matrix.terms, pulls, n_terms),
+            np.bincount(matrix.terms, pulls, n_terms).astype(float),
             _sum_rows(matrix.terms, pulls[:, None] * (sums[text] - vectors), n_terms),
         ]
 
@@ -94,8 +98,6 @@ def fit_toxicity(
     max_rows: int = 20_000,
     max_terms: int = 2048,
     rank: int = 4,
-    weight_penalty: float = 0.3,
-    factor_penalty: float = 3.0,
     steps: int = 500,
     seed: int = 0,
 ) -> FactorizationMachine:
@@ -127,20 +129,15 @@ def fit_toxicity(
     cells = rows["cells"].combine_chunks()
     terms, counts = (field.to_numpy() for field in cells.flatten().flatten())
     matrix = TermCounts(terms, counts, bounds_of(cells.value_lengths().to_numpy()))
+    marks, weights = rows["label"].to_numpy(), rows["weight"].to_numpy()
 
     random = np.random.default_rng(seed)
-    marks, weights = rows["label"].to_numpy(), rows["weight"].to_numpy()
     prior = np.log((weights @ marks + 0.5) / (weights @ (1 - marks) + 0.5))
-    model = FactorizationMachine(
-        hashes, np.array([prior]), np.zeros(len(hashes)), random.normal(0, 0.02, (len(hashes), rank))
-    )
+    factors = random.normal(0, 0.02, (len(hashes), rank))
+    model = FactorizationMachine(hashes, np.array([prior]), np.zeros(len(hashes)), factors)
     if len(marks):
-        optimiser = Adam([model.bias, model.weights, model.factors], 0.05, steps)
-        for batch in random.choice(len(marks), (steps, _TEXTS_PER_STEP), p=weights / weights.sum()):
-            bias, linear, pairwise = model.gradients(matrix.rows(batch), marks[batch])
-            linear += weight_penalty / len(marks) * model.weights
-            pairwise += factor_penalty / len(marks) * model.factors
-            optimiser.step([bias, linear, pairwise])
+        batches = random.choice(len(marks), (steps, _TEXTS_PER_STEP), p=weights / weights.sum())
+        _descend(model, matrix, marks, batches)
     return model
 
 
@@ -157,29 +154,44 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
 
 def count_terms(hashes: np.ndarray, texts: Texts) -> TermCounts:
     """How often each text has each of the terms with these hashes."""
-    cells = []
-    for text, word, term_hashes in _term_layers(texts):
-        terms = pc.index_in(term_hashes, pa.array(hashes)).fill_null(-1).to_numpy()[word]
-        cells.append(text[terms >= 0] * 2**32 + terms[terms >= 0])
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+    text, word, word_terms = _hashed_terms(texts)
+    known = pc.index_in(word_terms.ravel(), pa.array(hashes)).fill_null(-1).to_numpy()
+    known = known.reshape(word_terms.shape)
+    matters = (known.max(axis=1) >= 0)[word]
+    terms = known[word[matters]]
+    cells, counts = np.unique((text[matters, None] * 2**32 + terms)[terms >= 0], return_counts=True)
     text, terms = np.divmod(cells, 2**32)
     return TermCounts(terms, counts, np.searchsorted(text, np.arange(len(texts) + 1)))
 
 
-def _term_layers(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For words and each stem length: every occurrence's text and word, and each word's term hash.
+def _descend(
+    model: FactorizationMachine, matrix: TermCounts, labels: np.ndarray, batches: np.ndarray
+) -> None:
+    optimiser = Adam([model.bias, model.weights, model.factors], 0.05, len(batches))
+    common = _COMMON_PENALTY * np.bincount(matrix.terms, minlength=len(model.hashes)) / len(labels)
+    for batch in batches:
+        bias, linear, pairwise = model.gradients(matrix.rows(batch), labels[batch])
+        linear += (_WEIGHT_PENALTY + common) / len(labels) * model.weights
+        pairwise += (_FACTOR_PENALTY + common[:, None]) / len(labels) * model.factors
+        optimiser.step([bias, linear, pairwise])
+
+
+def _hashed_terms(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each occurrence's text and word, and a row of term hashes for each distinct word.
 
-    A word that is shorter than the stem has the hash 0, which is no term.
+    A stem that is longer than its word has the hash 0, which is no term.
     """
     terms = texts.terms()
-    coded = terms.strings().view(pa.large_string()).dictionary_encode()
-    text, word, words = owners(terms.bounds), coded.indices.to_numpy(), coded.dictionary
-    yield text, word, hashes_of(Texts.of(words)).view(np.int64)
-    n_characters = pc.utf8_length(words).to_numpy() - 1
-    for length in STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(words, 0, length).dictionary_encode()
-        hashes = hashes_of(Texts.of(stems.dictionary)).view(np.int64)[stems.indices.to_numpy()]
-        yield text, word, hashes * (n_characters >= length)
+    coded = terms.strings().dictionary_encode()
+    words = Texts.of(coded.dictionary)
+    points, _ = words.characters()
+    bounds = np.append(0, np.flatnonzero(points == SPACE) + 1)
+    columns, stems = [hashes_of(words)], np.zeros(len(words), np.uint64)
+    for length in range(1, max(STEM_LENGTHS) + 1):
+        stems = (stems ^ stems >> 32 ^ points.take(bounds[:-1] + length - 1, mode="clip")) * GOLDEN
+        if length in STEM_LENGTHS:
+            columns.append(stems * (np.diff(bounds) > length))
+    return owners(terms.bounds), coded.indices.to_numpy(), np.stack(columns, 1).view(np.int64)
 
 
 def _select_terms(sample: DataFrame, limit: int) -> np.ndarray:
@@ -214,17 +226,12 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         for rows in text_portions(batch["text"]):
             labels = batch["label"][rows].to_numpy()
-            for text, word, hashes in _term_layers(Texts.of(batch["text"][rows])):
-                distinct, terms = np.unique(hashes, return_inverse=True)
-                pairs = np.sort(terms[word] * 2**32 + text)
-                terms, text = np.divmod(pairs[run_bounds(pairs)[:-1]], 2**32)
-                yield pa.record_batch(
-                    {
-                        "term": distinct,
-                        "n": np.bincount(terms),
-                        "n_toxic": np.bincount(terms[labels[text] == 1], minlength=len(distinct)),
-                    }
-                )
+            text, word, word_terms = _hashed_terms(Texts.of(batch["text"][rows]))
+            distinct, codes = np.unique(word_terms, return_inverse=True)
+            pairs = np.sort(codes.reshape(word_terms.shape)[word] * 2**32 + text[:, None], None)
+            terms, text = np.divmod(pairs[run_bounds(pairs)[:-1]], 2**32)
+            n_toxic = np.bincount(terms[labels[text] == 1], minlength=len(distinct))
+            yield pa.record_batch({"term": distinct, "n": np.bincount(terms), "n_toxic": n_toxic})
 
 
 def _cells(hashes: np.ndarray, texts: Texts) -> pa.Array:

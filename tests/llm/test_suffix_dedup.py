@@ -73,7 +73,7 @@ def test_merge_compares_no_known_prefix_again(monkeypatch):
 
 def test_a_repeat_needs_the_full_length_within_one_document(spark):
     text = prose(1, 40, "abcdefgh")[:100]
-    rows = numbered([text, f"<{text}>", f"<{text[:99]}>", text[:50], text[50:]])
+    rows = numbered([text, f"<{text}>", f"[{text[:99]}]", text[:50], text[50:]])
     spans = [found[2] for found in sorted(removal(spark, rows))]
     assert spans == [[], [(1, 101)], [], [], []]
 
