@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame
 from clickledger.catalog import QUERIES
 from clickledger.plans.audits import raw_log
 from clickledger.plans.capture import extracts, keyed_log, senders
-from clickledger.plans.dashboard import publishing
+from clickledger.plans.dashboard import panel_sql, publishing
 from clickledger.plans.loading import batch, late_events, migration, upkeep
-from clickledger.plans.planning import traffic
 from clickledger.plans.reports import advertisers
 from clickledger.session import session_builder
 from clickledger.streaming import ad_activity, changes, facts, monitors, routing
@@ -61,10 +60,9 @@ JOBS = (
     ad_activity.keep_click_bursts,
     ad_activity.keep_application_matches,
     publishing.refresh_dashboard,
-    publishing.query_dashboard,
+    panel_sql.query_dashboard,
     raw_log.validate_log,
     advertisers.write_statements,
-    traffic.write_planned_log,
 )
 
 

@@ -79,24 +79,6 @@ def track_shares(conversion: Column, qualify: Column) -> dict[str, Column]:
     }
 
 
-def draw_outcome(key: Column, conversion: Column, qualify: Column) -> Column:
-    """How a visit ends: as a mere 'click', or with a 'qualified' or 'unqualified' applicant."""
-    return (
-        F.when(draw(key, "conversion", 0, ROLL_SIDES - 1) > conversion, CLICK)
-        .when(draw(key, "qualify", 0, ROLL_SIDES - 1) > qualify, UNQUALIFIED)
-        .otherwise(QUALIFIED)
-    )
-
-
-def draw_track(key: Column, outcome: Column) -> Column:
-    """The track under which a visit is logged. Over many keys it follows `track_shares`."""
-    return (
-        F.when(draw(key, "logged", 1, 100) <= LOGGED_AS_CLICK_PERCENT, CLICK)
-        .when((outcome == QUALIFIED) & (draw(key, "stage", 0, 1) == 0), CONVERSION)
-        .otherwise(outcome)
-    )
-
-
 def _by_level(level: Column, values: Mapping[str, int]) -> Column:
     """The value for a level; anything but 'LOW' and 'HIGH' counts as 'MED'."""
     return (

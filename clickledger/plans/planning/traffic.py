@@ -1,6 +1,5 @@
 """The traffic plan that follows from the publisher profiles, and how the log compares with it."""
 
-import logging
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,14 +8,10 @@ from pyspark.sql import functions as F
 from clickledger.functions import rules
 from clickledger.functions.measures import is_track, ratio, total, track_count
 from clickledger.operators.lookup import lookup
-from clickledger.operators.masters import publisher_ids, with_job, with_profile
+from clickledger.operators.masters import publisher_ids, with_profile
 from clickledger.operators.merge import summed
-from clickledger.schemas import CLICK, JOBS, LOG, PROFILES, PUBLISHERS, TRACKS
-from clickledger.session import scratch_folder
+from clickledger.schemas import CLICK, TRACKS
 from clickledger.sources.dataset import Dataset
-from clickledger.sources.locations import append_rows, read_table
-
-logger = logging.getLogger(__name__)
 
 _TICKET_BOOKS = 64
 
@@ -109,46 +104,6 @@ def bids_against_range(log: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def planned_events(
-    log: DataFrame, jobs: DataFrame, publishers: DataFrame, profiles: DataFrame
-) -> DataFrame:
-    """The log as it would be if its traffic followed the plan.
-
-    An event keeps its key, times and job. Publisher, track and bid are drawn by the planning
-    rules, and campaign and group come from the job master or their defaults.
-    """
-    key, quality = F.col("create_time"), F.col("quality")
-    visits = log.select("create_time", "created_at", "written_at", "job_id").distinct()
-    placed = with_drawn_publisher(visits, weighted_publishers(publishers, profiles))
-    placed = placed.withColumnRenamed("assigned_publisher_id", "publisher_id")
-    profiled = with_profile(placed, profiles, "quality", "bid_low", "bid_high")
-    conversion = rules.conversion_threshold(quality, rules.job_band(F.col("job_id")))
-    outcome = rules.draw_outcome(key, conversion, rules.qualify_threshold(quality))
-    fallback_campaign = rules.draw(key, "campaign", *rules.FALLBACK_CAMPAIGNS)
-    drawn = {
-        "custom_track": rules.draw_track(key, outcome),
-        "bid": rules.draw(key, "bid", F.col("bid_low"), F.greatest("bid_low", "bid_high")),
-        "campaign_id": F.coalesce("campaign_id", fallback_campaign),
-        "group_id": F.coalesce("group_id", F.lit(rules.DEFAULT_GROUP)),
-    }
-    known = with_job(profiled, jobs, campaign_id="campaign_id", group_id="group_id")
-    return known.withColumns(drawn).to(LOG)
-
-
-def write_planned_log(
-    spark: SparkSession, log: str, jobs: str, publishers: str, profiles: str, planned_log: str
-) -> None:
-    """Append the planned version of a log to another log, on which every job can be rehearsed."""
-    job_master = read_table(spark, jobs, JOBS)
-    publisher_master = read_table(spark, publishers, PUBLISHERS)
-    visits, plan = read_table(spark, log, LOG), read_table(spark, profiles, PROFILES)
-    events = planned_events(visits, job_master, publisher_master, plan)
-    if job_master.isEmpty() or publisher_master.isEmpty():
-        logger.warning("there is no master data to plan with, so no event is written")
-        events = events.limit(0)
-    append_rows(events, planned_log)
-
-
 def publisher_traffic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each publisher's resolved profile, and its planned beside its real share of traffic."""
     data = Dataset(spark, data_dir)
@@ -174,11 +129,3 @@ def bid_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's click prices checked against each publisher's bid range."""
     data = Dataset(spark, data_dir)
     return bids_against_range(data.read("tracking"), data.read("publisher_profile"))
-
-
-def planned_traffic_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A second log in which every visit has the publisher, track and bid that the plan gives it."""
-    tables = ("tracking", "job", "master_publisher", "publisher_profile")
-    planned_log = scratch_folder(spark, "planned-log")
-    write_planned_log(spark, *map(Dataset(spark, data_dir).location, tables), planned_log)
-    return read_table(spark, planned_log, LOG)

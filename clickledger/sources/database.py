@@ -5,14 +5,13 @@ import logging
 import os
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DateType, IntegralType, StructField, StructType
 
-from clickledger.schemas import TEXT
-from clickledger.session import cached, small_frame
+from clickledger.session import cached
 from clickledger.sources.versioned import ConcurrentWriteError, Progress
 
 logger = logging.getLogger(__name__)
@@ -21,6 +20,15 @@ logger = logging.getLogger(__name__)
 CREDENTIAL_VARIABLES = {"user": "CLICKLEDGER_DB_USER", "password": "CLICKLEDGER_DB_PASSWORD"}
 STAGING_ATTEMPTS = 3
 
+# Texts get the database's unlimited type. A writer's name is short, and loads are found by it.
+_SHORT_TEXTS = {"sources": "VARCHAR(255)"}
+# Spark's types for MySQL would lose fractions of a second, and compare texts without their case.
+_MYSQL_TYPES = {
+    "DATETIME": "DATETIME(6)",
+    "TIMESTAMP": "TIMESTAMP(6) NULL",
+    "LONGTEXT": "LONGTEXT CHARACTER SET utf8mb4 COLLATE utf8mb4_bin",
+}
+
 # The SQLSTATE class under which databases report an unknown table.
 _NO_SUCH_TABLE = "42"
 # The SQLSTATE with which Derby confirms that it has dropped a database.
@@ -36,7 +44,9 @@ class DatabaseTable:
     """A database table that is appended to like a `VersionedTable`: whole loads or nothing.
 
     `location` is a JDBC URL, '#' and the table's name. `options` go to Spark's JDBC source, and
-    `connections` limits how many tasks talk to the database at once.
+    `connections` limits how many tasks talk to the database at once. Reads are split by ranges of
+    the integer or date column `split_by`, which gets an index if this object creates the table. By
+    default they are split by any such column that leads an index.
     """
 
     def __init__(
@@ -45,12 +55,15 @@ class DatabaseTable:
         location: str,
         options: Mapping[str, str] | None = None,
         connections: int = 8,
+        split_by: str | None = None,
     ):
         url, _, self.name = location.rpartition("#")
         if not url or not self.name:
             raise ValueError("a database location needs the form jdbc:...#table")
         self.spark = spark
         self._connections = connections
+        self._split_by = split_by
+        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
         self._ledger = f"{self.name}_progress"
         self._progress: Progress | None = None
         credentials = {
@@ -87,66 +100,80 @@ class DatabaseTable:
 
     def quoted(self, column: str) -> str:
         """A column name as the database's SQL needs it."""
-        with self._transaction() as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-        return f"{quote}{column}{quote}"
+        return self._dialect.quoteIdentifier(column)
+
+    def definition(self, schema: StructType) -> str:
+        """The column list with which a table for `schema` is created."""
+        return ", ".join(f"{self.quoted(field.name)} {self._type_of(field)}" for field in schema)
 
     def query(self, sql: str) -> DataFrame:
         """The small result of a query that the database itself answers."""
         return self._reader().load(query=sql)
 
     def read(self) -> DataFrame:
-        """The table, split over the connections by ranges of its first integer column.
-
-        Filters and column selections on the result are handed to the database.
-        """
-        whole = self._reader().load(dbtable=self.name)
-        integers = [f.name for f in whole.schema if isinstance(f.dataType, IntegralType)]
-        if not integers:
-            return whole
-        column = self.quoted(integers[0])
+        """The table. Filters and column selections on the result are handed to the database."""
+        reader = self._reader().option("dbtable", self.name)
+        schema = reader.load().schema
+        if any(field.metadata.get("jdbcClientType") == "CLOB" for field in schema):
+            # Databases whose long texts have this type cannot compare them.
+            reader = reader.option("pushDownPredicate", False)
+        if not (split_by := self._split_by or self._indexed_column(schema)):
+            return reader.load()
+        column = self.quoted(split_by)
         low, high = self.query(
             f"SELECT MIN({column}) AS low_end, MAX({column}) AS high_end FROM {self.name}"
         ).first()
         if low is None:
-            return whole
-        return self._reader().load(
-            dbtable=self.name,
-            partitionColumn=integers[0],
+            return reader.load()
+        return reader.load(
+            partitionColumn=split_by,
             lowerBound=low,
             upperBound=high,
             numPartitions=self._connections,
         )
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> int:
-        """Add `rows` and store `progress` in one transaction; returns the number of rows.
-
-        Spark commits each task on its own, so the tasks fill a staging table and the database
-        moves its content over.
-        """
-        staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
-        columns = ", ".join(self.quoted(name) for name in rows.columns)
+        """Add `rows` and store `progress` in one transaction; returns the number of rows."""
         based_on = self.progress
-        if not self.exists:
-            self._write(small_frame(self.spark, [], rows.schema), self.name)
         if progress and not self._has_table(self._ledger):
             self._execute(
                 f"CREATE TABLE {self._ledger}"
                 " (entry VARCHAR(200) PRIMARY KEY, state VARCHAR(1000) NOT NULL)"
             )
+        with self._staging(rows) as (move_rows, row_count), self._transaction() as connection:
+            for entry, state in (progress or {}).items():
+                self._advance(connection, entry, based_on.get(entry), state)
+            connection.createStatement().executeUpdate(move_rows)
+        return row_count
+
+    @classmethod
+    def replace_all(cls, spark: SparkSession, url: str, contents: Mapping[str, DataFrame]) -> None:
+        """Give several tables of one database new rows, all in one transaction."""
+        with ExitStack() as stack:
+            statements = []
+            for name, rows in contents.items():
+                table = cls(spark, f"{url}#{name}")
+                move_rows, _ = stack.enter_context(table._staging(rows))
+                statements += [f"DELETE FROM {name}", move_rows]
+            table._execute(*statements)
+
+    @contextmanager
+    def _staging(self, rows: DataFrame) -> Iterator[tuple[str, int]]:
+        """Store `rows` aside; gives the statement that moves them over, and their number.
+
+        Spark commits each task on its own, so tasks must not write to the table itself.
+        """
+        staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
+        columns = ", ".join(map(self.quoted, rows.columns))
+        if not self.exists:
+            self._create(self.name, rows.schema, index=self._split_by)
         try:
-            row_count = self._stage(rows, staging)
-            with self._transaction() as connection:
-                for entry, state in (progress or {}).items():
-                    self._advance(connection, entry, based_on.get(entry), state)
-                connection.createStatement().executeUpdate(
-                    f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
-                )
+            move_rows = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
+            yield move_rows, self._stage(rows, staging)
         finally:
             self.refresh()
             if self._has_table(staging):
                 self._execute(f"DROP TABLE {staging}")
-        return row_count
 
     def _stage(self, rows: DataFrame, staging: str) -> int:
         """Fill the staging table; start over if a task committed, was lost and ran again."""
@@ -178,13 +205,38 @@ class DatabaseTable:
         return self.spark.read.format("jdbc").options(**self._options)
 
     def _write(self, rows: DataFrame, table: str) -> None:
+        self._create(table, rows.schema)
         writer = rows.write.format("jdbc").options(**self._options)
-        # Spark would create large-object columns, which many databases cannot compare.
-        if texts := [field.name for field in rows.schema if field.dataType == TEXT]:
-            column_types = ", ".join(f"{name} VARCHAR(255)" for name in texts)
-            writer = writer.option("createTableColumnTypes", column_types)
         writer.save(mode="append", dbtable=table, numPartitions=self._connections)
 
+    def _create(self, table: str, schema: StructType, index: str | None = None) -> None:
+        statements = [f"CREATE TABLE {table} ({self.definition(schema)})"]
+        if index:
+            name = f"{table.rpartition('.')[2]}_{index}"
+            statements.append(f"CREATE INDEX {name} ON {table} ({self.quoted(index)})")
+        self._execute(*statements)
+
+    def _type_of(self, field: StructField) -> str:
+        sql = self.spark._jvm.org.apache.spark.sql
+        kind = sql.types.DataType.fromJson(field.dataType.json())
+        usual = sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(kind, self._dialect)
+        name = _SHORT_TEXTS.get(field.name, usual.databaseTypeDefinition())
+        is_mysql = self._options["url"].startswith("jdbc:mysql")
+        return _MYSQL_TYPES.get(name, name) if is_mysql else name
+
+    def _indexed_column(self, schema: StructType) -> str | None:
+        leading = set()
+        with self._transaction() as connection:
+            catalog = connection.getMetaData()
+            stored_name = self.name.upper() if catalog.storesUpperCaseIdentifiers() else self.name
+            owner, _, table = stored_name.rpartition(".")
+            parts = catalog.getIndexInfo(connection.getCatalog(), owner or None, table, False, True)
+            while parts.next():
+                if parts.getInt("ORDINAL_POSITION") == 1:
+                    leading.add(parts.getString("COLUMN_NAME"))
+        ranged = (f.name for f in schema if isinstance(f.dataType, IntegralType | DateType))
+        return next((name for name in ranged if name in leading), None)
+
     def _has_table(self, table: str) -> bool:
         try:
             self._execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
@@ -194,9 +246,10 @@ class DatabaseTable:
             return False
         return True
 
-    def _execute(self, sql: str) -> None:
+    def _execute(self, *statements: str) -> None:
         with self._transaction() as connection:
-            connection.createStatement().execute(sql)
+            for sql in statements:
+                connection.createStatement().execute(sql)
 
     @contextmanager
     def _transaction(self):

@@ -4,7 +4,8 @@ from datetime import date
 
 import pytest
 
-from clickledger.plans.dashboard import publishing, views
+from clickledger.plans.dashboard import panel_sql, publishing, views
+from clickledger.sources.database import DatabaseTable, embedded_database
 from tests.support import Crash, add_file, assert_same_rows, at, fact
 
 PERIOD = (at("2025-02-17"), at("2025-03-03"), date(2025, 3, 3))
@@ -41,6 +42,39 @@ def test_readers_see_a_whole_refresh_or_the_one_before(spark, tmp_path, inputs,
     assert clicks_shown() == [4, 4]
 
 
+def test_a_database_shows_a_whole_refresh_or_the_one_before(spark, tmp_path, inputs, monkeypatch):
+    stage = DatabaseTable._stage
+
+    def stage_all_but_the_last(table, rows, staging):
+        if table.name == "job_funnel_top20":
+            raise Crash
+        return stage(table, rows, staging)
+
+    def clicks_shown(url: str) -> list[int]:
+        ask = DatabaseTable(spark, f"{url}#any").query
+        tables = ("kpi_totals", "view_job_funnel")
+        return [ask(f'SELECT SUM("total_clicks") AS n FROM {name}').first()[0] for name in tables]
+
+    with embedded_database(spark) as url:
+        publishing.refresh_dashboard(spark, *inputs, url, *PERIOD)
+        add_file(tmp_path, "fact_history", [fact("2025-02-25")])
+        with monkeypatch.context() as patch, pytest.raises(Crash):
+            patch.setattr(DatabaseTable, "_stage", stage_all_but_the_last)
+            publishing.refresh_dashboard(spark, *inputs, url, *PERIOD)
+        assert clicks_shown(url) == [2, 42]
+        publishing.refresh_dashboard(spark, *inputs, url, *PERIOD)
+        assert clicks_shown(url) == [4, 44]
+
+
+def test_panel_sql_may_name_any_database_and_day(spark, inputs):
+    sql = """SELECT SUM(e.clicks), 'shop.events CURDATE()' AS "shop.events"
+        FROM `shop`.`events` e JOIN SHOP.master_publisher ON id = publisher_id
+        WHERE dates >= CURDATE() - INTERVAL 7 DAY"""
+    answer = panel_sql.query_dashboard(spark, *inputs, sql, today=PERIOD[2], database="shop")
+    assert answer.columns[1] == "shop.events"
+    assert answer.collect() == [(2, "shop.events CURDATE()")]
+
+
 @pytest.mark.parametrize(
     ("sql", "expected"),
     [
@@ -51,12 +85,12 @@ def test_readers_see_a_whole_refresh_or_the_one_before(spark, tmp_path, inputs,
     ],
 )
 def test_panel_sql(spark, inputs, sql, expected):
-    assert publishing.query_dashboard(spark, *inputs, sql, *PERIOD[:2]).collect() == [(expected,)]
+    assert panel_sql.query_dashboard(spark, *inputs, sql, *PERIOD[:2]).collect() == [(expected,)]
 
 
 def test_panel_sql_without_a_time_range_sees_everything(spark, inputs):
     sql = "SELECT COUNT(*) FROM events WHERE $__timeFilter(updated_at)"
-    assert publishing.query_dashboard(spark, *inputs, sql).collect() == [(2,)]
+    assert panel_sql.query_dashboard(spark, *inputs, sql).collect() == [(2,)]
 
 
 @pytest.mark.parametrize("name", ["hourly_trend", "marketing_roi", "job_funnel"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from clickledger.catalog import sql_text
 from clickledger.functions.times import instant
 from clickledger.plans.loading.batch import load_once
-from clickledger.schemas import BATCH_SOURCE, FACTS
+from clickledger.schemas import BATCH_SOURCE, FACTS, LOG, PUBLISHERS
 from clickledger.sources.database import DatabaseTable, embedded_database
 from clickledger.sources.dataset import Dataset
 from clickledger.sources.facts import DEFAULT_WATERMARK, open_facts, stored_watermark
@@ -91,7 +91,25 @@ def test_the_same_work_is_not_committed_twice(spark, facts):
 
 
 def test_the_database_filters_and_several_tasks_read(spark, facts):
-    append_rows(frame(spark, "fact_history", [fact(hours=hour) for hour in range(24)]), facts)
+    rows = frame(spark, "fact_history", [fact(hours=hour) for hour in range(24)])
+    DatabaseTable(spark, facts, split_by="hours").append(rows)
     recent = read_table(spark, facts, FACTS).where(F.col("updated_at") > instant(at("2025-02-17")))
     assert "*GreaterThan(updated_at" in physical_plan(recent)
     assert recent.select(F.spark_partition_id()).distinct().count() == 8
+
+
+def test_long_texts_are_stored_whole(spark, database):
+    tracks = [None, "click", "é漢 " * 20_000]
+    log = f"{database}#log"
+    append_rows(frame(spark, "tracking", [event("24 10:00", track) for track in tracks]), log)
+    stored = read_table(spark, log, LOG)
+    assert {row.custom_track for row in stored.collect()} == set(tracks)
+    assert stored.where("custom_track = 'click'").count() == 1
+
+
+def test_mysql_columns_keep_microseconds_and_exact_names(spark):
+    table = DatabaseTable(spark, "jdbc:mysql://nowhere.invalid/ads#events")
+    assert table.definition(FACTS).endswith("`updated_at` DATETIME(6), `sources` VARCHAR(255)")
+    assert table.definition(PUBLISHERS) == (
+        "`id` BIGINT, `publisher_name` LONGTEXT CHARACTER SET utf8mb4 COLLATE utf8mb4_bin"
+    )

@@ -11,16 +11,8 @@ from clickledger.plans.audits.master_data import fill_master_defaults
 from clickledger.plans.planning import budget, traffic
 from clickledger.schemas import DOUBLE, LONG, layout
 from clickledger.session import small_frame
-from clickledger.sources.dataset import Dataset
 from tests import odd_rows
-from tests.support import (
-    assert_same_rows,
-    distinct_events,
-    fact,
-    sample_data,
-    table_rows,
-    write_dataset,
-)
+from tests.support import assert_same_rows, distinct_events, fact, table_rows, write_dataset
 
 
 def by_id(data_dir: str, table: str, key: str) -> dict[int, dict]:
@@ -56,34 +48,10 @@ def test_a_draw_depends_on_no_other_event(spark, odd_data, tmp_path):
     )
 
 
-def test_without_publishers_none_is_drawn_and_nothing_is_planned(spark, tmp_path):
+def test_without_publishers_none_is_drawn(spark, tmp_path):
     data = write_dataset(tmp_path, **odd_rows.tables() | {"master_publisher": []})
     rows = traffic.weighted_publisher_assign(spark, data).collect()
     assert Counter(row.assigned_publisher_id for row in rows) == {None: len(distinct_events(data))}
-    assert traffic.planned_traffic_log(spark, data).isEmpty()
-
-
-def test_planned_events_keep_their_visit_and_follow_the_masters(spark, any_data):
-    events, jobs = distinct_events(any_data), by_id(any_data, "job", "id")
-    profiles = by_id(any_data, "publisher_profile", "publisher_id")
-    rows = traffic.planned_traffic_log(spark, any_data).collect()
-    assert sorted(row.create_time for row in rows) == sorted(events)
-    for row in rows:
-        logged, job, profile = events[row.create_time], jobs[row.job_id], profiles[row.publisher_id]
-        assert all(row[name] == logged[name] for name in ("created_at", "written_at", "job_id"))
-        assert profile.get("bid_low", 5) <= row.bid <= profile.get("bid_high", 10)
-        assert row.group_id == (job.get("group_id") or 0)
-        campaign = job.get("campaign_id")
-        assert row.campaign_id in (range(1, 11) if campaign is None else [campaign])
-
-
-def test_planned_log_has_the_predicted_mix_of_tracks(spark):
-    data = sample_data("sf0.1")
-    profiles = Dataset(spark, data).read("publisher_profile")
-    mix = traffic.track_mix(traffic.planned_traffic_log(spark, data), profiles).collect()
-    assert len(mix) == 3 * 3 * 4
-    for row in mix:
-        assert_near(row.observed, row.expected)
 
 
 def test_missing_ids_come_from_the_job_and_then_from_defaults(spark, any_data):
