@@ -2,13 +2,16 @@
 
 Single publishers have too few clicks per hour to show a pattern, but they share the rhythm of
 the week. So the forecast is the typical traffic of that hour of the week, times the publisher's
-share of all clicks. "Typical" is the median over past weeks, which floods, outages and days that
-were counted twice do not move.
+share of all clicks. "Typical" is the median over the recent weeks with real traffic, which floods,
+outages, stray old dates and days that were counted twice do not move. It is then scaled to the level
+of the latest of those weeks.
 """
 
 import logging
+from collections import defaultdict
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,9 @@ logger = logging.getLogger(__name__)
 
 DAY_HOURS = 24
 WEEK_HOURS = 7 * DAY_HOURS
+PATTERN_WEEKS = 12
+# A week or a day with less than this share of the usual clicks holds only stray rows.
+STRAY_SHARE = 0.1
 
 
 def publisher_hours(facts: DataFrame, cutoff: date) -> DataFrame:
@@ -34,25 +40,33 @@ def publisher_hours(facts: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+def typical_week(clicks: dict[int, int]) -> np.ndarray:
+    """The clicks to expect in each hour from 0, given those of the negative hours before."""
+    weeks = defaultdict(lambda: np.zeros(WEEK_HOURS))
+    for hour, count in sorted(clicks.items()):
+        weeks[hour // WEEK_HOURS][hour % WEEK_HOURS] = max(count, 0)
+    history = np.array(list(weeks.values())).reshape(-1, WEEK_HOURS)
+    totals = history.sum(axis=1)
+    if not totals.any():
+        return np.zeros(WEEK_HOURS)
+    # The week of the median click: unlike the median week, it cannot be one of many stray weeks.
+    usual = np.quantile(totals, 0.5, weights=totals, method="inverted_cdf")
+    days = history[totals >= STRAY_SHARE * usual][-PATTERN_WEEKS:].reshape(-1, DAY_HOURS)
+    # Days before the traffic began are unknown, not silent.
+    days[: np.argmax(days.sum(axis=1) >= STRAY_SHARE * usual / 7)] = np.nan
+    known = np.ma.masked_invalid(days).reshape(-1, 7, DAY_HOURS)
+    pattern = np.ma.median(known, axis=0)
+    levels = (known[-1].sum(axis=1) / pattern.sum(axis=1)).compressed()
+    level = np.median(levels[levels > 0]) if levels.any() else 1.0
+    return level * np.where(np.ma.getmaskarray(pattern), pattern.mean(axis=0), pattern).ravel()
+
+
 def weekly_forecast(hours: DataFrame, cutoff: date) -> DataFrame:
     """Actual, forecast and flat baseline clicks for the week from `cutoff`."""
     past = hours.where("is_past")
-    first_hour, all_clicks = past.agg(F.min("hour"), total("clicks")).first()
-    start = min(first_hour or 0, -1) // DAY_HOURS * DAY_HOURS
-    calendar = hours.sparkSession.range(start, 0).select(F.col("id").alias("hour"))
-    medians = dict(
-        past.unionByName(calendar, allowMissingColumns=True)
-        .groupBy("hour")
-        .agg(total("clicks").alias("clicks"))
-        .groupBy(F.pmod("hour", F.lit(WEEK_HOURS)))
-        .agg(F.median("clicks"))
-        .collect()
-    )
-    # Each hour's part of all past clicks. Hours of the week not yet seen get the mean.
-    parts = [
-        medians[hour] / all_clicks if hour in medians and all_clicks > 0 else 1 / -start
-        for hour in range(WEEK_HOURS)
-    ]
+    clicks = dict(past.groupBy("hour").agg(F.sum("clicks")).collect())
+    start = min(clicks, default=-1) // DAY_HOURS * DAY_HOURS
+    parts = (typical_week(clicks) / max(sum(clicks.values()), 1)).tolist()
     midnight = F.lit(cutoff).cast("timestamp_ntz")
     actuals = hours.where(~F.col("is_past")).withColumnRenamed("clicks", "actual_clicks")
     return (

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from clickledger.models import effects, forecast, odds, recommendations, segments
+from clickledger.plans.loading.batch import batch_full_rebuild
 from clickledger.sources.dataset import Dataset
 from tests import odd_rows
 from tests.support import (
@@ -15,6 +16,7 @@ from tests.support import (
     at,
     distinct_events,
     fact,
+    frame,
     sample_data,
     table_rows,
     write_dataset,
@@ -134,6 +136,28 @@ def test_forecast_beats_a_flat_mean(spark, large_data):
     assert sum(row.forecast_clicks for row in rows) == pytest.approx(actual, rel=0.15)
 
 
+def forecast_totals(facts, cutoff: date) -> tuple[float, int]:
+    week = forecast.weekly_forecast(forecast.publisher_hours(facts, cutoff), cutoff)
+    return week.groupBy().sum("forecast_clicks", "actual_clicks").first()
+
+
+def test_forecast_ignores_stray_old_rows(spark, large_data):
+    history, cutoff = Dataset(spark, large_data).read("fact_history"), date(2025, 2, 24)
+    strays = frame(spark, "fact_history", [fact(f"2024-{month:02}-01") for month in range(1, 13)])
+    expected, _ = forecast_totals(history, cutoff)
+    assert forecast_totals(history.union(strays), cutoff)[0] == pytest.approx(expected, rel=0.001)
+
+
+def test_forecast_on_a_newly_built_table_is_near_the_truth(spark, large_data):
+    expected, actual = forecast_totals(batch_full_rebuild(spark, large_data), date(2025, 3, 24))
+    assert expected == pytest.approx(actual, rel=0.15)
+
+
+def test_forecast_follows_the_latest_level():
+    steady_then_doubled = {hour: 10 + 10 * (hour >= -168) for hour in range(-5 * 168 + 30, 0)}
+    assert forecast.typical_week(steady_then_doubled).tolist() == [20.0] * 168
+
+
 def test_forecast_repeats_a_weekly_pattern(spark, tmp_path):
     mondays = [str(date(2025, 2, 24) - timedelta(weeks=weeks)) for weeks in range(4)]
     facts = [fact(day, hours=9, clicks=30) for day in mondays]
