@@ -1,15 +1,17 @@
 """Upkeep of an append-only fact table: copying, compacting and repairing it."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.functions.measures import is_real_id, mean_bid
+from clickledger.operators.lookup import broadcast_if_small
 from clickledger.operators.masters import with_job
 from clickledger.operators.merge import days_of
-from clickledger.schemas import FACT_KEY, FACTS, JOBS, MEASURES, TEXT, layout
-from clickledger.session import scratch_folder, small_frame
+from clickledger.schemas import FACT_KEY, FACTS, IDS, JOBS, MEASURES, STREAM_SOURCE, TEXT, layout
+from clickledger.session import cached, scratch_folder, small_frame
 from clickledger.sources.dataset import Dataset
 from clickledger.sources.facts import daily_table, latest_stamps, stamp_progress
 from clickledger.sources.locations import read_snapshot, read_table
@@ -17,6 +19,8 @@ from clickledger.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 
+LOAD = ("sources", "updated_at")
+
 
 def merged_facts(facts: DataFrame) -> DataFrame:
     """One row per writer and fact key, with unchanged totals and watermarks.
@@ -37,6 +41,29 @@ def merged_facts(facts: DataFrame) -> DataFrame:
     )
 
 
+def row_copies(facts: DataFrame) -> DataFrame:
+    """Each distinct fact row with its number of `copies`, and whether one load `may_repeat` it.
+
+    The stream writer stores a null id as 0, so a load may rightly hold equal rows with a 0 id.
+    """
+    may_repeat = (F.col("sources") == STREAM_SOURCE) & F.array_contains(F.array(*IDS), 0)
+    counted = facts.groupBy(facts.columns).agg(F.count("*").alias("copies"))
+    return counted.withColumn("may_repeat", may_repeat.eqNullSafe(True))
+
+
+def retried_loads(copies: DataFrame) -> DataFrame:
+    """The loads that were stored several `times`, as all their rows show that cannot repeat."""
+    loads = copies.where(~F.col("may_repeat")).groupBy(*LOAD).agg(F.min("copies").alias("times"))
+    return loads.where(F.col("times") > 1)
+
+
+def with_originals(copies: DataFrame, retried: DataFrame) -> DataFrame:
+    """Add how many of the `row_copies` are `originals`. Rows that cannot be told are originals."""
+    per_attempt = F.ceil(F.col("copies") / F.coalesce("times", F.lit(1)))
+    originals = F.when(F.col("may_repeat"), per_attempt).otherwise(1).cast("int")
+    return copies.join(retried, list(LOAD), "left").withColumn("originals", originals)
+
+
 def with_missing_companies(facts: DataFrame, jobs: DataFrame) -> DataFrame:
     """Fill a null `company_id` from the job master, and flag such rows as `company_filled`."""
     is_filled = F.col("company_id").isNull() & F.col("job_company").isNotNull()
@@ -56,15 +83,19 @@ def copy_facts(spark: SparkSession, source: str, facts: str) -> VersionedTable:
     return table
 
 
-def compact_facts(spark: SparkSession, facts: str, source: str | None = None) -> VersionedTable:
+def compact_facts(
+    spark: SparkSession, facts: str, source: str | None = None, before: date | None = None
+) -> VersionedTable:
     """Merge the partial rows of a Parquet fact table, in place or coming from another `source`.
 
     In place, only days with new loads are rewritten, and loads appended meanwhile are kept.
+    Beside a running writer, take only the days `before` those that it still loads and folds.
     """
     table = daily_table(spark, facts)
     if source is None:
         stored = table.read()
         days = days_of(stored.where(_stored_or(stored, "merged_rows", None).isNull()), table.day)
+        days = {day for day in days if before is None or day and day < before}
         row_count = table.replace(merged_facts(table.read(days)), days) if days else 0
     else:
         rows = read_snapshot(spark, source, FACTS)
@@ -74,16 +105,18 @@ def compact_facts(spark: SparkSession, facts: str, source: str | None = None) ->
 
 
 def drop_retries(spark: SparkSession, facts: str) -> VersionedTable:
-    """Keep one of the equal rows that a retried load has left; only their days are rewritten.
+    """Drop the copies that retried loads have left, and no other rows; only their days are rewritten.
 
     Run it before a compaction, which would add the copies up.
     """
     table = daily_table(spark, facts)
-    # Hashes are enough to find the days: a collision merely rewrites a day as it was.
-    copies = table.read().groupBy("dates", F.xxhash64(*table.schema.names)).count()
-    days = days_of(copies.where(F.col("count") > 1), table.day)
-    if days:
-        table.replace(table.read(days).distinct(), days)
+    with cached(retried_loads(row_copies(table.read()))) as retried:
+        retried = broadcast_if_small(retried)
+        judged = with_originals(row_copies(table.read()), retried)
+        if days := days_of(judged.where(F.col("copies") > F.col("originals")), table.day):
+            judged = with_originals(row_copies(table.read(days)), retried)
+            kept = judged.withColumn("original", F.explode(F.sequence(F.lit(1), "originals")))
+            table.replace(kept.select(table.schema.names), days)
     logger.info("dropped retried rows on %d days", len(days))
     return table
 
