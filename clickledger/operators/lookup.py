@@ -1,6 +1,6 @@
 """Joins that stay balanced however large either side is, and broadcast only what is small."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +51,10 @@ def lookup(rows: DataFrame, master: DataFrame, key: str) -> DataFrame:
     return rows.where(~is_hot).join(master, key, "left").unionByName(hot)
 
 
-def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `rows` whose key occurs in `others`. If those are few, `rows` are not shuffled."""
-    return rows.join(broadcast_if_small(others.select(*keys)), list(keys), "left_semi")
+def with_keys_of(others: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows whose key occurs in `others`. If those are few, it shuffles nothing."""
+    wanted = broadcast_if_small(others.select(*keys))
+    return lambda rows: rows.join(wanted, list(keys), "left_semi")
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.rules import DEFAULT_PROFILE
-from clickledger.operators.lookup import lookup
+from clickledger.operators.lookup import broadcast_if_small, lookup
 
 
 def with_job(rows: DataFrame, jobs: DataFrame, **columns: str) -> DataFrame:
@@ -14,8 +14,12 @@ def with_job(rows: DataFrame, jobs: DataFrame, **columns: str) -> DataFrame:
 
 
 def with_company(rows: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Add `company_id`, null for a null or unknown job."""
-    return with_job(rows, jobs, company_id="company_id")
+    """Add `company_id`, null for a null or unknown job, to rows that are sums.
+
+    Summing has left little of a hot job, so one plain join does, and the sums are computed once.
+    """
+    companies = jobs.select(F.col("id").alias("job_id"), "company_id")
+    return rows.join(broadcast_if_small(companies), "job_id", "left")
 
 
 def with_publisher_name(rows: DataFrame, publishers: DataFrame) -> DataFrame:

@@ -1,90 +1,63 @@
-"""Upserts into tables that are split by day. Only the days that change are read and rewritten."""
+"""Steps of incremental jobs: one row per key, and the few stored rows that a change concerns."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date, datetime, timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.functions.timeuuid import timeuuid_time
-from clickledger.operators.lookup import broadcast_limit, estimated_bytes, fits_broadcast
-from clickledger.session import cached
-from clickledger.sources.versioned import Day, Progress, VersionedTable, gathered_by_day
+from clickledger.functions.times import HOUR, MICROSECOND, floor_time, instant
+from clickledger.operators.lookup import with_keys_of
+from clickledger.sources.merged import MergedTable
+from clickledger.sources.versioned import Day
 
+# More periods than this are bridged, which reads more rows but keeps the filter short.
+_MOST_PERIODS = 32
 
-@dataclass(frozen=True)
-class MergeRule:
-    """How changes are applied: `combine(stored, changes)` gives the new rows, key by key."""
-
-    keys: Sequence[str]
-    combine: Callable[[DataFrame, DataFrame], DataFrame]
-
-
-def resolving(keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]) -> MergeRule:
-    """A key's stored rows and its changes are put together, and `resolve` says what remains."""
-    return MergeRule(keys, lambda stored, changes: resolve(stored.unionByName(changes)))
-
-
-def adding(keys: Sequence[str]) -> MergeRule:
-    """Changes are added to the stored row of their key."""
-    return resolving(keys, lambda rows: summed(rows, keys))
-
-
-def overwriting(keys: Sequence[str]) -> MergeRule:
-    """Changes take the place of the stored row of their key. Null keys match each other."""
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
-        return stored.join(changes, same_key, "left_anti").unionByName(changes)
-
-    return MergeRule(keys, combine)
 
-
-def merge_into(
-    table: VersionedTable, changes: DataFrame, rule: MergeRule, progress: Progress | None = None
-) -> set[Day]:
-    """Apply `changes`, which are fit to be stored as they are; returns the days touched."""
-    if not table.days():
-        table.replace(changes, progress=progress)
-        return table.days()
-    with cached(changes):
-        days = days_of(changes, table.day)
-        merge_days(table, days, changes, rule, progress)
-    return days
-
-
-def merge_days(
-    table: VersionedTable,
-    days: Collection[Day],
-    changes: DataFrame,
-    rule: MergeRule,
-    progress: Progress | None = None,
-) -> None:
-    """Apply `changes`, given that all stored rows which they concern lie on `days`.
-
-    Where few changes meet many rows, as in a micro-batch, only the changed keys are shuffled and
-    the other rows go straight from file to file. Keys are told by their hash, which covers null
-    keys too; a row that is taken for changed by a collision comes through `rule` as it was.
-    """
-    stored, key_hash = table.read(days), F.xxhash64(*rule.keys)
-    changed = changes.select(key_hash.alias("changed_key"))
-    touched, untouched = stored, stored.limit(0)
-    if estimated_bytes(stored) > broadcast_limit(table.spark) and fits_broadcast(changed):
-        touched, untouched = (
-            stored.join(F.broadcast(changed), key_hash == F.col("changed_key"), how)
-            for how in ("left_semi", "left_anti")
+@dataclass(frozen=True)
+class Periods:
+    """Stretches of time, both ends included, by which a scan skips folders and row groups."""
+
+    bounds: Sequence[tuple[datetime, datetime]]
+    has_null: bool
+
+    @classmethod
+    def around(cls, rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> "Periods":
+        """The hours in which `rows` have a `time`, and a `margin` on both sides of them."""
+        hours = {row[0] for row in rows.select(floor_time(F.col(time), HOUR)).distinct().collect()}
+        ordered = sorted(hours - {None})
+        gaps = sorted((b - a, index) for index, (a, b) in enumerate(pairwise(ordered), start=1))
+        cuts = sorted(index for gap, index in gaps[1 - _MOST_PERIODS :] if gap > HOUR + 2 * margin)
+        bounds = [
+            (_shifted(ordered[a], -margin), _shifted(ordered[b - 1], HOUR - MICROSECOND + margin))
+            for a, b in pairwise([0, *cuts, len(ordered)])
+            if a < b
+        ]
+        return cls(bounds, None in hours)
+
+    def days(self, days_before: int = 0) -> set[Day]:
+        """The days that the periods touch, and some days before each period."""
+        spans = ((start.toordinal() - days_before, end.toordinal()) for start, end in self.bounds)
+        days = {date.fromordinal(day) for a, b in spans for day in range(max(a, 1), b + 1)}
+        return days | {None} if self.has_null else days
+
+    def overlap(self, first: str, last: str | None = None) -> Column:
+        """Whether a row's time, or its stretch from `first` to `last`, touches a period."""
+        touches = (
+            (F.col(last or first) >= instant(start)) & (F.col(first) <= instant(end))
+            for start, end in self.bounds
         )
-    combined = gathered_by_day(rule.combine(touched, changes), table.day)
-    table.replace(untouched.unionByName(combined), days, progress, gather=False)
-
+        return reduce(or_, touches, F.isnull(first) & F.lit(self.has_null))
 
-def keyed_table(spark: SparkSession, path: str) -> VersionedTable:
-    """A table of events that is split by the day inside their key.
 
-    That day follows from the key alone and is recent for new events, so looking keys up reads
-    only a few days. Keys that are no TimeUUIDs share the null day.
-    """
-    return VersionedTable(spark, path, day=timeuuid_time(F.col("create_time")).cast("date"))
+def rows_with_keys(table: MergedTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The current rows of `table` that agree with one of `rows` in `keys`, which include the day."""
+    return table.read(days_of(rows, table.day), with_keys_of(rows, keys))
 
 
 def days_of(rows: DataFrame, day: Column) -> set[Day]:
@@ -108,3 +81,7 @@ def one_per_key(
     others = [name for name in rows.columns if name != key and name not in order]
     picked = rows.groupBy(key).agg(pick(F.struct(*order, *others)).alias("picked"))
     return picked.select(key, "picked.*").select(rows.columns)
+
+
+def _shifted(time: datetime, shift: timedelta) -> datetime:
+    return time + max(datetime.min - time, min(shift, datetime.max - time))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from clickledger.functions.times import HOUR, day_of, instant
-from clickledger.plans.polling import replay_by_day
+from clickledger.plans.polling import Arrivals, replay_by_day
 from clickledger.schemas import BATCH_SOURCE, DATE, EVENTS, FACTS, LOG
 from clickledger.session import scratch_folder, small_frame
 from clickledger.sources.dataset import Dataset
@@ -64,9 +64,9 @@ def copy_log(
     """Copy the log with one overlapping poll per day, storing no event twice."""
     table = VersionedTable(spark, copy, day=day_of("created_at"))
 
-    def poll(arrivals: DataFrame, progress: Progress) -> None:
-        events = arrivals.withColumn("poll_date", day_of("written_at")).select(LOG_COPY.names)
-        logger.info("copied %d events", copy_new_events(events, table, overlap, progress))
+    def poll(arrivals: Arrivals) -> None:
+        events = arrivals.rows.withColumn("poll_date", day_of("written_at")).select(LOG_COPY.names)
+        logger.info("copied %d events", copy_new_events(events, table, overlap, arrivals.progress))
 
     replay_by_day(read_table(spark, log, LOG), table.progress, poll)
     if not table.exists:

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.times import micros_between
 from clickledger.functions.timeuuid import make_timeuuid, time_groups, timeuuid_time
-from clickledger.operators.merge import keyed_table, merge_into, resolving
 from clickledger.operators.messages import (
     dead_letters,
     parse_connector,
     well_formed,
     without_good_payloads,
 )
-from clickledger.schemas import EVENT_KEY, EVENT_VALUES, LOG, POSITION, TOPIC
+from clickledger.schemas import EVENT_KEY, LOG, POSITION, TOPIC
 from clickledger.session import cached, scratch_folder
 from clickledger.sources.dataset import Dataset
 from clickledger.sources.locations import read_table
+from clickledger.sources.merged import MergedTable, MergeRule
 from clickledger.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -25,6 +25,13 @@ logger = logging.getLogger(__name__)
 # The 62 free bits of a new key: a hash bucket of the old key, then a counter within the bucket.
 _BUCKET_BITS, _COUNTER_BITS = 40, 22
 
+# Any message beats the imported row, and a later message an earlier one.
+_LAST_WRITE = MergeRule(
+    EVENT_KEY,
+    "max_by({}, (isnotnull(msg_offset), written_at, msg_partition, msg_offset))",
+    exceptions={"imported": "max({})"},
+)
+
 
 def key_times(log: DataFrame) -> DataFrame:
     """Each event's key time, and by how many microseconds its stored time is later."""
@@ -56,16 +63,17 @@ def fresh_keys(log: DataFrame) -> DataFrame:
 
 def upsert_log(
     spark: SparkSession, log: str, topic: str, keyed_log: str, rejects: str
-) -> VersionedTable:
+) -> MergedTable:
     """Apply a connector topic to a keyed log, which the first run copies from `log`.
 
     Each row remembers the message that wrote it, so old or repeated messages change nothing.
     `rejects` is replaced with the topic's bad messages.
     """
-    table = keyed_table(spark, keyed_log)
+    key_day = timeuuid_time(F.col("create_time")).cast("date")
+    table = MergedTable(spark, keyed_log, _LAST_WRITE, key_day)
     if not table.exists:
         origin = dict.fromkeys(POSITION, F.lit(None).cast("long")) | {"imported": F.lit(True)}
-        table.replace(read_table(spark, log, LOG).distinct().withColumns(origin))
+        table.merge(read_table(spark, log, LOG).distinct().withColumns(origin))
     with cached(without_good_payloads(parse_connector(read_table(spark, topic, TOPIC)))) as parsed:
         rejected = VersionedTable(spark, rejects).replace(dead_letters(parsed))
         writes = (
@@ -73,25 +81,11 @@ def upsert_log(
             .withColumnRenamed("msg_time", "written_at")
             .withColumn("imported", F.lit(False))
         )
-        days = merge_into(table, _last_writes(writes), resolving(EVENT_KEY, _last_writes))
-    logger.info("rewrote %d days of the log and set %d messages aside", len(days), rejected)
+        written = table.merge(_LAST_WRITE.combine(writes.select(table.schema.names)))
+    logger.info("wrote %d events to the log and set %d messages aside", written, rejected)
     return table
 
 
-def _last_writes(writes: DataFrame) -> DataFrame:
-    """One row per key: any message beats the imported row, and a later message an earlier one."""
-    is_message = F.col("msg_offset").isNotNull().alias("is_message")
-    return (
-        writes.groupBy("create_time")
-        .agg(
-            F.max(F.struct(is_message, "written_at", *POSITION, *EVENT_VALUES)).alias("last"),
-            F.max("imported").alias("imported"),
-        )
-        .select("create_time", "last.*", "imported")
-        .select(*LOG.names, *POSITION, "imported")
-    )
-
-
 def timeuuid_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time inside every key of the log, compared with the stored time."""
     return key_times(Dataset(spark, data_dir).read("tracking"))

@@ -5,11 +5,12 @@ import threading
 from datetime import datetime, timedelta
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickledger.functions.timeuuid import is_timeuuid, timeuuid_time
+from clickledger.functions.times import instant
+from clickledger.functions.timeuuid import timeuuid_time
 from clickledger.operators.messages import (
     CONNECTOR_FIELDS,
     TRACKING_FIELDS,
@@ -25,7 +26,7 @@ from clickledger.plans.polling import (
 from clickledger.schemas import DATE, EVENTS, IDS, LOG, LONG, TIME, TOPIC, layout
 from clickledger.session import scratch_folder, small_frame
 from clickledger.sources.dataset import Dataset
-from clickledger.sources.locations import read_table
+from clickledger.sources.locations import read_new_files, read_table
 from clickledger.sources.outbox import Outbox
 
 logger = logging.getLogger(__name__)
@@ -44,11 +45,29 @@ def producer_messages(log: DataFrame) -> DataFrame:
     )
 
 
-def connector_messages(log: DataFrame) -> DataFrame:
-    """A connector message for every distinct event, positioned by the time inside its key."""
-    return log.distinct().select(
-        connector_payload().alias("payload"), timeuuid_time(F.col("create_time")).alias("position")
+def export_new_events(spark: SparkSession, log: str, outbox: Outbox) -> int:
+    """One poll of the connector: a message for every distinct event with a new time in its key.
+
+    No store can filter by that time, so the poll skips the files that earlier polls have read, and
+    counts the keys without a time in the same scan.
+    """
+    outbox.table.refresh()
+    seen = outbox.table.progress.get("files")
+    events, mark = read_new_files(spark, log, EVENTS, seen)
+    if mark and mark == seen:
+        return 0
+    position, keys = F.col("position"), Observation()
+    messages = (
+        events.withColumn("position", timeuuid_time(F.col("create_time")))
+        .where(F.coalesce(position > instant(outbox.position()), F.lit(True)))
+        .distinct()
+        .observe(keys, F.count_if(position.isNull()).alias("bad"))
+        .select(connector_payload().alias("payload"), position)
     )
+    sent = outbox.publish(messages, mark and {"files": mark})
+    if bad_keys := keys.get.get("bad"):
+        logger.warning("%d keys are no TimeUUIDs; their events cannot be exported", bad_keys)
+    return sent
 
 
 def produce_once(spark: SparkSession, log: str, topic: str, state: str | None = None) -> int:
@@ -80,7 +99,7 @@ def replay_producer(
     replay_by_day(
         read_table(spark, log, LOG).drop("create_time"),
         outbox.table.progress,
-        lambda arrivals, progress: outbox.publish(producer_messages(arrivals), progress),
+        lambda arrivals: outbox.publish(producer_messages(arrivals.rows), arrivals.progress),
     )
     polls = [
         (
@@ -103,9 +122,7 @@ def export_once(
     start: datetime = FIRST_POSITION,
 ) -> int:
     """Publish the events whose key time is past the connector's position."""
-    events = read_table(spark, log, EVENTS)
-    _report_bad_keys(events)
-    return Outbox(spark, topic, start, state).publish(connector_messages(events))
+    return export_new_events(spark, log, Outbox(spark, topic, start, state))
 
 
 def export_continuously(
@@ -119,16 +136,7 @@ def export_continuously(
 ) -> None:
     """Poll the log until stopped, and publish its new events as connector messages."""
     outbox = Outbox(spark, topic, start, state)
-    _report_bad_keys(read_table(spark, log, EVENTS))
-    poll_until_stopped(
-        lambda: outbox.publish(connector_messages(read_table(spark, log, EVENTS))), interval, stop
-    )
-
-
-def _report_bad_keys(events: DataFrame) -> None:
-    bad_keys = events.where(~is_timeuuid(F.col("create_time"))).select("create_time").distinct()
-    if count := bad_keys.count():
-        logger.warning("%d keys are no TimeUUIDs; their events cannot be exported", count)
+    poll_until_stopped(lambda: export_new_events(spark, log, outbox), interval, stop)
 
 
 def _with_sent_values(messages: DataFrame, fields: StructType) -> DataFrame:

@@ -1,7 +1,10 @@
 """The batch writer: turns the events past the watermark into one load of hourly facts."""
 
 import logging
+import sys
 import threading
+from contextlib import redirect_stdout
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.times import instant
 from clickledger.operators.hourly import batch_facts, track_measures
 from clickledger.plans.loading.upkeep import copy_facts
-from clickledger.plans.polling import POLL_INTERVAL, poll_until_stopped, replay_by_day
+from clickledger.plans.polling import POLL_INTERVAL, Arrivals, poll_until_stopped, replay_by_day
 from clickledger.schemas import BATCH_SOURCE, EVENT_VALUES, EVENTS, JOBS, LOG
 from clickledger.session import scratch_folder
 from clickledger.sources.dataset import Dataset
@@ -19,6 +22,7 @@ from clickledger.sources.facts import (
     DEFAULT_WATERMARK,
     SCOPES,
     FactTable,
+    append_load,
     daily_table,
     next_watermark,
     open_facts,
@@ -26,7 +30,7 @@ from clickledger.sources.facts import (
     stamped,
     stored_watermark,
 )
-from clickledger.sources.locations import read_table
+from clickledger.sources.locations import read_table, table_reader
 from clickledger.sources.versioned import Progress, VersionedTable, gathered_by_day
 
 logger = logging.getLogger(__name__)
@@ -36,41 +40,77 @@ SAMPLE_EVENTS = 5
 SHORT_LOAD = timedelta(days=2)
 
 
+@dataclass(frozen=True)
+class Load:
+    """The events after a watermark, and their load's stamp, which is None if there are none."""
+
+    events: DataFrame
+    watermark: datetime
+    stamp: datetime | None
+
+    @classmethod
+    def after(cls, watermark: datetime, log: DataFrame, latest: datetime | None = None) -> "Load":
+        """The next load from `log`. Knowing the log's `latest` event time saves a scan."""
+        events = log.where(F.col("created_at") > instant(watermark)).select(*EVENT_VALUES)
+        latest = latest or events.agg(F.max("created_at")).first()[0]
+        stamp = next_watermark(latest) if latest and latest > watermark else None
+        # A live log keeps growing. What lies past the stamp by now belongs to the load after this.
+        return cls(events.where(F.col("created_at") <= instant(stamp)), watermark, stamp)
+
+    def facts(self, jobs: DataFrame) -> DataFrame:
+        """The rows that this load adds to the fact table."""
+        rows = stamped(batch_facts(self.events, jobs), BATCH_SOURCE, self.stamp)
+        is_long = self.stamp and self.stamp - self.watermark > SHORT_LOAD
+        return gathered_by_day(rows, F.col("dates")) if is_long else rows
+
+    @property
+    def progress(self) -> Progress:
+        """The next watermark, which must become visible together with the rows."""
+        return stamp_progress({BATCH_SOURCE: self.stamp})
+
+    def report(self, row_count: int) -> int:
+        """Log how many rows were written, and return that number."""
+        if self.stamp is None:
+            logger.info("no events after %s", self.watermark)
+        else:
+            logger.info("wrote %d fact rows from %s to %s", row_count, self.watermark, self.stamp)
+        return row_count
+
+
 def load_new_events(
     log: DataFrame,
     jobs: DataFrame,
     facts: FactTable,
     watermark_scope: str = ALL_SOURCES,
     progress: Progress | None = None,
+    latest: datetime | None = None,
 ) -> int:
-    """Append the events of `log` that are past the table's watermark; returns the rows written.
+    """One poll: append the events of `log` past the table's watermark; returns the rows written.
 
-    The load and its stamp, which is the next watermark, become visible together. If the stream
-    writer shares the table, pass the batch source as `watermark_scope`: the stream's clock stamps
-    would otherwise push the watermark past events that were never loaded.
+    If the stream writer shares the table, pass the batch source as `watermark_scope`: the stream's
+    clock stamps would otherwise push the watermark past events that were never loaded.
     """
-    watermark = stored_watermark(facts, watermark_scope)
-    events, stamp = _events_after(log, watermark)
-    if stamp is None:
-        logger.info("no events after %s", watermark)
-        return 0
-    if logger.isEnabledFor(logging.INFO):
-        for event in events.take(SAMPLE_EVENTS):
-            logger.info("new event: %.300s", event)
-    load = stamped(batch_facts(events, jobs), BATCH_SOURCE, stamp)
-    if stamp - watermark > SHORT_LOAD:
-        load = gathered_by_day(load, F.col("dates"))
-    row_count = facts.append(load, {**stamp_progress({BATCH_SOURCE: stamp}), **(progress or {})})
-    logger.info("appended %d fact rows for the events from %s to %s", row_count, watermark, stamp)
-    return row_count
+    load = Load.after(stored_watermark(facts, watermark_scope), log, latest)
+    if load.stamp is None:
+        return load.report(0)
+    return load.report(append_load(facts, load.facts(jobs), {**load.progress, **(progress or {})}))
 
 
 def load_once(
     spark: SparkSession, log: str, jobs: str, facts: str, watermark_scope: str = ALL_SOURCES
 ) -> int:
-    """Append one load of hourly facts for the events that are newer than the watermark."""
+    """Append one load of hourly facts for the events that are newer than the watermark.
+
+    Five of those events are shown on the standard error stream.
+    """
     events, master = read_table(spark, log, EVENTS), read_table(spark, jobs, JOBS)
-    return load_new_events(events, master, open_facts(spark, facts), watermark_scope)
+    table = open_facts(spark, facts)
+    load = Load.after(stored_watermark(table, watermark_scope), events)
+    if load.stamp is None:
+        return load.report(0)
+    with redirect_stdout(sys.stderr):
+        load.events.show(SAMPLE_EVENTS, truncate=40)
+    return load.report(table.append(load.facts(master), load.progress))
 
 
 def load_continuously(
@@ -94,10 +134,10 @@ def load_continuously(
 
 def replay_loads(spark: SparkSession, log: str, jobs: str, facts: str) -> FactTable:
     """Append the loads that one poll at the end of each of the log's days would have made."""
-    table = open_facts(spark, facts)
+    table, read_jobs = open_facts(spark, facts), table_reader(spark, jobs, JOBS)
 
-    def poll(arrivals: DataFrame, progress: Progress) -> None:
-        load_new_events(arrivals, read_table(spark, jobs, JOBS), table, progress=progress)
+    def poll(day: Arrivals) -> None:
+        load_new_events(day.rows, read_jobs(), table, ALL_SOURCES, day.progress, day.latest_event)
 
     replay_by_day(read_table(spark, log, LOG).drop("create_time"), table.progress, poll)
     return table
@@ -105,23 +145,13 @@ def replay_loads(spark: SparkSession, log: str, jobs: str, facts: str) -> FactTa
 
 def rebuild_facts(spark: SparkSession, log: str, jobs: str, facts: str) -> VersionedTable:
     """Replace a Parquet fact table with a single load of the whole log."""
-    events, stamp = _events_after(read_table(spark, log, EVENTS), DEFAULT_WATERMARK)
-    load = stamped(batch_facts(events, read_table(spark, jobs, JOBS)), BATCH_SOURCE, stamp)
-    table = daily_table(spark, facts)
-    stamps = dict.fromkeys(SCOPES) | {BATCH_SOURCE: stamp}
-    logger.info("rebuilt %d fact rows", table.replace(load, progress=stamp_progress(stamps)))
+    load = Load.after(DEFAULT_WATERMARK, read_table(spark, log, EVENTS))
+    rows, table = load.facts(read_table(spark, jobs, JOBS)), daily_table(spark, facts)
+    progress = {**stamp_progress(dict.fromkeys(SCOPES)), **load.progress}
+    load.report(table.replace(rows, progress=progress, gather=False))
     return table
 
 
-def _events_after(log: DataFrame, watermark: datetime) -> tuple[DataFrame, datetime | None]:
-    """The events of the next load and its stamp, which is None if there are no events."""
-    events = log.where(F.col("created_at") > instant(watermark)).select(*EVENT_VALUES)
-    latest = events.agg(F.max("created_at")).first()[0]
-    stamp = latest and next_watermark(latest)
-    # A live log keeps growing. What lies past the stamp by now belongs to the load after this.
-    return events.where(F.col("created_at") <= instant(stamp)), stamp
-
-
 def batch_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that one load appends to a working copy of the fact history."""
     data, facts = Dataset(spark, data_dir), scratch_folder(spark, "facts")

@@ -9,31 +9,31 @@ from pyspark.sql import functions as F
 from clickledger.functions.measures import click_bid, is_track, total
 from clickledger.functions.times import day_of, instant
 from clickledger.operators.hourly import hourly_totals
-from clickledger.operators.merge import adding, merge_into
-from clickledger.plans.polling import replay_by_day
+from clickledger.plans.polling import Arrivals, replay_by_day
 from clickledger.schemas import CLICK, CONVERSION, FACT_KEY, FACTS, LOG, MEASURES
 from clickledger.session import cached, scratch_folder
 from clickledger.sources.dataset import Dataset
 from clickledger.sources.facts import daily_table
 from clickledger.sources.locations import read_table
-from clickledger.sources.versioned import Progress, VersionedTable
+from clickledger.sources.merged import MergedTable, adding
+from clickledger.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 
 
-def upsert_facts(spark: SparkSession, log: str, history: str, facts: str) -> VersionedTable:
+def upsert_facts(spark: SparkSession, log: str, history: str, facts: str) -> MergedTable:
     """Merge each day's arrivals into a table with one row per fact key, begun from `history`.
 
     Progress is kept by write time, not event time, so an event counts however late it comes.
     Copies of an event share their write time, so dropping them within a merge is enough.
     """
-    table = daily_table(spark, facts)
+    table = MergedTable(spark, facts, adding(FACT_KEY))
     if not table.exists:
         dated = read_table(spark, history, FACTS).where(F.col("dates").isNotNull())
-        table.replace(dated.groupBy(*FACT_KEY).agg(*(total(name).alias(name) for name in MEASURES)))
+        table.merge(dated.groupBy(*FACT_KEY).agg(*(total(name).alias(name) for name in MEASURES)))
 
-    def merge(arrivals: DataFrame, progress: Progress) -> None:
-        merge_into(table, hourly_totals(arrivals.distinct()), adding(FACT_KEY), progress)
+    def merge(arrivals: Arrivals) -> None:
+        table.merge(hourly_totals(arrivals.rows.distinct()), arrivals.progress)
 
     events = read_table(spark, log, LOG).where(F.col("created_at").isNotNull())
     replay_by_day(events, table.progress, merge)

@@ -4,6 +4,7 @@ import logging
 import threading
 import time
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -23,6 +24,16 @@ ATTEMPTS_PER_DAY = 3
 WRITTEN_THROUGH = "written_through"
 
 
+@dataclass(frozen=True)
+class Arrivals:
+    """The rows that were written to the log on one day."""
+
+    rows: DataFrame
+    latest_event: datetime | None
+    # What a poll must store with its output to show that it has seen these rows.
+    progress: Progress
+
+
 def poll_until_stopped(
     poll: Callable[[], object],
     interval: timedelta = POLL_INTERVAL,
@@ -35,15 +46,13 @@ def poll_until_stopped(
         stop.wait(interval.total_seconds())
 
 
-def replay_by_day(
-    log: DataFrame, progress: Progress, poll: Callable[[DataFrame, Progress], object]
-) -> None:
+def replay_by_day(log: DataFrame, progress: Progress, poll: Callable[[Arrivals], object]) -> None:
     """Poll once at the end of every day on which rows of `log` were written, in order.
 
-    `poll` gets that day's rows and the progress to store with its output. Given that stored
-    `progress`, a later replay skips what was already polled. Earlier days are not shown again,
-    since each of their rows was either taken or lies behind the job's position for good. So the
-    log is split by day once, and the replay costs the same however many days it has.
+    Given the `progress` that the polls stored, a later replay skips what was already polled.
+    Earlier days are not shown again, since each of their rows was either taken or lies behind the
+    job's position for good. So the log is split by day once, and the replay costs the same however
+    many days it has.
     """
     spark = log.sparkSession
     if done := progress.get(WRITTEN_THROUGH):
@@ -52,9 +61,11 @@ def replay_by_day(
     by_day = log.withColumn("day", day_of("written_at"))
     by_day.write.parquet(folder.path, partitionBy="day")
     arrivals = spark.read.schema(by_day.schema).parquet(folder.path)
-    for day, last_write in sorted(arrivals.groupBy("day").agg(F.max("written_at")).collect()):
+    days = arrivals.groupBy("day").agg(F.max("written_at"), F.max("created_at")).collect()
+    for day, last_write, latest_event in sorted(days):
         rows = spark.read.schema(log.schema).parquet(f"{folder.path}/day={day}")
-        days_poll = partial(poll, rows, {WRITTEN_THROUGH: last_write.isoformat()})
+        seen = {WRITTEN_THROUGH: last_write.isoformat()}
+        days_poll = partial(poll, Arrivals(rows, latest_event, seen))
         if not any(_reported(days_poll) for _ in range(ATTEMPTS_PER_DAY)):
             raise RuntimeError(f"the poll of {day} keeps failing; a new run resumes with it")
         folder.remove(f"day={day}")

@@ -28,12 +28,23 @@ def daily_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def open_facts(spark: SparkSession, location: str) -> FactTable:
     """The fact table at a path or a database location, created empty if there is none."""
-    table = (DatabaseTable if is_database(location) else daily_table)(spark, location)
+    if is_database(location):
+        table = DatabaseTable(spark, location, split_by="dates")
+    else:
+        table = daily_table(spark, location)
     if not table.exists:
         table.append(small_frame(spark, [], FACTS))
     return table
 
 
+def append_load(table: FactTable, load: DataFrame, progress: Progress) -> int:
+    """Append one of a writer's endless loads, and keep a Parquet table's folders few."""
+    row_count = table.append(load, progress)
+    if isinstance(table, VersionedTable):
+        table.fold()
+    return row_count
+
+
 def next_watermark(latest_event: datetime) -> datetime:
     """The stamp of a batch load: the full second that follows its newest event."""
     return latest_event.replace(microsecond=0) + SECOND

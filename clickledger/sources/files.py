@@ -1,6 +1,7 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,17 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
+def modification_times(spark: SparkSession, files: Iterable[str]) -> dict[str, int]:
+    """When each of a DataFrame's `inputFiles` was written, in milliseconds since 1970."""
+    times, wanted = {}, set(files)
+    for parent in {file.rpartition("/")[0] for file in wanted}:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(parent))
+        for status in folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder):
+            name = status.getPath().toUri().getRawPath().rpartition("/")[2]
+            times[f"{parent}/{name}"] = status.getModificationTime()
+    return {file: times[file] for file in wanted}
+
+
 class Folder:
     """A folder on the cluster's file system. Names are relative to it."""
 
@@ -41,6 +53,10 @@ class Folder:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def size(self, name: str) -> int:
+        """The bytes in a subfolder."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))

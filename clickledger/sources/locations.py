@@ -10,6 +10,9 @@ A location is one of:
 The last two take further options of their connector as a query string.
 """
 
+from collections.abc import Callable
+from functools import partial
+from hashlib import sha256
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.errors import AnalysisException
@@ -21,8 +24,9 @@ from clickledger.functions.times import as_utc
 from clickledger.schemas import checked
 from clickledger.session import materialized
 from clickledger.sources.database import DatabaseTable, is_database
-from clickledger.sources.files import Folder, escape_glob
-from clickledger.sources.versioned import VersionedTable
+from clickledger.sources.files import Folder, escape_glob, modification_times
+from clickledger.sources.merged import MergedTable
+from clickledger.sources.versioned import REWRITTEN, VersionedTable
 
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 
@@ -73,11 +77,47 @@ def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFr
         return checked(_adapted(rows, schema), schema, location.partition("?")[0])
     if is_kafka(location):
         return _as_messages(spark.read.load(format="kafka", **kafka_options(location, "subscribe")))
-    table = VersionedTable(spark, location)
+    table = MergedTable(spark, location)
     rows = table.read() if table.exists else spark.read.parquet(escape_glob(location))
     return checked(rows, schema, location)
 
 
+def table_reader(spark: SparkSession, location: str, schema: StructType) -> Callable[[], DataFrame]:
+    """A function that reads a table anew at each call.
+
+    Plain Parquet has its schema checked only now, since that takes a Spark job.
+    """
+    read = partial(read_table, spark, location, schema)
+    if not read().inputFiles() or VersionedTable(spark, location).exists:
+        return read
+    return lambda: spark.read.schema(schema).parquet(escape_glob(location))
+
+
+def read_new_files(
+    spark: SparkSession, location: str, schema: StructType, mark: dict | None
+) -> tuple[DataFrame, dict | None]:
+    """Like `read_table`, but without the files seen at `mark`; also gives the next mark.
+
+    A mark is the time of the newest file and a digest of all files up to it. If a file turns up or
+    goes behind that time, the whole table is read, so no row is ever missed. So is a table that is
+    not read straight from files.
+    """
+    rows = read_table(spark, location, schema)
+    try:
+        written = rows.metadataColumn("_metadata")["file_modification_time"]
+    except AnalysisException:
+        return rows, None
+    files = sorted(modification_times(spark, rows.inputFiles()).items())
+
+    def mark_at(time: int) -> dict:
+        seen = repr([file for file in files if file[1] <= time])
+        return {"time": time, "digest": sha256(seen.encode()).hexdigest()}
+
+    if mark and mark == mark_at(mark["time"]):
+        rows = rows.where(written > F.timestamp_millis(F.lit(mark["time"])))
+    return rows, mark_at(max((time for _, time in files), default=0))
+
+
 def read_snapshot(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Like `read_table`, but every action sees the same rows while others write to the table.
 
@@ -93,7 +133,8 @@ def read_stream(
 ) -> DataFrame:
     """A topic, or Parquet that is only appended to, as a stream from its start.
 
-    `batch_size` limits a micro-batch, in messages for Kafka and in files otherwise.
+    `batch_size` limits a micro-batch, in messages for Kafka and in files otherwise. A table whose
+    rows are merged, replaced or folded is refused, also in mid-stream, as they would count twice.
     """
     if is_kafka(location):
         options = {
@@ -108,17 +149,22 @@ def read_stream(
         # A folder without files has no schema to check yet.
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
+    refusal = f"{location} has been rewritten and cannot be read as a stream"
+    table = MergedTable(spark, location)
+    if table.was_rewritten or table.rule:
+        raise ValueError(refusal)
     pattern = escape_glob(location)
     if Folder(spark, location).is_file():
         # The file source takes folders and patterns, so a file is named by a one-way choice.
         parent, slash, name = pattern.rpartition("/")
         pattern = f"{parent}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(StructType([*schema]).add(REWRITTEN, "boolean"))
     if batch_size:
         reader = reader.option("maxFilesPerTrigger", batch_size)
     else:
         reader = reader.option("maxBytesPerTrigger", BACKLOG_BATCH_BYTES)
-    return reader.parquet(pattern, recursiveFileLookup=True)
+    is_original = F.assert_true(F.isnull(REWRITTEN), refusal).isNull()
+    return reader.parquet(pattern, recursiveFileLookup=True).where(is_original).drop(REWRITTEN)
 
 
 def append_rows(rows: DataFrame, location: str) -> None:

@@ -16,25 +16,32 @@ streaming checkpoints, the file system must rename folders atomically.
 import json
 import time
 import uuid
-from collections import deque
+from bisect import bisect
+from collections import defaultdict, deque
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from clickledger.schemas import SchemaError
+from clickledger.schemas import LONG, SchemaError
 from clickledger.session import small_frame
 from clickledger.sources.files import Folder, escape_glob
 
 # Readers of an older version get this long before a running job removes its own replaced output.
 READER_GRACE_SECONDS = 6 * 3600
 
-_VERSION = "version="
+# So many folders of a day, or more, are folded into one at a time.
+FOLD_FOLDERS = 8
+# The column that the name of a row's folder gives it.
+VERSION = "version"
+# A column that only files have which took the place of others. Streams must not read those.
+REWRITTEN = "_rewritten"
+
 _MANIFEST = "_version.json"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -62,6 +69,7 @@ class VersionedTable:
 
     With `day`, the name of a date column or a date expression, each day is written to a folder of
     its own and can be read and replaced singly. Filters on a named column skip the other days.
+    Folded files each hold a range of the column `order`, so filters on that skip most of them.
     """
 
     def __init__(
@@ -70,20 +78,23 @@ class VersionedTable:
         path: str,
         day: Column | str | None = None,
         version: int | None = None,
+        order: str | None = None,
     ):
         self.spark = spark
         self.version = 0
         self.schema = StructType()
         self.progress: Progress = {}
+        self.was_rewritten = False
         self.day, self._day_name = (F.col(day), day) if isinstance(day, str) else (day, "day")
+        self._order = order
         self._root = Folder(spark, path)
         self._folders: list[str] = []
         self._own_folders: set[str] = set()
         self._own_replaced: deque[tuple[float, str]] = deque()
         if version is not None:
             self._load(version)
-        elif newest := self._root.last_name(_VERSION + "[0-9]" * 10):
-            self._load(int(newest.removeprefix(_VERSION)))
+        else:
+            self.refresh()
 
     @property
     def exists(self) -> bool:
@@ -91,12 +102,16 @@ class VersionedTable:
         return self.version > 0
 
     def refresh(self) -> None:
-        """Move on to the newest version."""
-        newest = self.version
-        while self._root.has(_version_name(newest + 1)):
-            newest += 1
-        if newest > self.version:
-            self._load(newest)
+        """Move on to the newest version. Versions have no gaps, so a few probes find it."""
+
+        def is_free(ahead: int) -> bool:
+            return not self._root.has(_version_name(self.version + ahead))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        if ahead := bisect(range(1, beyond), False, lo=beyond // 2, key=is_free):
+            self._load(self.version + ahead)
 
     def days(self) -> set[Day]:
         """The days that hold rows; None stands for rows without one."""
@@ -130,27 +145,60 @@ class VersionedTable:
         replaced = self._folders if days is None else self._folders_of(days)
         if gather and self.day is not None:
             rows = gathered_by_day(rows, self.day)
-        with self.staging(rows) as staged:
+        with self.staging(rows, rewrites=bool(replaced)) as staged:
             self.commit(staged, progress, set(replaced))
         return staged.row_count
 
     def replace_their_days(self, rows: DataFrame) -> int:
         """Put `rows` in the place of the days on which they fall, and return their number."""
-        with self.staging(gathered_by_day(rows, self.day)) as staged:
+        with self.staging(gathered_by_day(rows, self.day), rewrites=bool(self._folders)) as staged:
             self.commit(staged, replaced=set(self._folders_of(map(_day_of, staged.parts))))
         return staged.row_count
 
+    def fold(self) -> None:
+        """Join the small folders of the days that were just written, without changing any row.
+
+        A folder is folded only with newer ones that together are at least as large. So a row is
+        copied a logarithmic number of times, and a day keeps a logarithmic number of folders.
+        """
+        folders = []
+        for group in self._by_day(self._folders):
+            if len(group) >= FOLD_FOLDERS and group[-1].startswith(_version_name(self.version)):
+                sizes = list(map(self._root.size, group))
+                small = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
+                run = group[next(small, len(group)) :]
+                folders += run if len(run) >= FOLD_FOLDERS else []
+        if not folders:
+            return
+        rows = self._folded(folders)
+        if self._order:
+            rows = rows.repartitionByRange(self._order)
+        else:
+            rows = rows.hint("rebalance") if self.day is None else gathered_by_day(rows, self.day)
+        # If another job has replaced these folders meanwhile, they need no folding any more.
+        with self.staging(rows, rewrites=True) as staged, suppress(ConcurrentWriteError):
+            self.commit(staged, replaced=set(folders))
+
+    def expire(self, grace_seconds: float = 0) -> None:
+        """Remove the files that this object wrote and replaced at least `grace_seconds` ago."""
+        while self._own_replaced and time.monotonic() - self._own_replaced[0][0] >= grace_seconds:
+            folder = self._own_replaced.popleft()[1]
+            for name in self._root.names(f"{folder}/part-*"):
+                self._root.remove(f"{folder}/{name}")
+
     def record(self, progress: Progress) -> None:
         """Store changes to the progress alone."""
         self.commit(Staged(_staging_name(), self.schema, 0), progress)
 
     @contextmanager
-    def staging(self, rows: DataFrame) -> Iterator[Staged]:
+    def staging(self, rows: DataFrame, rewrites: bool = False) -> Iterator[Staged]:
         """Write `rows` out of sight. They are discarded unless the block commits them."""
         if not self.exists and self._holds_plain_parquet():
             raise FileExistsError(f"{self._root.path} holds data that a new table would hide")
         name, written = _staging_name(), Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
+        if rewrites:
+            counted = counted.withColumn(REWRITTEN, F.lit(True))
         try:
             if self.day is None:
                 counted.write.parquet(f"{self._root.path}/{name}")
@@ -182,6 +230,7 @@ class VersionedTable:
                 "schema": schema.jsonValue(),
                 "folders": kept + added,
                 "progress": {**self.progress, **progress},
+                "rewritten": self.was_rewritten or bool(replaced),
             }
             self._root.write_text(f"{staged.name}/{_MANIFEST}", json.dumps(manifest))
             if self._root.rename_if_free(staged.name, name):
@@ -191,7 +240,10 @@ class VersionedTable:
             if moved or not set(replaced) <= set(self._folders):
                 raise ConcurrentWriteError(f"{self._root.path} was changed by another job")
         self._load(self.version + 1)
-        self._retire_own_folders(added, replaced)
+        now = time.monotonic()
+        self._own_replaced.extend((now, name) for name in replaced if name in self._own_folders)
+        self._own_folders = self._own_folders.difference(replaced).union(added)
+        self.expire(READER_GRACE_SECONDS)
 
     def history(self) -> Iterator[Progress]:
         """The progress as of every version, oldest first."""
@@ -212,7 +264,7 @@ class VersionedTable:
 
     def _holds_plain_parquet(self) -> bool:
         names = self._root.names("{*.parquet,*=*}")
-        return self._root.is_file() or any(not name.startswith(_VERSION) for name in names)
+        return self._root.is_file() or any(not name.startswith(f"{VERSION}=") for name in names)
 
     def _manifest(self, version: int) -> dict:
         return json.loads(self._root.read_text(f"{_version_name(version)}/{_MANIFEST}"))
@@ -222,30 +274,33 @@ class VersionedTable:
         self.version = version
         self.schema = StructType.fromJson(manifest["schema"])
         self.progress = manifest["progress"]
+        self.was_rewritten = manifest.get("rewritten", False)
         self._folders = manifest["folders"]
 
     def _folders_of(self, days: Iterable[Day]) -> list[str]:
         wanted = set(days)
         return [folder for folder in self._folders if _day_of(folder) in wanted]
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    @staticmethod
+    def _by_day(folders: list[str]) -> list[list[str]]:
+        """The folders of each day, oldest first."""
+        groups = defaultdict(list)
+        for folder in folders:
+            groups[folder.partition("/")[2]].append(folder)
+        return list(groups.values())
+
+    def _folded(self, folders: list[str]) -> DataFrame:
+        return self._scan(folders)
+
+    def _scan(self, folders: list[str], with_version: bool = False) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"no table has been written to {self._root.path}")
+        schema = StructType([*self.schema, *[StructField(VERSION, LONG)] * with_version])
         if not folders:
-            return small_frame(self.spark, [], self.schema)
+            return small_frame(self.spark, [], schema)
         paths = [escape_glob(f"{self._root.path}/{folder}") for folder in folders]
-        reader = self.spark.read.schema(self.schema).option("basePath", self._root.path)
-        return reader.parquet(*paths).select(self.schema.names)
-
-    def _retire_own_folders(self, added: list[str], replaced: Collection[str]) -> None:
-        """Keep a long-running job from piling up the versions that it has itself replaced."""
-        now = time.monotonic()
-        self._own_replaced.extend((now, name) for name in replaced if name in self._own_folders)
-        self._own_folders = self._own_folders.difference(replaced).union(added)
-        while self._own_replaced and now - self._own_replaced[0][0] >= READER_GRACE_SECONDS:
-            folder = self._own_replaced.popleft()[1]
-            for name in self._root.names(f"{folder}/part-*"):
-                self._root.remove(f"{folder}/{name}")
+        reader = self.spark.read.schema(schema).option("basePath", self._root.path)
+        return reader.parquet(*paths).select(schema.names)
 
 
 def gathered_by_day(rows: DataFrame, day: Column) -> DataFrame:
@@ -259,7 +314,7 @@ def _staging_name() -> str:
 
 
 def _version_name(version: int) -> str:
-    return f"{_VERSION}{version:010d}"
+    return f"{VERSION}={version:010d}"
 
 
 def _day_of(folder: str) -> Day:

@@ -5,22 +5,22 @@ finish a result only when a watermark has shut late rows out. These jobs keep th
 tables that are split by day, and redo only what a micro-batch can affect.
 """
 
-from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.measures import is_track, total
-from clickledger.functions.times import DAY, MICROSECOND, MINUTE, SECOND, day_of, epoch_steps
+from clickledger.functions.times import MICROSECOND, MINUTE, SECOND, day_of, epoch_steps
 from clickledger.operators.lookup import with_keys_of
-from clickledger.operators.merge import days_of, overwriting, resolving
+from clickledger.operators.merge import Periods
 from clickledger.operators.skew import has_hot_key
 from clickledger.operators.timeline import fold_until
 from clickledger.schemas import AD, CLICK, CONVERSION, EVENT_KEY, EVENTS
 from clickledger.session import cached, scratch_folder
 from clickledger.sources.dataset import Dataset
 from clickledger.sources.locations import read_stream
+from clickledger.sources.merged import MergedTable, difference, overwriting, retracting
 from clickledger.sources.versioned import VersionedTable
 from clickledger.streaming.runner import CATCH_UP, MicroBatch, Pace, run_stream
 
@@ -28,6 +28,7 @@ BURST_GAP = 10 * SECOND
 BURST_CLICKS = 5
 MATCH_WINDOW = 30 * MINUTE
 
+RUN_COLUMNS = (*AD, "first_click", "last_click", "clicks", "spend")
 APPLICATION_COLUMNS = ("create_time", "created_at", *AD)
 
 
@@ -79,27 +80,27 @@ def keep_click_bursts(
     gap: timedelta = BURST_GAP,
     min_clicks: int = BURST_CLICKS,
     pace: Pace = CATCH_UP,
-) -> VersionedTable:
+) -> MergedTable:
     """Keep the runs of at least `min_clicks` clicks on one ad with no pause longer than `gap`."""
-    runs = VersionedTable(spark, f"{checkpoint}/runs", day=day_of("first_click"))
-    table = VersionedTable(spark, bursts, day=day_of("first_click"))
-    join_runs = resolving(AD, lambda pieces: joined_runs(pieces, gap))
+    runs, table = (
+        MergedTable(spark, path, retracting(RUN_COLUMNS), day_of("first_click"), "first_click")
+        for path in (f"{checkpoint}/runs", bursts)
+    )
 
     def handle(batch: MicroBatch) -> None:
-        cells, days = click_cells(batch.rows, gap), None
-        longest = table.progress.get("longest_burst_days", 0)
-        if not runs.exists:
-            batch.replace(runs, joined_runs(cells, gap))
-        else:
-            # Runs are filed under their first day, so the longest says how far back to look.
-            reach = longest * DAY + max(min_clicks, 1) * gap
-            with cached(cells):
-                days = _days_near(days_of(cells, runs.day), before=reach, after=2 * gap)
-                batch.merge_days(runs, days, cells, join_runs)
-        if not batch.is_stored_in(table):
-            found = runs.read(days).where(F.col("clicks") >= min_clicks)
-            span = found.agg(F.max(F.datediff("last_click", "first_click"))).first()[0] or 0
-            table.replace(found, days, {**batch.progress, "longest_burst_days": max(longest, span)})
+        # Runs are filed under their first day, so the longest says how far back to look.
+        longest = runs.progress.get("longest_run_days", 0)
+        with cached(click_cells(batch.rows, gap)) as cells:
+            before = cells.limit(0)
+            if runs.exists:
+                near = Periods.around(cells, "first_click", margin=2 * gap)
+                before = runs.read(near.days(longest), with_keys_of(cells, AD))
+                before = before.where(near.overlap("first_click", "last_click"))
+            with cached(difference(joined_runs(before.unionByName(cells), gap), before)) as changes:
+                span = changes.agg(F.max(F.datediff("last_click", "first_click"))).first()[0]
+                # The bursts go first: the changes are worked out from `runs` as they were before.
+                batch.merge(table, changes.where(F.col("clicks") >= min_clicks))
+                batch.merge(runs, changes, longest_run_days=max(longest, span or 0))
 
     stream = read_stream(spark, log, EVENTS, pace.batch_size)
     run_stream(stream.select("created_at", "custom_track", "bid", *AD), handle, checkpoint, pace)
@@ -149,9 +150,8 @@ def affected_events(events: DataFrame, new: DataFrame, window: timedelta) -> Dat
     # An application with a null id is listed too, and its hash is a key that a join can match.
     ad = F.xxhash64(*AD).alias("ad")
     keys = ["ad", "cell", "custom_track"]
-    return with_keys_of(events.select("*", ad, cell), wanted.select("*", ad), keys).select(
-        events.columns
-    )
+    only_wanted = with_keys_of(wanted.select("*", ad), keys)
+    return events.select("*", ad, cell).transform(only_wanted).select(events.columns)
 
 
 def keep_application_matches(
@@ -161,20 +161,21 @@ def keep_application_matches(
     checkpoint: str,
     window: timedelta = MATCH_WINDOW,
     pace: Pace = CATCH_UP,
-) -> VersionedTable:
+) -> MergedTable:
     """Keep, for every application, the clicks on its ad in the `window` up to it."""
-    events = VersionedTable(spark, f"{checkpoint}/events", day=day_of("created_at"))
-    table = VersionedTable(spark, matches, day=day_of("created_at"))
+    day = day_of("created_at")
+    events = VersionedTable(spark, f"{checkpoint}/events", day, order="created_at")
+    table = MergedTable(spark, matches, overwriting(EVENT_KEY), day)
 
     def handle(batch: MicroBatch) -> None:
         batch.append(events, batch.rows)
-        if not table.days():
-            batch.replace(table, recent_clicks(events.read(), window))
+        if not table.exists:
+            batch.merge(table, recent_clicks(events.read(), window))
             return
         with cached(batch.rows.select("created_at", *AD)) as new:
-            days = _days_near(days_of(new, events.day), before=2 * window, after=2 * window)
-            redone = recent_clicks(affected_events(events.read(days), new, window), window)
-            batch.merge(table, redone, overwriting(EVENT_KEY))
+            near = Periods.around(new, "created_at", margin=2 * window)
+            stored = events.read(near.days()).where(near.overlap("created_at"))
+            batch.merge(table, recent_clicks(affected_events(stored, new, window), window))
 
     stream = (
         read_stream(spark, log, EVENTS, pace.batch_size)
@@ -185,13 +186,6 @@ def keep_application_matches(
     return table
 
 
-def _days_near(days: Iterable[date], before: timedelta, after: timedelta) -> set[date]:
-    """The days that can hold a time from `before` ahead of `days` to `after` them."""
-    shifts = range(-before // DAY, 1 - (-after // DAY))
-    near = {day.toordinal() + shift for day in days for shift in shifts}
-    return {date.fromordinal(day) for day in near if 1 <= day <= date.max.toordinal()}
-
-
 def stream_click_bursts(
     spark: SparkSession, data_dir: str, gap: timedelta = BURST_GAP, min_clicks: int = BURST_CLICKS
 ) -> DataFrame:

@@ -1,59 +1,55 @@
 """Consumers of the connector topic, whose keyed messages may come again or with corrections.
 
 A key may return after any time, and messages may be read out of order. So known keys are kept
-in tables, split by the day inside the key, and the order of delivery is decided by position.
+in tables, ordered by the time inside the key, and the order of delivery is decided by position.
 """
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.functions.times import as_zoned, interval_text
+from clickledger.functions.times import as_zoned, day_of, interval_text
+from clickledger.functions.timeuuid import timeuuid_time
 from clickledger.operators.hourly import hourly_totals
 from clickledger.operators.lookup import with_keys_of
-from clickledger.operators.merge import (
-    days_of,
-    keyed_table,
-    one_per_key,
-    overwriting,
-    resolving,
-    summed,
-)
+from clickledger.operators.merge import Periods, one_per_key, summed
 from clickledger.operators.messages import dead_letters, well_formed, without_good_payloads
 from clickledger.schemas import EVENT_KEY, EVENT_VALUES, FACT_KEY, MEASURES, POSITION
 from clickledger.session import cached, scratch_folder
 from clickledger.sources.dataset import Dataset
-from clickledger.sources.facts import daily_table
-from clickledger.sources.versioned import VersionedTable, gathered_by_day
+from clickledger.sources.merged import MergedTable, MergeRule, adding, overwriting
+from clickledger.sources.versioned import VersionedTable
 from clickledger.streaming.runner import CATCH_UP, MicroBatch, Pace, connector_messages, run_stream
 
 DELIVERY_ORDER = ("msg_time", *POSITION)
 DELIVERY_COLUMNS = (*EVENT_KEY, *POSITION, "msg_time", *EVENT_VALUES)
 
+# The time inside the key is stored too, so that a search for keys reads only their hours.
+_TIMED_KEY = (*EVENT_KEY, "key_time")
+
 
 def keep_first_deliveries(
     spark: SparkSession, topic: str, events: str, checkpoint: str, pace: Pace = CATCH_UP
-) -> VersionedTable:
+) -> MergedTable:
     """Store each event once, as its earliest message has it, however far apart they come.
 
-    New keys are appended. A day is rewritten only if a message that was read late turns out to
-    be earlier than the stored one.
+    Only new keys are written, and messages that were read late but are earlier than the stored one.
     """
-    table = keyed_table(spark, events)
+    table = _by_key_time(spark, events, replace(overwriting(_TIMED_KEY), hidden=["key_time"]))
     order, stored_order = F.struct(*DELIVERY_ORDER), F.col("stored_order")
 
     def handle(batch: MicroBatch) -> None:
-        first = one_per_key(batch.rows, "create_time", DELIVERY_ORDER, F.min)
+        first = _with_key_time(one_per_key(batch.rows, "create_time", DELIVERY_ORDER, F.min))
         if not table.days():
-            batch.replace(table, first)
+            batch.merge(table, first)
             return
         with cached(first):
             known = _stored_with_keys(table, first).select(*EVENT_KEY, order.alias("stored_order"))
             compared = first.join(known, list(EVENT_KEY), "left")
-            with cached(compared.where(stored_order.isNull() | (order < stored_order))) as winners:
-                days = days_of(winners.where(stored_order.isNotNull()), table.day)
-                batch.merge_days(table, days, winners.drop("stored_order"), overwriting(EVENT_KEY))
+            winners = compared.where(stored_order.isNull() | (order < stored_order))
+            batch.merge(table, winners.drop("stored_order"))
 
     deliveries = well_formed(connector_messages(spark, topic, pace)).select(*DELIVERY_COLUMNS)
     run_stream(deliveries, handle, checkpoint, pace)
@@ -84,9 +80,7 @@ def drop_recent_repeats(
     )
 
     def handle(batch: MicroBatch) -> None:
-        if batch.is_stored_in(table):
-            # The state store learns the keys of a repeated micro-batch only if it is read.
-            batch.rows.count()
+        batch.restore_state(table)
         batch.append(table, batch.rows)
 
     run_stream(deliveries, handle, checkpoint, pace)
@@ -100,22 +94,23 @@ def keep_corrected_facts(
     rejects: str,
     checkpoint: str,
     pace: Pace = CATCH_UP,
-) -> VersionedTable:
+) -> MergedTable:
     """Keep hourly facts in which every event counts once, with the values of its latest message.
 
     Rows also hold `events`, so that one disappears when corrections have moved all its events.
     """
-    table, bad = daily_table(spark, facts), VersionedTable(spark, rejects)
-    seen = keyed_table(spark, f"{checkpoint}/deliveries")
-    add_shares = resolving(FACT_KEY, lambda rows: summed(rows, FACT_KEY).where("events > 0"))
+    table = MergedTable(spark, facts, adding(FACT_KEY, keep="events > 0"))
+    bad = VersionedTable(spark, rejects)
+    latest = MergeRule(_TIMED_KEY, f"max_by({{}}, ({', '.join(DELIVERY_ORDER)}))")
+    seen = _by_key_time(spark, f"{checkpoint}/deliveries", latest)
 
     def handle(batch: MicroBatch) -> None:
-        newest = _latest(well_formed(batch.rows).select(*DELIVERY_COLUMNS))
+        newest = _with_key_time(_latest(well_formed(batch.rows).select(*DELIVERY_COLUMNS)))
         with cached(batch.rows), cached(newest):
             batch.append(bad, dead_letters(batch.rows))
             # The facts go first: their changes are worked out from `seen` as it was before.
-            batch.merge(table, _fact_changes(seen, newest), add_shares)
-            batch.append(seen, gathered_by_day(newest, seen.day))
+            batch.merge(table, _fact_changes(seen, newest))
+            batch.merge(seen, newest)
 
     stream = without_good_payloads(connector_messages(spark, topic, pace))
     run_stream(stream, handle, checkpoint, pace)
@@ -126,8 +121,18 @@ def _latest(deliveries: DataFrame) -> DataFrame:
     return one_per_key(deliveries, "create_time", DELIVERY_ORDER, F.max)
 
 
-def _stored_with_keys(table: VersionedTable, deliveries: DataFrame) -> DataFrame:
-    return with_keys_of(table.read(days_of(deliveries, table.day)), deliveries, EVENT_KEY)
+def _with_key_time(deliveries: DataFrame) -> DataFrame:
+    return deliveries.withColumn("key_time", timeuuid_time(F.col("create_time")))
+
+
+def _by_key_time(spark: SparkSession, path: str, rule: MergeRule) -> MergedTable:
+    return MergedTable(spark, path, rule, day_of("key_time"), order="key_time")
+
+
+def _stored_with_keys(table: MergedTable, deliveries: DataFrame) -> DataFrame:
+    hours = Periods.around(deliveries, "key_time")
+    rows = table.read(hours.days(), with_keys_of(deliveries, EVENT_KEY))
+    return rows.where(hours.overlap("key_time"))
 
 
 def _shares(events: DataFrame) -> DataFrame:

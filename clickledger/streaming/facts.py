@@ -7,26 +7,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.functions.measures import mean_bid
 from clickledger.operators.hourly import bid_count, hourly_totals, stream_facts
 from clickledger.operators.masters import with_company
-from clickledger.operators.merge import adding, resolving, summed
+from clickledger.operators.merge import summed
 from clickledger.operators.messages import well_formed
 from clickledger.plans.capture.senders import produce_once
 from clickledger.plans.dashboard.views import job_funnel
 from clickledger.schemas import FACT_KEY, JOBS, MEASURES, STREAM_SOURCE
-from clickledger.session import cached, scratch_folder
+from clickledger.session import scratch_folder
 from clickledger.sources.dataset import Dataset
 from clickledger.sources.facts import (
     FactTable,
-    daily_table,
+    append_load,
     open_facts,
     stamp_progress,
     stamped,
     utc_now,
 )
 from clickledger.sources.locations import read_table
-from clickledger.sources.versioned import VersionedTable, gathered_by_day
+from clickledger.sources.merged import MergedTable, adding
+from clickledger.sources.versioned import gathered_by_day
 from clickledger.streaming.runner import CATCH_UP, MicroBatch, Pace, run_stream, tracking_messages
 
 logger = logging.getLogger(__name__)
@@ -54,7 +54,8 @@ def append_facts(
         stamp = clock()
         by_day = gathered_by_day(stream_facts(batch.rows), F.col("dates"))
         load = stamped(by_day, STREAM_SOURCE, stamp)
-        row_count = table.append(load, {**batch.progress, **stamp_progress({STREAM_SOURCE: stamp})})
+        progress = {**batch.progress, **stamp_progress({STREAM_SOURCE: stamp})}
+        row_count = append_load(table, load, progress)
         logger.info("micro-batch %d appended %d fact rows", batch.number, row_count)
 
     run_stream(tracking_messages(spark, topic, pace).drop("payload"), handle, checkpoint, pace)
@@ -63,22 +64,19 @@ def append_facts(
 
 def keep_hourly_facts(
     spark: SparkSession, topic: str, facts: str, checkpoint: str, pace: Pace = CATCH_UP
-) -> VersionedTable:
+) -> MergedTable:
     """Keep one current row per fact key, however late messages come.
 
     The table itself is the state: a state store could never let go of a key, since any hour may
     still change, and there are nearly as many keys as events.
     """
-    table = daily_table(spark, facts)
-
-    def with_bid_set(totals: DataFrame) -> DataFrame:
-        bid_set = F.zeroifnull(mean_bid("spend_hour", "bid_count"))
-        return totals.select(*FACT_KEY, bid_set.alias("bid_set"), "bid_count", *MEASURES)
-
-    add_up = resolving(FACT_KEY, lambda rows: with_bid_set(summed(rows, FACT_KEY)))
+    bid_set = "zeroifnull(round(try_divide(sum(spend_hour), sum(bid_count)), 2))"
+    table = MergedTable(spark, facts, adding(FACT_KEY, bid_set=bid_set))
 
     def handle(batch: MicroBatch) -> None:
-        batch.merge(table, with_bid_set(hourly_totals(batch.rows, bid_count())), add_up)
+        totals = hourly_totals(batch.rows, bid_count())
+        rows = totals.select(*FACT_KEY, F.lit(None).alias("bid_set"), "bid_count", *MEASURES)
+        batch.merge(table, table.rule.combine(rows))
 
     run_stream(well_formed(tracking_messages(spark, topic, pace)), handle, checkpoint, pace)
     return table
@@ -86,14 +84,14 @@ def keep_hourly_facts(
 
 def keep_company_totals(
     spark: SparkSession, topic: str, jobs: str, totals: str, checkpoint: str, pace: Pace = CATCH_UP
-) -> VersionedTable:
+) -> MergedTable:
     """Keep hourly totals per company, reading the job master anew for every micro-batch."""
-    table = daily_table(spark, totals)
+    table = MergedTable(spark, totals, adding(COMPANY_HOUR))
 
     def handle(batch: MicroBatch) -> None:
-        with cached(hourly_totals(batch.rows, ids=["job_id"])) as job_hours:
-            owned = with_company(job_hours, read_table(spark, jobs, JOBS)).drop("job_id")
-            batch.merge(table, summed(owned, COMPANY_HOUR), adding(COMPANY_HOUR))
+        job_hours = hourly_totals(batch.rows, ids=["job_id"])
+        owned = with_company(job_hours, read_table(spark, jobs, JOBS)).drop("job_id")
+        batch.merge(table, summed(owned, COMPANY_HOUR))
 
     run_stream(well_formed(tracking_messages(spark, topic, pace)), handle, checkpoint, pace)
     return table

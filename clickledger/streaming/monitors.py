@@ -6,14 +6,15 @@ grow with the business, so their running sums are tables that are split by day.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.measures import click_bid, is_track, total, track_count
 from clickledger.functions.times import DAY, HOUR, MINUTE, as_utc, as_zoned, day_of, interval_text
 from clickledger.operators.hourly import event_measures
+from clickledger.operators.lookup import with_keys_of
 from clickledger.operators.masters import with_publisher_name
-from clickledger.operators.merge import adding, overwriting, resolving, summed
+from clickledger.operators.merge import days_of, rows_with_keys, summed
 from clickledger.operators.messages import well_formed
 from clickledger.plans.dashboard.views import unit_costs
 from clickledger.schemas import CLICK, CONVERSION, PUBLISHERS
@@ -21,6 +22,7 @@ from clickledger.session import cached, scratch_folder
 from clickledger.sources.dataset import Dataset
 from clickledger.sources.facts import daily_table
 from clickledger.sources.locations import read_table
+from clickledger.sources.merged import MergedTable, adding, overwriting
 from clickledger.sources.versioned import VersionedTable
 from clickledger.streaming.runner import CATCH_UP, MicroBatch, Pace, run_stream, tracking_messages
 
@@ -30,7 +32,12 @@ DAILY_CAP = 100.0
 
 # Tasks sum their messages first, so only a row per publisher and window reaches the state store.
 PUBLISHER_STATE_PARTITIONS = 8
+JOB_DAY = ("dates", "job_id")
 CAMPAIGN_DAY = ("campaign_id", "dates")
+CAMPAIGN_SECOND = (*CAMPAIGN_DAY, "created_at")
+
+# Prices are added as decimals, or a thousand clicks at 0.10 would fall short of 100.
+_PRICE, _SUM_OF_PRICES = "decimal(24, 12)", "decimal(38, 12)"
 
 
 def keep_traffic(
@@ -42,9 +49,10 @@ def keep_traffic(
     slide: timedelta = TRAFFIC_SLIDE,
     allowed_lateness: timedelta | None = None,
     pace: Pace = CATCH_UP,
-) -> VersionedTable:
+) -> MergedTable:
     """Keep each publisher's clicks, applications and spend in sliding windows."""
-    table = VersionedTable(spark, traffic, day=day_of("window_start"))
+    rule = overwriting(["window_start", "publisher_id"])
+    table = MergedTable(spark, traffic, rule, day_of("window_start"))
     measures = [
         track_count(CLICK).alias("clicks"),
         track_count(CONVERSION).alias("applications"),
@@ -54,7 +62,8 @@ def keep_traffic(
     windows = _publisher_windows(events, window, slide, allowed_lateness, measures)
 
     def handle(batch: MicroBatch) -> None:
-        batch.merge(table, batch.rows, overwriting(["window_start", "publisher_id"]))
+        batch.restore_state(table)
+        batch.merge(table, batch.rows)
 
     run_stream(windows, handle, checkpoint, pace, "update", PUBLISHER_STATE_PARTITIONS)
     return table
@@ -68,13 +77,14 @@ def keep_costs(
     checkpoint: str,
     allowed_lateness: timedelta | None = None,
     pace: Pace = CATCH_UP,
-) -> VersionedTable:
+) -> MergedTable:
     """Keep each publisher's daily spend and cost per click, application and qualified lead."""
-    table = daily_table(spark, costs)
+    table = MergedTable(spark, costs, overwriting(["publisher_id", "dates"]))
     events = well_formed(tracking_messages(spark, topic, pace))
     days = _publisher_windows(events, DAY, DAY, allowed_lateness, event_measures())
 
     def handle(batch: MicroBatch) -> None:
+        batch.restore_state(table)
         with cached(batch.rows) as changed:
             rows = with_publisher_name(changed, read_table(spark, publishers, PUBLISHERS)).select(
                 "publisher_id",
@@ -83,7 +93,7 @@ def keep_costs(
                 F.col("spend_hour").alias("total_spend"),
                 *unit_costs(),
             )
-            batch.merge(table, rows, overwriting(["publisher_id", "dates"]))
+            batch.merge(table, rows)
 
     run_stream(days, handle, checkpoint, pace, "update", PUBLISHER_STATE_PARTITIONS)
     return table
@@ -97,8 +107,12 @@ def keep_leaderboard(
     places: int = LEADERBOARD_PLACES,
     pace: Pace = CATCH_UP,
 ) -> VersionedTable:
-    """Keep each day's most clicked jobs."""
-    counts, board = daily_table(spark, f"{checkpoint}/job-days"), daily_table(spark, leaderboard)
+    """Keep each day's most clicked jobs.
+
+    Counts only grow, so just the present leaders and the jobs of a micro-batch compete.
+    """
+    counts = MergedTable(spark, f"{checkpoint}/job-days", adding(JOB_DAY))
+    board = daily_table(spark, leaderboard)
     most_clicks_first = Window.partitionBy("dates").orderBy(F.desc("total_clicks"), "job_id")
     place = F.row_number().over(most_clicks_first)
 
@@ -106,15 +120,19 @@ def keep_leaderboard(
         new = batch.rows.groupBy(day_of("created_at").alias("dates"), "job_id").agg(
             track_count(CLICK).alias("total_clicks"), track_count(CONVERSION).alias("total_apps")
         )
-        days = batch.merge(counts, new, adding(["dates", "job_id"]))
-        # Spark applies the filter on `place` before the shuffle too, so a day never fills a task.
-        top = (
-            counts.read(days)
-            .where(F.col("total_clicks") > 0)
-            .select("dates", place.alias("place"), "job_id", "total_clicks", "total_apps")
-            .where(F.col("place") <= places)
-        )
-        batch.replace(board, top, days)
+        with cached(new):
+            batch.merge(counts, new)
+            days, rivals = days_of(new, counts.day), new.select(*JOB_DAY)
+            if board.exists:
+                rivals = rivals.union(board.read(days).select(*JOB_DAY))
+            # Spark filters on `place` before the shuffle too, so a day never fills a task.
+            top = (
+                counts.read(days, with_keys_of(rivals, JOB_DAY))
+                .where(F.col("total_clicks") > 0)
+                .select("dates", place.alias("place"), "job_id", "total_clicks", "total_apps")
+                .where(F.col("place") <= places)
+            )
+            batch.replace(board, top, days)
 
     events = well_formed(tracking_messages(spark, topic, pace))
     counted = events.where(F.col("job_id").isNotNull() & is_track(CLICK, CONVERSION))
@@ -122,22 +140,25 @@ def keep_leaderboard(
     return board
 
 
-def spend_up_to_cap(spend: DataFrame, cap: float) -> DataFrame:
-    """Each campaign day's `spend` per second until it reaches `cap`, and the rest without a time.
-
-    Further clicks can only move that second earlier, so the later times are never needed again.
-    """
-    keys = (*CAMPAIGN_DAY, "created_at")
-    earlier = _in_time_order().rowsBetween(Window.unboundedPreceding, -1)
-    was_open = F.coalesce(F.sum("spend").over(earlier) < cap, F.lit(True))
-    seconds = summed(spend, keys).withColumn("created_at", F.when(was_open, F.col("created_at")))
-    return summed(seconds, keys)
+def spend_per_second(events: DataFrame) -> DataFrame:
+    """What each campaign paid per second: an `exact` decimal, and the `rest` that none can hold."""
+    exact = F.zeroifnull(F.col("bid").try_cast(_PRICE)).cast(_SUM_OF_PRICES)
+    paid = events.where((click_bid() > 0) & F.col("campaign_id").isNotNull()).select(
+        "campaign_id",
+        day_of("created_at").alias("dates"),
+        "created_at",
+        exact.alias("exact"),
+        (F.col("bid") - exact.cast("double")).alias("rest"),
+    )
+    return summed(paid, CAMPAIGN_SECOND)
 
 
 def cap_alerts(spend: DataFrame, cap: float) -> DataFrame:
-    """When each campaign's day reached `cap`, from its `spend_up_to_cap`."""
+    """When each campaign's day reached `cap`, from its `spend_per_second`. Null times come last."""
+    in_order = Window.partitionBy(*CAMPAIGN_DAY).orderBy(F.asc_nulls_last("created_at"))
+    so_far = F.sum("exact").over(in_order).cast("double") + F.sum("rest").over(in_order)
     return (
-        spend.withColumn("so_far", F.sum("spend").over(_in_time_order()))
+        spend.withColumn("so_far", so_far)
         .where(F.col("so_far") >= cap)
         .groupBy(*CAMPAIGN_DAY)
         .agg(
@@ -155,31 +176,31 @@ def keep_spend_alerts(
     checkpoint: str,
     cap: float = DAILY_CAP,
     pace: Pace = CATCH_UP,
-) -> VersionedTable:
+) -> MergedTable:
     """Keep one alert per campaign and day whose spend has reached `cap`.
 
-    A late click can move an alert earlier, so spend is remembered per second up to the alert.
-    Summing per second also limits the largest campaign to 86,400 rows a day in any window.
+    A late click can move an alert earlier but never later, so spend is remembered per second up to
+    the alert, and without a time after it. Summing per second also limits the largest campaign to
+    86,400 rows a day in any window.
     """
-    seconds, table = daily_table(spark, f"{checkpoint}/spend"), daily_table(spark, alerts)
-    add_spend = resolving(CAMPAIGN_DAY, lambda spend: spend_up_to_cap(spend, cap))
+    seconds = MergedTable(spark, f"{checkpoint}/spend", adding(CAMPAIGN_SECOND))
+    table = MergedTable(spark, alerts, overwriting(CAMPAIGN_DAY))
+    time = F.col("created_at")
 
     def handle(batch: MicroBatch) -> None:
-        days = batch.merge(seconds, spend_up_to_cap(batch.rows, cap), add_spend)
-        batch.replace(table, cap_alerts(seconds.read(days), cap), days)
-
-    events = well_formed(tracking_messages(spark, topic, pace))
-    paid = events.where((click_bid() > 0) & F.col("campaign_id").isNotNull()).select(
-        "campaign_id", day_of("created_at").alias("dates"), "created_at", click_bid().alias("spend")
-    )
-    run_stream(paid, handle, checkpoint, pace)
+        with cached(spend_per_second(batch.rows)) as new:
+            changes = new
+            if table.days():
+                known = new.join(rows_with_keys(table, new, CAMPAIGN_DAY), list(CAMPAIGN_DAY), "left")
+                needed = F.when(time > F.col("reached_at"), None).otherwise(time)
+                changes = known.withColumn("created_at", needed).select(new.columns)
+            batch.merge(seconds, summed(changes, CAMPAIGN_SECOND))
+            batch.merge(table, cap_alerts(rows_with_keys(seconds, new, CAMPAIGN_DAY), cap))
+
+    run_stream(well_formed(tracking_messages(spark, topic, pace)), handle, checkpoint, pace)
     return table
 
 
-def _in_time_order() -> WindowSpec:
-    return Window.partitionBy(*CAMPAIGN_DAY).orderBy(F.asc_nulls_last("created_at"))
-
-
 def _publisher_windows(
     events: DataFrame,
     window: timedelta,

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from clickledger.functions.measures import click_bid, total
 from clickledger.functions.times import HOUR, day_of, floor_time
 from clickledger.operators import messages
-from clickledger.operators.merge import adding, days_of
+from clickledger.operators.merge import days_of
 from clickledger.schemas import IDS, POSITION
 from clickledger.session import cached, scratch_folder
 from clickledger.sources.dataset import Dataset
+from clickledger.sources.merged import MergedTable, adding
 from clickledger.sources.versioned import VersionedTable
 from clickledger.streaming.runner import CATCH_UP, MicroBatch, Pace, run_stream, tracking_messages
 
@@ -87,20 +88,20 @@ def route_late_messages(
     checkpoint: str,
     allowed_delay: timedelta = ALLOWED_DELAY,
     pace: Pace = CATCH_UP,
-) -> VersionedTable:
+) -> MergedTable:
     """Copy late messages to a side table, and keep hourly totals of timely and late ones.
 
     Lateness is judged by the broker's time. Unlike a watermark, that does not depend on the
     order in which messages are read.
     """
     side = VersionedTable(spark, late)
-    hours = VersionedTable(spark, totals, day=day_of("metric_time"))
+    hours = MergedTable(spark, totals, adding(["metric_time"]), day_of("metric_time"))
     is_late = F.col("msg_time") > F.col("created_at") + allowed_delay
 
     def handle(batch: MicroBatch) -> None:
         with cached(batch.rows) as events:
             batch.append(side, events.where(is_late))
-            batch.merge(hours, _timeliness(events, is_late), adding(["metric_time"]))
+            batch.merge(hours, _timeliness(events, is_late))
 
     stream = messages.well_formed(tracking_messages(spark, topic, pace))
     run_stream(stream, handle, checkpoint, pace)

@@ -12,12 +12,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.functions.times import interval_text
-from clickledger.operators.merge import MergeRule, days_of, merge_days, merge_into
 from clickledger.operators.messages import parse_connector, parse_tracking
 from clickledger.schemas import TOPIC
 from clickledger.session import SHUFFLE_PARTITIONS, setting, small_frame
 from clickledger.sources.database import DatabaseTable
 from clickledger.sources.locations import read_stream
+from clickledger.sources.merged import MergedTable
 from clickledger.sources.versioned import Day, Progress, VersionedTable
 
 
@@ -54,10 +54,16 @@ class MicroBatch:
         stored = table.progress.get(f"stream:{self.stream_id}")
         return stored is not None and stored >= self.number
 
+    def restore_state(self, table: VersionedTable) -> None:
+        """Read a repeated micro-batch that `table` will skip: only then does a state store learn it."""
+        if self.is_stored_in(table):
+            self.rows.count()
+
     def append(self, table: VersionedTable, rows: DataFrame) -> None:
         """Add `rows` to `table`."""
         if not self.is_stored_in(table):
             table.append(rows, self.progress)
+            table.fold()
 
     def replace(
         self, table: VersionedTable, rows: DataFrame, days: Collection[Day] | None = None
@@ -66,18 +72,10 @@ class MicroBatch:
         if not self.is_stored_in(table):
             table.replace(rows, days, self.progress)
 
-    def merge(self, table: VersionedTable, changes: DataFrame, rule: MergeRule) -> set[Day]:
-        """Merge `changes` into `table`; returns the days that they touch."""
-        if self.is_stored_in(table):
-            return days_of(changes, table.day)
-        return merge_into(table, changes, rule, self.progress)
-
-    def merge_days(
-        self, table: VersionedTable, days: Collection[Day], changes: DataFrame, rule: MergeRule
-    ) -> None:
-        """Merge `changes` into `table`, looking only at its rows of `days`."""
+    def merge(self, table: MergedTable, changes: DataFrame, **progress: object) -> None:
+        """Merge `changes` into `table`."""
         if not self.is_stored_in(table):
-            merge_days(table, days, changes, rule, self.progress)
+            table.merge(changes, {**self.progress, **progress})
 
 
 def tracking_messages(spark: SparkSession, topic: str, pace: Pace) -> DataFrame:

@@ -1,7 +1,10 @@
 """What the batch jobs do beyond their result: polling, reporting, failing and running again."""
 
+import os
+import re
 import threading
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -66,9 +69,20 @@ def test_polling_follows_log_and_master_and_outlives_a_failure(spark, tmp_path,
     assert counts == [1, 3, 1]
 
 
-def test_a_load_shows_five_of_its_events(spark, odd_data, reports):
+def test_a_load_shows_five_of_its_events(spark, odd_data, capsys):
     batch.batch_incremental_load(spark, odd_data)
-    assert reports.text.count("new event:") == 5
+    assert capsys.readouterr().err.count("|2025-") == 5
+
+
+def test_a_replayed_poll_takes_three_spark_jobs(spark, tmp_path, target):
+    def jobs_for(days: int) -> int:
+        folder, rows = tmp_path / str(days), [event(f"1{day} 10:00") for day in range(days)]
+        log, jobs = add_file(folder, "tracking", rows), add_file(folder, "job", [{"id": 1}])
+        spark.sparkContext.setJobGroup(str(folder), "polls")
+        batch.replay_loads(spark, log, jobs, f"{target}{days}")
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(folder)))
+
+    assert jobs_for(days=5) - jobs_for(days=1) == 4 * 3
 
 
 def test_own_watermark_ignores_the_stream_writers_stamps(spark, tmp_path, target):
@@ -118,6 +132,17 @@ def test_connector_reports_keys_that_it_cannot_export(spark, tmp_path, target, r
     assert "1 keys are no TimeUUIDs" in reports.text
 
 
+def test_connector_reads_a_file_once_unless_an_older_one_turns_up(spark, tmp_path, target, reports):
+    def export_after_adding(written: int, time: str) -> int:
+        log = add_file(tmp_path, "tracking", [event(time), event(time, create_time=time)])
+        os.utime(max(Path(log).iterdir()), (written, written))
+        return senders.export_once(spark, log, target)
+
+    files = {10: "24 10:00", 20: "24 11:00", 15: "24 12:00"}
+    assert [export_after_adding(*file) for file in files.items()] == [1, 1, 1]
+    assert re.findall(r"(\d+) keys are no", reports.text) == ["1", "1", "3"]
+
+
 def test_an_empty_extract_replaces_the_last_and_keeps_its_columns(spark, tmp_path, target):
     log = add_file(tmp_path, "tracking", [event("24 10:00")])
     first = extracts.extract_events(spark, log, add_file(tmp_path, "fact_history", []), target)
@@ -181,6 +206,19 @@ def test_dropping_retries_rewrites_only_their_days(spark, target):
     assert replaced == [("version=0000000001/dates=2025-02-25",)]
 
 
+def test_equal_rows_for_a_null_id_and_a_zero_id_are_no_retry(spark, target):
+    def load(hour: int, *job_ids: int) -> list[dict]:
+        stamp = at(f"2025-02-25 {hour}:00")
+        return [fact(job_id=job, hours=hour, sources="Kafka", updated_at=stamp) for job in job_ids]
+
+    once, twice, unknown = load(10, 0, 0, 1), load(11, 0, 0, 1) * 2, load(12, 0, 0)
+    daily_table(spark, target).append(frame(spark, "fact_history", once + twice + unknown))
+    expected = [(10, 0), (10, 0), (10, 1), (11, 0), (11, 0), (11, 1), (12, 0), (12, 0)]
+    for _ in range(2):
+        kept = upkeep.drop_retries(spark, target).read()
+        assert_same_rows(kept.select("hours", "job_id").collect(), expected)
+
+
 def test_second_backfill_writes_nothing(spark, odd_data, target):
     data = Dataset(spark, odd_data)
     copied = upkeep.copy_facts(spark, data.location("fact_history"), target).version

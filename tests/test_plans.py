@@ -49,6 +49,14 @@ def test_facts_take_one_shuffle_and_read_only_their_columns(spark, odd_data):
     assert "create_time" not in physical_plan(facts)
 
 
+def test_facts_scan_the_log_once_beside_a_large_master(spark, odd_data, limit_broadcasts):
+    limit_broadcasts(10)
+    data = Dataset(spark, odd_data)
+    plan = physical_plan(batch_facts(data.read("tracking"), data.read("job")))
+    assert plan.count("tracking.parquet") == 1
+    assert "Broadcast" not in plan
+
+
 def test_conditional_aggregates_equal_a_pivot(spark, odd_data):
     log = Dataset(spark, odd_data).read("tracking").dropna(subset="created_at")
     by_track = log.groupBy(*event_hour(), *IDS).pivot("custom_track", list(TRACKS))

@@ -3,11 +3,15 @@
 import os
 import random
 from datetime import timedelta
+from itertools import pairwise
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from clickledger.catalog import sql_text
 from clickledger.functions.times import HOUR, SECOND
+from clickledger.operators.merge import Periods
 from clickledger.streaming import ad_activity, changes, facts, monitors, routing
 from clickledger.streaming.runner import Pace
 from tests import odd_rows
@@ -18,6 +22,7 @@ from tests.support import (
     at,
     connector_payload,
     event,
+    frame,
     message,
     tracking_payload,
     write_dataset,
@@ -112,6 +117,44 @@ def test_a_late_click_moves_an_alert_earlier(spark, in_batches, outputs):
     assert alerts.drop("campaign_id", "dates").collect() == [(at("24 11:00"), 100.0, 281.0)]
 
 
+@pytest.mark.parametrize("cuts", [(0, 1000), (0, 333, 999, 1000)])
+def test_a_thousand_clicks_at_ten_cents_reach_the_cap(spark, in_batches, outputs, cuts):
+    clicks = [tracked(n, at("24 10:00") + n // 3 * SECOND, bid=0.1) for n in range(1000)]
+    topic = in_batches("tracking_topic", *(clicks[a:b] for a, b in pairwise(cuts)))
+    alerts = monitors.keep_spend_alerts(spark, topic, *outputs, pace=FILE_BY_FILE).read()
+    assert alerts.drop("campaign_id", "dates").collect() == [(at("24 10:05:33"), 100.0, 100.0)]
+
+
+def test_tiny_and_huge_bids_count_towards_a_cap(spark, in_batches, outputs):
+    bids = {"24 10:00": 2e-30, "24 11:00": 2e-30, "24 12:00": 1e200}
+    topic = in_batches("tracking_topic", [tracked(0, time, bid=bid) for time, bid in bids.items()])
+    alerts = monitors.keep_spend_alerts(spark, topic, *outputs, cap=3e-30).read()
+    assert alerts.drop("campaign_id", "dates").collect() == [(at("24 11:00"), 4e-30, 1e200)]
+
+
+def test_small_batches_into_a_large_day_write_only_their_own_rows(spark, in_batches, outputs):
+    large = [tracked(job, "24 10:00", job_id=job * 7919) for job in range(20_000)]
+    small = ([tracked(0, "24 10:30", job_id=job, bid=16) for job in (0, -n)] for n in range(1, 11))
+    topic = in_batches("tracking_topic", large, *small)
+    table = facts.keep_hourly_facts(spark, topic, *outputs, FILE_BY_FILE)
+    written = sum(pq.read_metadata(file).num_rows for file in Path(outputs[0]).rglob("*.parquet"))
+    assert written == 20_000 + 10 * 2 + 9
+    assert table.read().count() == 20_010
+    assert table.read().where("job_id = 0").select("clicks", "bid_set").collect() == [(11, 15.0)]
+
+
+def test_periods_cover_the_hours_of_a_batch_and_their_margin(spark):
+    times = ["24 10:59", "24 11:00", "24 23:30", None]
+    rows = frame(spark, "tracking", [event(time, written_at=at("25 00:00")) for time in times])
+    near = Periods.around(rows, "created_at", margin=SECOND)
+    assert near.bounds == [
+        (at("24 09:59:59"), at("24 12:00:00.999999")),
+        (at("24 22:59:59"), at("25 00:00:00.999999")),
+    ]
+    assert near.days() == {at("24 00:00").date(), at("25 00:00").date(), None}
+    assert rows.where(near.overlap("created_at")).count() == 4
+
+
 @pytest.mark.parametrize(("lateness", "clicks"), [(None, 2), (HOUR, 1)])
 def test_windows_close_only_on_request(spark, in_batches, outputs, lateness, clicks):
     times = ["24 10:00", "24 20:00", "24 20:01", "24 10:01"]

@@ -11,7 +11,9 @@ from clickledger.schemas import EVENTS, FACTS, JOBS, SchemaError
 from clickledger.session import scratch_folder
 from clickledger.sources import locations, versioned
 from clickledger.sources.facts import daily_table
+from clickledger.sources.merged import MergedTable, adding, overwriting
 from clickledger.sources.versioned import ConcurrentWriteError, VersionedTable
+from clickledger.streaming.runner import CATCH_UP, run_stream
 from tests.support import add_file, assert_same_rows, fact, frame
 
 MONDAY, TUESDAY = "2025-02-24", "2025-02-25"
@@ -106,6 +108,59 @@ def test_a_job_removes_only_what_it_wrote_and_replaced_itself(spark, path, facts
     assert table.replaced_folders() == [f"version=0000000001/dates={MONDAY}"]
 
 
+def test_a_job_can_expire_its_replaced_output_at_once(spark, path, facts):
+    table = daily_table(spark, path)
+    for clicks in range(3):
+        table.replace(facts(clicks, MONDAY))
+    table.expire()
+    assert table.replaced_folders() == []
+    assert stored(spark, path) == [(MONDAY, 2)]
+
+
+def test_folding_bounds_the_folders_and_keeps_the_rows(spark, path, facts, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLD_FOLDERS", 3)
+    table = daily_table(spark, path)
+    for clicks in range(20):
+        table.append(facts(clicks // 2, MONDAY), {"load": clicks})
+        table.fold()
+        assert len(table.read().inputFiles()) <= 5
+        assert daily_table(spark, path).version == table.version
+    assert stored(spark, path) == [(MONDAY, clicks // 2) for clicks in range(20)]
+    assert table.progress == {"load": 19}
+
+
+@pytest.mark.parametrize(
+    ("rule", "expected"),
+    [
+        (adding(["dates", "id"], keep="n > 0"), {1: 2, 2: 1}),
+        (overwriting(["dates", "id"]), {0: -1, 1: -4, 2: 1}),
+    ],
+)
+def test_changes_keep_their_effect_when_folded(spark, path, monkeypatch, rule, expected):
+    def rows(start: int, end: int, n: int):
+        day = F.lit(MONDAY).cast("date")
+        return spark.range(start, end).withColumns({"dates": day, "n": F.lit(n).cast("long")})
+
+    monkeypatch.setattr(versioned, "FOLD_FOLDERS", 3)
+    table = MergedTable(spark, path, rule)
+    for changes in (rows(0, 20_000, 1), rows(0, 1, -1), rows(1, 2, 5), rows(1, 2, -4)):
+        table.merge(changes)
+    assert table.read_since(1).count() == 2
+    current = MergedTable(spark, path).read().where("id < 3")
+    assert {row.id: row.n for row in current.collect()} == expected
+
+
+def test_a_stream_never_counts_replaced_rows(spark, path, facts, tmp_path):
+    table = daily_table(spark, path)
+    table.append(facts(1, MONDAY))
+    stream = locations.read_stream(spark, path, FACTS)
+    table.replace(facts(1, MONDAY))
+    with pytest.raises(PySparkException, match="has been rewritten"):
+        run_stream(stream, lambda batch: batch.rows.count(), str(tmp_path / "state"), CATCH_UP)
+    with pytest.raises(ValueError, match="has been rewritten"):
+        locations.read_stream(spark, path, FACTS)
+
+
 def test_plain_parquet_is_never_hidden_by_a_new_table(spark, tmp_path, facts):
     location = add_file(tmp_path, "fact_history", [fact(MONDAY)])
     with pytest.raises(FileExistsError):
