@@ -14,17 +14,17 @@ from pyspark.sql import DataFrame
 
 from clickledger.models import effects, forecast, odds, recommendations, segments
 from clickledger.plans.audits import fact_table, master_data, raw_log, topics
-from clickledger.plans.capture import extracts, keyed_log, senders, watermarks
+from clickledger.plans.capture import archive, extracts, keyed_log, senders, watermarks
 from clickledger.plans.dashboard import panel_sql, publishing, views
 from clickledger.plans.loading import batch, late_events, migration, upkeep
 from clickledger.plans.planning import budget, traffic
 from clickledger.plans.reports import ad_timelines, advertisers, estimates, jobs, publishers
-from clickledger.streaming import ad_activity, changes, facts, monitors, routing
+from clickledger.streaming import ad_activity, changes, facts, monitors, routing, silence
 
 MODULES = (
     *(batch, late_events, migration, upkeep),
-    *(senders, extracts, watermarks, keyed_log),
-    *(facts, routing, changes, monitors, ad_activity),
+    *(senders, extracts, watermarks, keyed_log, archive),
+    *(facts, routing, changes, monitors, ad_activity, silence),
     *(views, publishing, panel_sql),
     *(raw_log, master_data, topics, fact_table),
     *(advertisers, jobs, publishers, ad_timelines, estimates),

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 
 from clickledger.catalog import QUERIES
 from clickledger.plans.audits import raw_log
-from clickledger.plans.capture import extracts, keyed_log, senders
+from clickledger.plans.capture import archive, extracts, keyed_log, senders
 from clickledger.plans.dashboard import panel_sql, publishing
 from clickledger.plans.loading import batch, late_events, migration, upkeep
 from clickledger.plans.reports import advertisers
 from clickledger.session import session_builder
-from clickledger.streaming import ad_activity, changes, facts, monitors, routing
+from clickledger.streaming import ad_activity, changes, facts, monitors, routing, silence
 from clickledger.streaming.runner import Pace
 
 logger = logging.getLogger(__name__)
@@ -43,6 +43,8 @@ JOBS = (
     extracts.extract_events,
     extracts.copy_log,
     keyed_log.upsert_log,
+    archive.import_log,
+    archive.archive_log,
     facts.append_facts,
     facts.keep_hourly_facts,
     facts.keep_company_totals,
@@ -52,6 +54,7 @@ JOBS = (
     routing.route_late_messages,
     changes.keep_first_deliveries,
     changes.drop_recent_repeats,
+    changes.replay_recent_repeats,
     changes.keep_corrected_facts,
     monitors.keep_traffic,
     monitors.keep_costs,
@@ -59,6 +62,7 @@ JOBS = (
     monitors.keep_spend_alerts,
     ad_activity.keep_click_bursts,
     ad_activity.keep_application_matches,
+    silence.keep_silence_alerts,
     publishing.refresh_dashboard,
     panel_sql.query_dashboard,
     raw_log.validate_log,

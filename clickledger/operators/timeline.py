@@ -6,6 +6,7 @@ slices need to know. Other keys stay in one piece and pay nothing for this.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,6 +84,25 @@ def with_previous_time(
     )
 
 
+def joined_stretches(
+    rows: DataFrame, keys: Sequence[str], first: str, last: str, gap: timedelta
+) -> DataFrame:
+    """Join a key's stretches of time that overlap or lie no more than `gap` apart.
+
+    Other columns are summed. Sum events into cells no wider than `gap` first, to shrink hot keys.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(first, last)
+    reach = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + gap
+    sums = [F.sum(name).alias(name) for name in rows.drop(*keys, first, last).columns]
+    return (
+        rows.withColumn("_starts_anew", F.col(first) > reach)
+        .withColumn("_stretch", F.count_if("_starts_anew").over(in_order))
+        .groupBy(*keys, "_stretch")
+        .agg(F.min(first).alias(first), F.max(last).alias(last), *sums)
+        .drop("_stretch")
+    )
+
+
 def value_periods(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, is_hot: Column
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.json_tokens import member_types, without_plain_values
@@ -20,6 +20,9 @@ from clickledger.operators.messages import (
 from clickledger.schemas import EVENT_VALUES
 from clickledger.sources.dataset import Dataset
 
+# Offsets are put in order in slices of 2**20, so a busy broker partition fills many tasks.
+_SLICE_BITS = 20
+
 
 def hourly_differences(
     log: DataFrame, messages: DataFrame, first_day: date, last_day: date
@@ -116,6 +119,36 @@ def _fingerprint() -> Column:
     return F.xxhash64(*EVENT_VALUES, *nulls).alias("fingerprint")
 
 
+def offset_gaps(messages: DataFrame, slice_bits: int = _SLICE_BITS) -> DataFrame:
+    """The load and the skipped offsets of each `topic`, broker partition and day."""
+    partition, offset = ("topic", "msg_partition"), F.col("msg_offset")
+    sliced = messages.select(
+        *partition,
+        offset,
+        day_of("msg_time").alias("msg_date"),
+        F.octet_length("payload").alias("size"),
+        F.shiftright(offset, slice_bits).alias("slice"),
+    )
+    ends = sliced.groupBy(*partition, "slice").agg(F.max(offset).alias("end"))
+    carried = F.lag("end").over(Window.partitionBy(*partition).orderBy("slice"))
+    within = F.lag(offset).over(Window.partitionBy(*partition, "slice").orderBy(offset))
+    days_total = F.sum("messages").over(Window.partitionBy("topic", "msg_date"))
+    return (
+        sliced.join(ends.withColumn("carried", carried), [*partition, "slice"])
+        .withColumn("skipped", offset - F.coalesce(within, F.col("carried")) - 1)
+        .groupBy(*partition, "msg_date")
+        .agg(
+            F.count("*").alias("messages"),
+            F.min(offset).alias("first_offset"),
+            F.max(offset).alias("last_offset"),
+            total("size").alias("payload_bytes"),
+            F.count_if(F.col("skipped") > 0).alias("gaps"),
+            total("skipped").alias("missing_offsets"),
+        )
+        .withColumn("day_share", F.col("messages") / days_total)
+    )
+
+
 def log_topic_reconciliation(
     spark: SparkSession,
     data_dir: str,
@@ -140,3 +173,10 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that really occur on both topics, day by day."""
     data = Dataset(spark, data_dir)
     return field_census({name: data.read(name) for name in ("tracking_topic", "connector_topic")})
+
+
+def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skipped offsets and uneven load on both topics, per broker partition and day."""
+    data, names = Dataset(spark, data_dir), ("tracking_topic", "connector_topic")
+    topics = (data.read(name).withColumn("topic", F.lit(name)) for name in names)
+    return offset_gaps(reduce(DataFrame.unionByName, topics))

@@ -7,7 +7,7 @@ tables that are split by day, and redo only what a micro-batch can affect.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.functions.measures import is_track, total
@@ -15,7 +15,7 @@ from clickledger.functions.times import MICROSECOND, MINUTE, SECOND, day_of, epo
 from clickledger.operators.lookup import with_keys_of
 from clickledger.operators.merge import Periods
 from clickledger.operators.skew import has_hot_key
-from clickledger.operators.timeline import fold_until
+from clickledger.operators.timeline import fold_until, joined_stretches
 from clickledger.schemas import AD, CLICK, CONVERSION, EVENT_KEY, EVENTS
 from clickledger.session import cached, scratch_folder
 from clickledger.sources.dataset import Dataset
@@ -55,21 +55,7 @@ def click_cells(log: DataFrame, gap: timedelta) -> DataFrame:
 
 def joined_runs(runs: DataFrame, gap: timedelta) -> DataFrame:
     """Join the runs of an ad that overlap or lie no more than `gap` apart."""
-    in_order = Window.partitionBy(*AD).orderBy("first_click", "last_click")
-    reach = F.max("last_click").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + gap
-    starts_anew = F.coalesce(F.col("first_click") > reach, F.lit(True))
-    return (
-        runs.withColumn("starts_anew", starts_anew)
-        .withColumn("run", F.count_if("starts_anew").over(in_order))
-        .groupBy(*AD, "run")
-        .agg(
-            F.min("first_click").alias("first_click"),
-            F.max("last_click").alias("last_click"),
-            F.sum("clicks").alias("clicks"),
-            F.sum("spend").alias("spend"),
-        )
-        .drop("run")
-    )
+    return joined_stretches(runs, AD, "first_click", "last_click", gap)
 
 
 def keep_click_bursts(

@@ -5,26 +5,35 @@ in tables, ordered by the time inside the key, and the order of delivery is deci
 """
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickledger.functions.times import as_zoned, day_of, interval_text
+from clickledger.functions.times import HOUR, MICROSECOND, day_of, epoch_steps, instant
 from clickledger.functions.timeuuid import timeuuid_time
 from clickledger.operators.hourly import hourly_totals
 from clickledger.operators.lookup import with_keys_of
 from clickledger.operators.merge import Periods, one_per_key, summed
 from clickledger.operators.messages import dead_letters, well_formed, without_good_payloads
-from clickledger.schemas import EVENT_KEY, EVENT_VALUES, FACT_KEY, MEASURES, POSITION
+from clickledger.schemas import EVENT_KEY, EVENT_VALUES, FACT_KEY, MEASURES, POSITION, TOPIC
 from clickledger.session import cached, scratch_folder
 from clickledger.sources.dataset import Dataset
+from clickledger.sources.locations import read_table
 from clickledger.sources.merged import MergedTable, MergeRule, adding, overwriting
 from clickledger.sources.versioned import VersionedTable
-from clickledger.streaming.runner import CATCH_UP, MicroBatch, Pace, connector_messages, run_stream
+from clickledger.streaming.runner import (
+    ALL_AT_ONCE,
+    CATCH_UP,
+    MicroBatch,
+    Pace,
+    connector_messages,
+    run_stream,
+)
 
 DELIVERY_ORDER = ("msg_time", *POSITION)
 DELIVERY_COLUMNS = (*EVENT_KEY, *POSITION, "msg_time", *EVENT_VALUES)
+HORIZON = HOUR
 
 # The time inside the key is stored too, so that a search for keys reads only their hours.
 _TIMED_KEY = (*EVENT_KEY, "key_time")
@@ -56,37 +65,79 @@ def keep_first_deliveries(
     return table
 
 
+def after_pauses(messages: DataFrame, recent: DataFrame, horizon: timedelta) -> DataFrame:
+    """The `messages` whose key was not seen within `horizon` before, here or in `recent`.
+
+    Of a key's messages in a cell of time no wider than `horizon`, only the first can pass. So cells
+    are reduced before the shuffle, and a key may repeat any number of times.
+    """
+    cell = epoch_steps(F.col("msg_time"), max(horizon, MICROSECOND))
+    first = F.min(F.struct(*DELIVERY_ORDER, *EVENT_VALUES)).alias("first")
+    previous = F.lag("last_time").over(Window.partitionBy(*EVENT_KEY).orderBy("last_time"))
+    return (
+        messages.unionByName(recent, allowMissingColumns=True)
+        .groupBy(*EVENT_KEY, cell)
+        .agg(first, F.max("msg_time").alias("last_time"))
+        .select(*EVENT_KEY, "first.*", previous.alias("previous"))
+        .where(F.isnull("previous") | (F.col("msg_time") > F.col("previous") + horizon))
+        .where(F.isnotnull("msg_offset"))
+        .select(*POSITION, "msg_time", *EVENT_KEY, *EVENT_VALUES)
+    )
+
+
 def drop_recent_repeats(
     spark: SparkSession,
     topic: str,
     events: str,
     checkpoint: str,
-    horizon: timedelta,
+    horizon: timedelta = HORIZON,
     pace: Pace = CATCH_UP,
 ) -> VersionedTable:
-    """Append events without their repeats, for topics that repeat only within `horizon`.
+    """Append the messages whose key did not come, passed or not, within `horizon` before them.
 
-    This is the low-latency alternative to `keep_first_deliveries`: it reads no table and its
-    state is bounded. In return it passes on whichever delivery it reads first, and it needs the
-    topic to be read in the order of the broker's time, give or take `horizon`.
+    Unlike `keep_first_deliveries` it forgets older keys, so its state follows recent traffic only.
+    In return, micro-batches must follow each other in the order of the broker's time.
     """
-    table = VersionedTable(spark, events)
-    deliveries = (
-        well_formed(connector_messages(spark, topic, pace))
-        .withColumn("received", as_zoned(F.col("msg_time")))
-        .withWatermark("received", interval_text(horizon))
-        .dropDuplicatesWithinWatermark(list(EVENT_KEY))
-        .select(*DELIVERY_COLUMNS)
-    )
+    table, seen = VersionedTable(spark, events), VersionedTable(spark, f"{checkpoint}/recent")
 
     def handle(batch: MicroBatch) -> None:
-        batch.restore_state(table)
-        batch.append(table, batch.rows)
+        with cached(batch.rows) as messages:
+            keys = messages.groupBy(*EVENT_KEY).agg(F.max("msg_time").alias("msg_time"))
+            recent = with_keys_of(messages, EVENT_KEY)(seen.read()) if seen.exists else keys.limit(0)
+            # The events go first: they are worked out from `seen` as it was before.
+            batch.append(table, after_pauses(messages, recent, horizon))
+            if not batch.is_stored_in(seen):
+                _remember(seen, keys, horizon, batch)
 
+    deliveries = well_formed(connector_messages(spark, topic, pace)).select(*DELIVERY_COLUMNS)
     run_stream(deliveries, handle, checkpoint, pace)
     return table
 
 
+def replay_recent_repeats(
+    spark: SparkSession,
+    topic: str,
+    events: str,
+    checkpoint: str,
+    horizon: timedelta = HORIZON,
+    batches: int = 4,
+) -> VersionedTable:
+    """Feed a stored topic to `drop_recent_repeats` in the order of its time, in several batches."""
+    messages, feed = read_table(spark, topic, TOPIC), f"{checkpoint}/feed"
+    table, time = VersionedTable(spark, feed), F.col("msg_time")
+    first, last = messages.agg(F.min(time), F.max(time)).first()
+    ends = [last - (last - first) * left / batches for left in range(batches)] if last else [None]
+    for end in reversed(ends):
+        fed = table.progress.get("fed_through")
+        start = fed and datetime.fromisoformat(fed)
+        if not start or start < end:
+            part = messages.where(time > instant(start)) if start else messages
+            table.append(part.where(time <= instant(end)), {"fed_through": end and end.isoformat()})
+        # A limit on the size would cut a batch where its files end, not where its time does.
+        passed = drop_recent_repeats(spark, feed, events, checkpoint, horizon, ALL_AT_ONCE)
+    return passed
+
+
 def keep_corrected_facts(
     spark: SparkSession,
     topic: str,
@@ -117,6 +168,17 @@ def keep_corrected_facts(
     return table
 
 
+def _remember(seen: VersionedTable, keys: DataFrame, horizon: timedelta, batch: MicroBatch) -> None:
+    """Append `keys`. Once per `horizon`, rewrite the table without those that are too old."""
+    now, swept = batch.rows.agg(F.max("msg_time")).first()[0], seen.progress.get("swept_at")
+    if now is None or swept and now <= datetime.fromisoformat(swept) + horizon:
+        batch.append(seen, keys)
+        return
+    known = keys.unionByName(seen.read()) if seen.exists else keys
+    recent = known.where(F.col("msg_time") >= instant(now - horizon))
+    seen.replace(recent, progress={**batch.progress, "swept_at": now.isoformat()})
+
+
 def _latest(deliveries: DataFrame) -> DataFrame:
     return one_per_key(deliveries, "create_time", DELIVERY_ORDER, F.max)
 
@@ -157,6 +219,16 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_first_deliveries(spark, topic, f"{work}/events", f"{work}/checkpoint").read()
 
 
+def stream_recent_dedup(
+    spark: SparkSession, data_dir: str, horizon: timedelta = HORIZON
+) -> DataFrame:
+    """The messages of the connector topic without the repeats that came within an hour."""
+    topic = Dataset(spark, data_dir).location("connector_topic")
+    work = scratch_folder(spark, "recent-repeats")
+    passed = replay_recent_repeats(spark, topic, f"{work}/events", f"{work}/checkpoint", horizon)
+    return passed.read()
+
+
 def stream_connector_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly facts of the connector topic, with repeats dropped and corrections applied."""
     topic = Dataset(spark, data_dir).location("connector_topic")

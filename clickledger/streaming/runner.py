@@ -34,6 +34,7 @@ class Pace:
 
 
 CATCH_UP = Pace()
+ALL_AT_ONCE = Pace(batch_size=2**31 - 1)
 
 
 @dataclass(frozen=True)

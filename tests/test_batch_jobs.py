@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from clickledger.catalog import sql_text
 from clickledger.plans.audits.master_data import master_publishers
 from clickledger.plans.audits.raw_log import validate_log
-from clickledger.plans.capture import extracts, keyed_log, senders
+from clickledger.plans.audits.topics import offset_gaps
+from clickledger.plans.capture import archive, extracts, keyed_log, senders
 from clickledger.plans.loading import batch, late_events, upkeep
 from clickledger.plans.reports.advertisers import write_statements
 from clickledger.schemas import BATCH_SOURCE, FACTS, LOG, TOPIC
@@ -22,6 +23,7 @@ from clickledger.sources.facts import daily_table, open_facts
 from clickledger.sources.locations import read_table
 from clickledger.sources.versioned import VersionedTable
 from tests.support import (
+    Crash,
     add_file,
     assert_matches_sql,
     assert_same_rows,
@@ -71,7 +73,7 @@ def test_polling_follows_log_and_master_and_outlives_a_failure(spark, tmp_path,
 
 def test_a_load_shows_five_of_its_events(spark, odd_data, capsys):
     batch.batch_incremental_load(spark, odd_data)
-    assert capsys.readouterr().err.count("|2025-") == 5
+    assert capsys.readouterr().err.count("\n|20") == 5
 
 
 def test_a_replayed_poll_takes_three_spark_jobs(spark, tmp_path, target):
@@ -163,6 +165,30 @@ def test_log_upsert_ignores_old_messages_and_sets_bad_ones_aside(spark, tmp_path
     assert [bad.msg_offset for bad in read_table(spark, rejects, TOPIC).collect()] == [3]
 
 
+def test_a_stopped_move_to_the_archive_loses_no_row_added_since(spark, tmp_path, monkeypatch):
+    def crash(*arguments, **options):
+        raise Crash
+
+    log, store, cutoff = str(tmp_path / "log"), str(tmp_path / "archive"), at("24 12:00")
+    rows = [event("24 10:00"), event("24 10:00"), event("24 12:00")]
+    table = archive.import_log(spark, add_file(tmp_path, "tracking", rows), log)
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(VersionedTable, "replace", crash)
+        archive.archive_log(spark, log, store, cutoff)
+    table.append(frame(spark, "tracking", [event("23 09:00", written_at=at("24 11:00"))]))
+    assert [archive.archive_log(spark, log, store, cutoff) for _ in range(2)] == [1, 0]
+    days = archive.archive_table(spark, store)
+    assert [days.read([date(2025, 3, day)]).count() for day in (23, 24)] == [1, 2]
+    assert [row.written_at for row in read_table(spark, log, LOG).collect()] == [cutoff]
+
+
+def test_offset_gaps_are_found_across_days_and_slices(spark):
+    times = {0: "24 10:00", 3: "25 10:00", 4: "24 11:00", 17: "25 11:00"}
+    messages = frame(spark, "tracking_topic", [message(n, b"ab", time) for n, time in times.items()])
+    days = offset_gaps(messages.withColumn("topic", F.lit("t")), slice_bits=2).orderBy("msg_date")
+    assert [row[3:] for row in days.collect()] == [(2, 0, 4, 4, 0, 0, 1), (2, 3, 17, 4, 2, 14, 1)]
+
+
 def test_upsert_goes_on_in_the_middle_of_a_day(spark, tmp_path, target):
     history = add_file(tmp_path, "fact_history", [fact("2025-02-25", hours=9, clicks=2)])
     log = add_file(tmp_path, "tracking", [event("2025-02-25 09:10", written_at=at("24 10:00"))])

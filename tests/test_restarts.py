@@ -24,6 +24,7 @@ STREAMS = {
     "stream_connector_facts": "connector_topic",
     "stream_click_bursts": "tracking",
     "stream_click_application_join": "tracking",
+    "stream_publisher_silence": "tracking",
 }
 RESUMING_JOBS = [
     "batch_polling_loads",
@@ -35,6 +36,8 @@ RESUMING_JOBS = [
     "log_to_funnel_stream",
     "producer_polling_progress",
     "producer_publish_messages",
+    "raw_log_archive",
+    "stream_recent_dedup",
 ]
 
 pytestmark = pytest.mark.usefixtures("crash_after_commits")

@@ -12,7 +12,8 @@ import pytest
 from clickledger.catalog import sql_text
 from clickledger.functions.times import HOUR, SECOND
 from clickledger.operators.merge import Periods
-from clickledger.streaming import ad_activity, changes, facts, monitors, routing
+from clickledger.sources.versioned import VersionedTable
+from clickledger.streaming import ad_activity, changes, facts, monitors, routing, silence
 from clickledger.streaming.runner import Pace
 from tests import odd_rows
 from tests.support import (
@@ -99,6 +100,28 @@ def test_recent_repeats_are_dropped_across_a_restart(spark, in_batches, outputs,
     assert sorted(row.msg_offset for row in table.read().collect()) == [0, 2]
 
 
+def test_dropped_repeats_renew_the_horizon_and_old_keys_are_forgotten(spark, in_batches, outputs):
+    one, other = connector_payload(event("24 10:00")), connector_payload(event("24 11:00"))
+    times = ["25 12:00", "25 13:00", "25 14:00", "25 15:00:00.000001"]
+    first, *later = ([message(offset, one, time)] for offset, time in enumerate(times))
+    topic = in_batches("connector_topic", [*first, message(9, other)], *later)
+    table = changes.drop_recent_repeats(spark, topic, *outputs, HOUR, FILE_BY_FILE)
+    assert sorted(row.msg_offset for row in table.read().collect()) == [0, 3, 9]
+    remembered = VersionedTable(spark, f"{outputs[1]}/recent").read()
+    assert remembered.select("create_time").distinct().count() == 1
+
+
+def test_a_silence_opens_closes_and_is_split_by_a_late_row(spark, outputs, tmp_path):
+    def alerts_after(*rows: dict) -> list[tuple]:
+        table = silence.keep_silence_alerts(spark, add_file(tmp_path, "tracking", rows), *outputs)
+        return sorted(row[1:] for row in table.read().collect())
+
+    ten, noon, one = at("24 10:00"), at("24 12:00"), at("24 13:00")
+    assert alerts_after(event(ten), event(noon, publisher_id=None)) == [(ten, None, 7200)]
+    assert alerts_after(event(one)) == [(ten, one, 10800)]
+    assert alerts_after(event(noon)) == [(ten, noon, 7200)]
+
+
 def test_corrections_move_an_event_and_stale_ones_do_not(spark, in_batches, outputs, tmp_path):
     row = event("24 10:00")
     versions = {1: row, 3: row | {"created_at": at("26 08:00"), "bid": 9}, 2: row | {"bid": 7}}
