@@ -3,8 +3,8 @@
 Single publishers have too few clicks per hour to show a pattern, but they share the rhythm of
 the week. So the forecast is the typical traffic of that hour of the week, times the publisher's
 share of all clicks. "Typical" is the median over the recent weeks with real traffic, which floods,
-outages, stray old dates and days that were counted twice do not move. It is then scaled to the level
-of the latest of those weeks.
+outages, stray old dates and days that were counted twice do not move. It is then scaled to the
+level of the latest of those weeks.
 """
 
 import logging

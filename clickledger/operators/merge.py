@@ -56,7 +56,7 @@ class Periods:
 
 
 def rows_with_keys(table: MergedTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The current rows of `table` that agree with one of `rows` in `keys`, which include the day."""
+    """The rows of `table` that agree with one of `rows` in `keys`, which include the day."""
     return table.read(days_of(rows, table.day), with_keys_of(rows, keys))
 
 

@@ -21,7 +21,7 @@ _MOVE = "last_move"
 
 
 def working_log(spark: SparkSession, log: str) -> VersionedTable:
-    """A Parquet log that is split by write day, so that old rows can go without touching the rest."""
+    """A Parquet log that is split by write day, so that old rows can go singly."""
     return VersionedTable(spark, log, day=day_of("written_at"))
 
 

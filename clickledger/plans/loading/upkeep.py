@@ -105,9 +105,9 @@ def compact_facts(
 
 
 def drop_retries(spark: SparkSession, facts: str) -> VersionedTable:
-    """Drop the copies that retried loads have left, and no other rows; only their days are rewritten.
+    """Drop the copies that retried loads have left, and no other rows.
 
-    Run it before a compaction, which would add the copies up.
+    Only their days are rewritten. Run it before a compaction, which would add the copies up.
     """
     table = daily_table(spark, facts)
     with cached(retried_loads(row_copies(table.read()))) as retried:

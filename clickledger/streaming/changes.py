@@ -103,7 +103,9 @@ def drop_recent_repeats(
     def handle(batch: MicroBatch) -> None:
         with cached(batch.rows) as messages:
             keys = messages.groupBy(*EVENT_KEY).agg(F.max("msg_time").alias("msg_time"))
-            recent = with_keys_of(messages, EVENT_KEY)(seen.read()) if seen.exists else keys.limit(0)
+            recent = keys.limit(0)
+            if seen.exists:
+                recent = seen.read().transform(with_keys_of(messages, EVENT_KEY))
             # The events go first: they are worked out from `seen` as it was before.
             batch.append(table, after_pauses(messages, recent, horizon))
             if not batch.is_stored_in(seen):

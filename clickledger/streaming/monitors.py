@@ -191,7 +191,8 @@ def keep_spend_alerts(
         with cached(spend_per_second(batch.rows)) as new:
             changes = new
             if table.days():
-                known = new.join(rows_with_keys(table, new, CAMPAIGN_DAY), list(CAMPAIGN_DAY), "left")
+                raised = rows_with_keys(table, new, CAMPAIGN_DAY)
+                known = new.join(raised, list(CAMPAIGN_DAY), "left")
                 needed = F.when(time > F.col("reached_at"), None).otherwise(time)
                 changes = known.withColumn("created_at", needed).select(new.columns)
             batch.merge(seconds, summed(changes, CAMPAIGN_SECOND))

@@ -56,7 +56,7 @@ class MicroBatch:
         return stored is not None and stored >= self.number
 
     def restore_state(self, table: VersionedTable) -> None:
-        """Read a repeated micro-batch that `table` will skip: only then does a state store learn it."""
+        """Read a repeated micro-batch that `table` will skip, or a state store would miss it."""
         if self.is_stored_in(table):
             self.rows.count()
 

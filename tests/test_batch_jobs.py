@@ -184,7 +184,8 @@ def test_a_stopped_move_to_the_archive_loses_no_row_added_since(spark, tmp_path,
 
 def test_offset_gaps_are_found_across_days_and_slices(spark):
     times = {0: "24 10:00", 3: "25 10:00", 4: "24 11:00", 17: "25 11:00"}
-    messages = frame(spark, "tracking_topic", [message(n, b"ab", time) for n, time in times.items()])
+    rows = [message(offset, b"ab", time) for offset, time in times.items()]
+    messages = frame(spark, "tracking_topic", rows)
     days = offset_gaps(messages.withColumn("topic", F.lit("t")), slice_bits=2).orderBy("msg_date")
     assert [row[3:] for row in days.collect()] == [(2, 0, 4, 4, 0, 0, 1), (2, 3, 17, 4, 2, 14, 1)]
 
