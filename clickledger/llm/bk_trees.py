@@ -56,5 +56,5 @@ def search(
             np.searchsorted(edges, node * _DISTANCES + np.clip(limit, 0, _DISTANCES))
             for limit in (distances - radius, distances + radius + 1)
         )
-        if (beyond > first).any():
-            stack.append((np.repeat(query, beyond - first), children[ranges(first, beyond - first)]))
+        if (counts := beyond - first).any():
+            stack.append((np.repeat(query, counts), children[ranges(first, counts)]))

@@ -39,8 +39,8 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 
 def _moves(links: DataFrame, seed: int) -> DataFrame:
-    first = F.least(
-        *(F.struct(F.xxhash64(F.lit(seed), end).alias("turn"), links[end].alias("id")) for end in "ab")
-    )
+    a_is_first = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
+    first = F.when(a_is_first, F.col("a")).otherwise(F.col("b"))
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
-    return ends.groupBy("node").agg(F.min_by("first.id", "first.turn").alias("target"))
+    target = F.min_by("first", F.xxhash64(F.lit(seed), "first"))
+    return ends.groupBy("node").agg(target.alias("target"))

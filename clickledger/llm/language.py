@@ -83,7 +83,8 @@ class ByteNetwork:
             filters.append(np.einsum("bfp,bf->pf", patches[best, column, : len(weights)], share))
             seen = _padded(windows, len(weights) // size)[best, column]
             cells = (seen[..., None] * size + np.arange(size)).ravel()
-            embeddings += np.bincount(cells, (share[..., None] * weights.T).ravel(), len(embeddings))
+            pulls = (share[..., None] * weights.T).ravel()
+            embeddings += np.bincount(cells, pulls, len(embeddings))
         embeddings = embeddings.reshape(-1, size)
         return [embeddings, *filters, pooled.sum(axis=0), features.T @ errors, errors.sum(axis=0)]
 
@@ -159,9 +160,9 @@ def identify_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     """Name the language of every text, from the text alone and without a shuffle.
 
     Returns `doc_id`, `lang_pred`, its probability `score` and the input row as `doc`. A text that
-    is null or has no letter is `UNDETERMINED` with the score 0; a long one is read whole. Of equally
-    likely languages the first by name wins. Null ids and repeated rows are treated like any row,
-    and an empty table gives no rows.
+    is null or has no letter is `UNDETERMINED` with the score 0; a long one is read whole. Of
+    equally likely languages the first by name wins. Null ids and repeated rows are treated like any
+    row, and an empty table gives no rows.
     """
     found = per_text(F.col("text"), network.identify, "language string, score double")
     known = _has_letter(F.col("doc.text")) & (F.col("found.language") != UNDETERMINED)

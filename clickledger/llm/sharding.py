@@ -1,4 +1,4 @@
-"""Cut a corpus into shuffled shards that all have its mixture of sources. No Python runs in tasks."""
+"""Cut a corpus into shuffled shards that all have its mixture of sources, in Spark SQL alone."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,7 +40,8 @@ def assign_shards(docs: DataFrame, shards: int, by: str = "source", seed: int =
     source_ranges = _counted(rows, ["source"], "range")
     # A source's fractional ranks follow from its size, so the second count needs no rows.
     all_ranks = F.sequence("before", F.col("before") + F.col("count") - 1)
-    steps = _counted(source_ranges.withColumn("rank", F.explode(all_ranks)).select(step), [], "step")
+    places = source_ranges.withColumn("rank", F.explode(all_ranks))
+    steps = _counted(places.select(step), [], "step")
 
     rows = _ranked(rows, source_ranges, ["source", "range"], ["draw", F.xxhash64(F.to_json("doc"))])
     rows = rows.select(step, fraction.alias("fraction"), "source", "doc")

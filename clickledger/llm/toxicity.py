@@ -103,9 +103,9 @@ def fit_toxicity(
 ) -> FactorizationMachine:
     """Fit a model to the documents that `labels` (`doc_id`, `toxic`) marks with 0 or 1.
 
-    At most `max_rows` labelled documents are used, balanced by label and weighted back. Spark counts
-    their terms and keeps `max_terms`: the most common ones, as context, and those that tell the
-    labels apart best. Only the counts of these are collected, `max_rows` × `max_terms` at most.
+    At most `max_rows` labelled documents are used, balanced by label and weighted back. Spark
+    counts their terms and keeps `max_terms`: the most common ones, as context, and those that tell
+    the labels apart best. Only their counts are collected, `max_rows` × `max_terms` at most.
 
     Null ids and labels are left out, and copies of a text count once. Where labels for an id or
     text disagree, toxic wins. Without any labelled document, every score is 0.5.

@@ -37,8 +37,8 @@ class Vocabulary:
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         if not _is_plain_byte_bpe(spec):
             raise ValueError(f"{path} is not a byte-level BPE without further processing")
-        ids, byte_of = spec["model"]["vocab"], _byte_alphabet()
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
+        ids, merges, byte_of = spec["model"]["vocab"], spec["model"]["merges"], _byte_alphabet()
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in merges)
         specials = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
         pieces = {number: text for text, number in specials.items()}
         for piece, number in ids.items():

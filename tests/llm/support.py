@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +65,12 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().split()
 
 
+def removed_spans(stays: list[bool]) -> list[tuple[int, int]]:
+    """The start and end of each run of positions that do not stay."""
+    runs = (list(run) for kept, run in groupby(range(len(stays)), stays.__getitem__) if not kept)
+    return [(run[0], run[-1] + 1) for run in runs]
+
+
 def odd_documents() -> list[dict]:
     """Nulls in every column, empty and very long texts, copies, ties and repeated rows."""
     shared, long_text = page(1, 6), page(2, 16_000)

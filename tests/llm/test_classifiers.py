@@ -5,7 +5,6 @@ import zlib
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from clickledger.llm.language import ByteNetwork, fit_languages, identify_languages
 from clickledger.llm.queries import document_languages, toxicity_scores
@@ -33,7 +32,7 @@ def remainder(doc_id: int, folds: int) -> int:
 
 
 def test_the_sample_is_bounded_balanced_and_weighted(spark):
-    rows = spark.range(20_000).select(F.col("id").alias("doc_id"), (F.col("id") < 50).alias("label"))
+    rows = spark.range(20_000).selectExpr("id AS doc_id", "id < 50 AS label")
     sample = balanced_sample(rows, 1000, seed=0).collect()
     assert sum(row.label for row in sample) == 50
     assert 450 < len(sample) - 50 < 550
@@ -55,7 +54,8 @@ def test_network_gradients():
 
 
 def test_a_text_is_judged_whole(spark):
-    rows = [document(n, prose(n, 30, ALPHABETS[lang]), lang) for lang in ALPHABETS for n in range(20)]
+    languages = enumerate(list(ALPHABETS) * 20)
+    rows = [document(n, prose(n, 30, ALPHABETS[lang]), lang) for n, lang in languages]
     network = fit_languages(corpus(spark, rows), steps=60)
     greek_after_all = f"{prose(1, 3000, ALPHABETS['latin'])} {prose(2, 4000, ALPHABETS['greek'])}"
     docs = corpus(spark, numbered([greek_after_all, "bad cafe", "γδ", "42!", "", None]))
@@ -121,8 +121,10 @@ def test_pairs_are_learned_that_no_weights_can_express(spark):
 
 def test_toxicity_of_awkward_rows(spark, awkward_rows):
     docs = corpus(spark, awkward_rows)
-    marks = [(7, 1), (7, 0), (3, 0), (8, 0), (9, 1), (16, 0), (20, 0), (21, None), (None, 1), (77, 1)]
-    result = score_toxicity(docs, fit_toxicity(docs, spark.createDataFrame(marks, LABELS))).collect()
+    toxic, harmless = [7, 9, 77, None], [7, 3, 8, 16, 20]
+    marks = [(n, 1) for n in toxic] + [(n, 0) for n in harmless] + [(21, None)]
+    model = fit_toxicity(docs, spark.createDataFrame(marks, LABELS))
+    result = score_toxicity(docs, model).collect()
     assert len(result) == len(awkward_rows)
     assert all(0 <= row.score <= 1 for row in result)
     assert len({row.score for row in result if not row.doc.text}) <= 1

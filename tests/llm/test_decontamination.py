@@ -19,7 +19,8 @@ def plain_distance(pattern, text) -> int:
     for symbol in pattern:
         above, row = row, [row[0] + 1]
         for position, other in enumerate(text):
-            row.append(min(above[position] + (symbol != other), above[position + 1] + 1, row[-1] + 1))
+            replaced = above[position] + (symbol != other)
+            row.append(min(replaced, above[position + 1] + 1, row[-1] + 1))
     return min(row)
 
 
@@ -52,7 +53,8 @@ def test_edits_are_forgiven_up_to_the_budget(spark):
 def test_awkward_rows_and_items(spark, awkward_rows):
     leak = page(1, 6)
     items = [(1, leak), (1, leak), (None, leak), (2, None), (3, ""), (4, "one"), (5, prose(99, 20))]
-    expected = [(r["doc_id"], [(None, 0), (1, 0)] * (leak in (r["text"] or ""))) for r in awkward_rows]
+    both = [(None, 0), (1, 0)]
+    expected = [(r["doc_id"], both if leak in (r["text"] or "") else []) for r in awkward_rows]
     assert_same_rows(matches(spark, awkward_rows, items), expected)
 
 
@@ -78,7 +80,12 @@ def test_tangled_texts_against_a_benchmark_in_shards(spark):
 
 def test_query_finds_the_quoted_items_and_little_else(spark, sample_dir, sample_rows):
     items = table_rows(sample_dir, "benchmark")
-    quoted = {(r["doc_id"], i["item_id"]) for r in sample_rows for i in items if i["text"] in r["text"]}
+    quoted = {
+        (row["doc_id"], item["item_id"])
+        for row in sample_rows
+        for item in items
+        if item["text"] in row["text"]
+    }
     result = benchmark_leaks(spark, sample_dir).collect()
     found = {(row.doc_id, item_id) for row in result for item_id in row.item_ids}
     assert len(result) == len(sample_rows)

@@ -31,7 +31,8 @@ def brute_force(rows: list[dict], window: int = 3) -> list[tuple]:
 
 
 def test_overlapping_windows_merge_and_shorter_repeats_stay(spark):
-    texts = ["a\nb\nc\nd", "x\na\nb\nc\nd\ny", "a\nb\nz\nc\nd", " b \n\nc\r\nd\n", "e\nf\ng\ne\nf\ng"]
+    texts = ["a\nb\nc\nd", "x\na\nb\nc\nd\ny", "a\nb\nz\nc\nd"]
+    texts += [" b \n\nc\r\nd\n", "e\nf\ng\ne\nf\ng"]
     docs = corpus(spark, numbered(texts))
     result = as_documents(remove_repeated_lines(docs))
     assert result.schema.names == docs.schema.names

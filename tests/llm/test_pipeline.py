@@ -4,11 +4,16 @@ import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from clickledger.llm import bpe
 from clickledger.llm.corpus import staged
-from tests.llm.support import SCHEMA, corpus, document, page, prose
+from clickledger.llm.simhash import near_duplicates
+from clickledger.llm.substring_dedup import remove_repeated_words
+from tests.llm.support import SCHEMA, corpus, document, numbered, page, prose
+from tests.support import assert_same_rows
 
 
 def test_each_stage_removes_its_own_kind(spark, vocabulary, tmp_path):
@@ -41,3 +46,15 @@ def test_stages_keep_the_columns_of_awkward_rows(spark, awkward_rows, sample_dir
     kept = [row.doc_id for row in docs.collect()]
     assert kept.count(20) == kept.count(None) == kept.count(16) == bool(awkward_rows)
     assert not {8, 9, 10, 11} & set(kept)
+
+
+@pytest.mark.parametrize("operator", [near_duplicates, remove_repeated_words])
+def test_tasks_that_die_midway_change_no_result(spark, operator):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("the executor is lost")
+
+    docs = corpus(spark, numbered(page(n % 5, 3) for n in range(15))).select(SCHEMA.names)
+    unlucky = operator(docs.mapInArrow(die_once, docs.schema))
+    assert_same_rows(unlucky.collect(), operator(docs).collect())

@@ -60,7 +60,8 @@ def test_boilerplate_goes_per_host_and_depleted_documents_with_it(spark):
 
 
 def test_a_line_must_also_exceed_its_share_of_the_host(spark):
-    rows = [document(n, prose(n, 60) + "\noften" * (n < 11) + "\nseldom" * (n < 10)) for n in range(50)]
+    footers = ["\noften\nseldom"] * 10 + ["\noften"] + [""] * 39
+    rows = [document(n, prose(n, 60) + footer) for n, footer in enumerate(footers)]
     verdicts = judge_documents(corpus(spark, rows), QualityRules(max_line_percent=20))
     assert {row.doc_id: row.removed_lines for row in verdicts.collect() if row.removed_lines} == {
         n: [1] for n in range(11)

@@ -1,14 +1,22 @@
 """Removal of passages from earlier documents, by hand and against brute force."""
 
 from hashlib import sha256
-from itertools import compress, groupby
+from itertools import compress
 
 import pytest
 
 from clickledger.llm.anchors import WorkSizes
 from clickledger.llm.queries import repeated_words
 from clickledger.llm.substring_dedup import remove_repeated_words
-from tests.llm.support import corpus, numbered, prose, rank, tangled_documents, words_of
+from tests.llm.support import (
+    corpus,
+    numbered,
+    prose,
+    rank,
+    removed_spans,
+    tangled_documents,
+    words_of,
+)
 from tests.support import assert_same_rows
 
 
@@ -20,9 +28,8 @@ def brute_force(rows: list[dict], window: int = 13) -> list[tuple]:
         for start in range(len(words) - window + 1):
             if first.setdefault(tuple(words[start : start + window]), rank(row)) < rank(row):
                 stays[start : start + window] = [False] * window
-        runs = [list(run) for kept, run in groupby(range(len(words)), stays.__getitem__) if not kept]
-        spans = [(run[0], run[-1] + 1) for run in runs]
-        result.append((row["doc_id"], len(words), spans, b" ".join(compress(words, stays)).decode()))
+        kept = b" ".join(compress(words, stays)).decode()
+        result.append((row["doc_id"], len(words), removed_spans(stays), kept))
     return result
 
 
@@ -34,7 +41,8 @@ def removal(spark, rows: list[dict], *arguments) -> list[tuple]:
 def test_a_window_is_found_wherever_it_lies_between_the_blocks(spark):
     original = prose(1, 400).split()
     quotes = [original[start : start + size] for size in (13, 12) for start in range(0, 350, 50)]
-    rows = numbered([" ".join(original), *(" \n".join([f"<{n}", *q]) for n, q in enumerate(quotes))])
+    quoting = (" \n".join([f"<{n}", *quote]) for n, quote in enumerate(quotes))
+    rows = numbered([" ".join(original), *quoting])
     spans = [found[2] for found in sorted(removal(spark, rows))]
     assert spans == [[]] + [[(1, 14)]] * 7 + [[]] * 7
 

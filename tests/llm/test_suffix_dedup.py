@@ -1,7 +1,7 @@
 """The merge of sorted runs, and removal of repeated bytes against brute force."""
 
 from hashlib import sha256
-from itertools import compress, groupby
+from itertools import compress
 from os.path import commonprefix
 
 import numpy as np
@@ -14,7 +14,7 @@ from clickledger.llm.anchors import WorkSizes
 from clickledger.llm.queries import repeated_bytes
 from clickledger.llm.sorted_runs import encode_run, merge_runs
 from clickledger.llm.suffix_dedup import remove_repeated_bytes
-from tests.llm.support import corpus, numbered, prose, rank, tangled_documents
+from tests.llm.support import corpus, numbered, prose, rank, removed_spans, tangled_documents
 from tests.support import assert_same_rows
 
 STRINGS = st.text("\0ab", max_size=6).map(str.encode)
@@ -33,15 +33,14 @@ def brute_force(rows: list[dict], length: int = 100) -> list[tuple]:
         for start in range(len(text) - length + 1):
             if first[text[start : start + length]] < (rank(row), start):
                 stays[start : start + length] = [False] * length
-        runs = [list(run) for kept, run in groupby(range(len(text)), stays.__getitem__) if not kept]
-        spans = [(run[0], run[-1] + 1) for run in runs]
-        result.append((row["doc_id"], len(text), spans, bytes(compress(text, stays))))
+        kept = bytes(compress(text, stays))
+        result.append((row["doc_id"], len(text), removed_spans(stays), kept))
     return result
 
 
 def removal(spark, rows: list[dict], *arguments) -> list[tuple]:
     result = remove_repeated_bytes(corpus(spark, rows), *arguments).collect()
-    return [(row.doc_id, row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept)) for row in result]
+    return [(*row[:2], list(map(tuple, row.spans)), bytes(row.kept)) for row in result]
 
 
 def merged(runs: list[list[bytes]]):
