@@ -1,5 +1,4 @@
-"""Quality rules: measure each text, strip the lines that its host repeats, reject what is left
-too thin."""
+"""Quality rules: measure each text, strip the lines that its host repeats, and reject thin ones."""
 
 import string
 from dataclasses import dataclass
@@ -22,7 +21,7 @@ from clickledger.llm.corpus import (
     without_lines,
 )
 from clickledger.llm.texts import Texts, Words, is_continuation, is_white_space, per_text
-from clickledger.operators.lookup import lookup
+from clickledger.operators.lookup import broadcast_if_small
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = b"#*$%&|<>"
@@ -113,11 +112,12 @@ def _boilerplate(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     lines = salted(profiles.select(*IDENTITY, "host", "content", F.inline("lines")), *IDENTITY)
     counts = summarize(lines, key, documents=F.count_distinct("content"))
     hosts = profiles.groupBy("host").agg(F.count_distinct("content").alias("host_documents"))
-    frequent = lookup(
-        counts.where(F.col("documents") > rules.max_line_documents),
-        staged(hosts.where(F.col("host_documents") > rules.max_line_documents), "host-sizes"),
-        "host",
-    ).where(100 * F.col("documents") > rules.max_line_percent * F.col("host_documents"))
+    hosts = staged(hosts.where(F.col("host_documents") > rules.max_line_documents), "host-sizes")
+    frequent = (
+        counts.where(F.col("documents") > rules.max_line_documents)
+        .join(broadcast_if_small(hosts), "host")
+        .where(100 * F.col("documents") > rules.max_line_percent * F.col("host_documents"))
+    )
     return (
         join_summary(lines, frequent, key)
         .groupBy(*IDENTITY)

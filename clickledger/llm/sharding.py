@@ -67,7 +67,10 @@ def _uniform(*columns: Column) -> Column:
 
 
 def _counted(rows: DataFrame, within: list[str], key: str) -> DataFrame:
-    """Each range's `count`, the rows `before` it, and the `total` of its ranking."""
+    """Each range's `count`, the rows `before` it, and the `total` of its ranking.
+
+    The windows see one row per range, however many rows a ranking has.
+    """
     ranking = Window.partitionBy(*within)
     counts = rows.groupBy(*within, key).count()
     before = F.sum("count").over(ranking.orderBy(key)) - F.col("count")
