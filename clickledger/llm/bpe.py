@@ -19,6 +19,8 @@ from clickledger.llm.vocabulary import Vocabulary, split_words
 from clickledger.operators.lookup import fits_broadcast
 
 _OFFSET_BYTES_PER_WORD = 8
+# Handing a row to Python costs far more than a join, so each row takes several ids through it.
+_IDS_PER_ROW = 8
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, common_bytes: int = 16 * 1024**2) -> DataFrame:
@@ -84,16 +86,25 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     spark = encoded.sparkSession
     limit_batches(spark)
-    pieces = spark.createDataFrame(
-        pa.table({"id": list(vocabulary.pieces), "piece": list(vocabulary.pieces.values())})
-    )
+    table = pa.table({"id": list(vocabulary.pieces), "piece": list(vocabulary.pieces.values())})
+    pieces = staged(spark.createDataFrame(table), "pieces")
     if not fits_broadcast(pieces):
         raise ValueError("the vocabulary is above the session's limit for broadcasts")
     others = encoded.drop("ids", "text").schema
     row = F.struct("*").withField("text", F.lit(False)).dropFields("ids")
-    rows = encoded.select(row.alias("row"), "ids").select("row", F.posexplode_outer("ids"))
-    joined = rows.join(F.broadcast(pieces), F.col("col") == F.col("id"), "left").select(
-        F.when(F.zeroifnull("pos") == 0, F.col("row")).alias("row"), "piece"
+    starts = F.sequence(F.lit(0), F.greatest(F.size("ids") - 1, F.lit(0)), F.lit(_IDS_PER_ROW))
+    runs = F.transform(
+        starts, lambda start: F.array(*(F.get("ids", start + n) for n in range(_IDS_PER_ROW)))
+    )
+    # With its input in a column of its own, the explosion is compiled and never copies `row`.
+    rows = encoded.select(row.alias("row"), runs.alias("runs"))
+    rows = rows.select("row", F.posexplode_outer("runs"))
+    for n in range(_IDS_PER_ROW):
+        nth = F.broadcast(pieces.toDF(f"id{n}", f"piece{n}"))
+        rows = rows.join(nth, F.get("col", n) == F.col(f"id{n}"), "left")
+    run_pieces = (F.coalesce(f"piece{n}", F.lit(b"")) for n in range(_IDS_PER_ROW))
+    joined = rows.select(
+        F.when(F.col("pos") == 0, F.col("row")).alias("row"), F.concat(*run_pieces).alias("piece")
     )
     texts = joined.mapInArrow(_concatenated, joined.schema)
     return texts.select(
