@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.llm.arrays import contents, lists, owner_of, portions
+from clickledger.llm.arrays import bounds_of, contents, lists, owner_of, portions
 from clickledger.llm.corpus import IDENTITY, identified, staged
 from clickledger.llm.texts import BATCH_BYTES, Texts, limit_batches, per_text, text_portions
 from clickledger.llm.vocabulary import Vocabulary, split_words
@@ -123,12 +123,19 @@ def _least_common_count(table: DataFrame, limit: int) -> int:
     return min(fitting, default=2**63 - 1)
 
 
+def _split(texts: pa.Array, specials: tuple) -> tuple[pa.Array, np.ndarray]:
+    """`split_words` in small portions, since it needs many bytes of memory per character."""
+    parts = [split_words(Texts.of(texts[rows]), specials) for rows in text_portions(texts, 2**18)]
+    words = pa.concat_arrays([words.cast(pa.binary()) for words, _ in parts])
+    return words, bounds_of(np.concatenate([np.diff(bounds) for _, bounds in parts]))
+
+
 def _word_counts(specials: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_portions(batch["text"], BATCH_BYTES):
-            words, _ = split_words(Texts.of(batch["text"][rows]), specials)
+            words, _ = _split(batch["text"][rows], specials)
             distinct, counts = pc.value_counts(words).flatten()
-            yield pa.record_batch({"word": distinct.cast(pa.binary()), "n": counts})
+            yield pa.record_batch({"word": distinct, "n": counts})
 
 
 def _encoded(vocabulary: Vocabulary, words: Texts) -> pa.Array:
@@ -142,8 +149,7 @@ def _rare_words(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_portions(batch["text"], BATCH_BYTES):
-            words, bounds = split_words(Texts.of(batch["text"][rows]), specials)
-            words = words.cast(pa.binary())
+            words, bounds = _split(batch["text"][rows], specials)
             is_rare = pc.invert(pc.is_in(words, common.value["word"]))
             rare = np.flatnonzero(is_rare.to_numpy(zero_copy_only=False))
             texts = owner_of(bounds, rare)
@@ -167,10 +173,8 @@ def _assembled(
     for batch in batches:
         frames = list(Texts.of(batch["text"]))
         for rows in portions(list(map(zstandard.frame_content_size, frames)), BATCH_BYTES):
-            texts = Texts.of(pa.array(map(decompress, frames[rows]), pa.large_binary()))
-            words, bounds = split_words(texts, specials)
-            found = pc.index_in(words.cast(pa.binary()), common.value["word"])
-            entries = found.fill_null(-1).to_numpy().copy()
+            words, bounds = _split(pa.array(map(decompress, frames[rows]), pa.binary()), specials)
+            entries = pc.index_in(words, common.value["word"]).fill_null(-1).to_numpy().copy()
             rare = batch["rare"][rows]
             positions, rare_ids = rare.flatten().flatten()
             origins = np.repeat(bounds[:-1], rare.value_lengths().fill_null(0).to_numpy())
