@@ -45,7 +45,8 @@ def test_awkward_rows_with_few_or_no_broadcast_words(
     spark, library, vocabulary, awkward_rows, common_bytes
 ):
     encoded = bpe.encode(corpus(spark, awkward_rows), vocabulary, common_bytes)
-    decoded = bpe.decode(encoded.withColumn("piece", F.col("ids")), vocabulary)
+    decoded = bpe.decode(encoded.withColumn("piece", F.to_json("ids")), vocabulary)
+    decoded = decoded.withColumn("piece", F.from_json("piece", "array<int>"))
     expected = [(r["doc_id"], ids_of(library, r["text"]), r["text"] or "") for r in awkward_rows]
     assert_same_rows(decoded.collect(), expected)
 
