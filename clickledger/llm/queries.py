@@ -35,6 +35,16 @@ def standard_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return Vocabulary.load(os.path.join(folder, VOCABULARY_FILE))
 
 
+def with_digests(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Replace token `ids` by their number, their digest, and that of the text they decode to."""
+    digests = {
+        "n_tokens": F.size("ids").cast("long"),
+        "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
+    }
+    decoded = bpe.decode(encoded.withColumns(digests), vocabulary)
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the three-line windows that stood earlier."""
     return remove_repeated_lines(read(spark, data_dir, "documents")).select(
@@ -61,15 +71,7 @@ def token_round_trip(
 ) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text that they decode to."""
     vocabulary = standard_vocabulary(tokenizer_dir)
-    encoded = bpe.encode(read(spark, data_dir, "documents"), vocabulary).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
-        }
-    )
-    return bpe.decode(encoded, vocabulary).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
-    )
+    return with_digests(bpe.encode(read(spark, data_dir, "documents"), vocabulary), vocabulary)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
