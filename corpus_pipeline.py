@@ -6,6 +6,8 @@ ids, languages and sources pass through; null and empty texts go in the first st
 rows in the third. Long texts are processed whole, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ from clickledger.llm.corpus import as_documents, read, staged
 from clickledger.llm.decontamination import find_contamination
 from clickledger.llm.line_dedup import remove_repeated_lines
 from clickledger.llm.quality import apply_quality_rules
-from clickledger.llm.queries import standard_vocabulary
+from clickledger.llm.queries import standard_vocabulary, with_digests
 from clickledger.llm.simhash import drop_near_duplicates
+from clickledger.session import session_builder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +44,10 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def tokenization(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `doc_id`, its token `ids` and their number, `n_tokens`."""
-    encoded = bpe.encode(docs, standard_vocabulary())
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """Each document's token `ids`, their number, and digests of them and of their decoding."""
+    vocabulary = standard_vocabulary()
+    encoded = bpe.encode(docs, vocabulary).withColumn("tokens", F.col("ids"))
+    return with_digests(encoded, vocabulary).withColumnRenamed("tokens", "ids")
 
 
 STAGES = [
@@ -51,7 +55,7 @@ STAGES = [
     ("line_dedup", line_dedup),
     ("simhash_near_dedup", near_dedup),
     ("benchmark_decontamination", decontamination),
-    ("bpe_encoding", tokenization),
+    ("bpe_encoding_and_decoding", tokenization),
 ]
 
 
@@ -61,3 +65,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folder that the command line names, and write its result."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the token ids")
+    options = parser.parse_args()
+    spark = session_builder("corpus pipeline").getOrCreate()
+    run(spark, options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
