@@ -147,12 +147,18 @@ class DatabaseTable:
         return row_count
 
     @classmethod
-    def replace_all(cls, spark: SparkSession, url: str, contents: Mapping[str, DataFrame]) -> None:
-        """Give several tables of one database new rows, all in one transaction."""
+    def replace_all(
+        cls, spark: SparkSession, url: str, contents: Mapping[str, DataFrame], split_by: str
+    ) -> None:
+        """Give several tables of one database new rows, all in one transaction.
+
+        New tables that have the column `split_by` get an index on it.
+        """
         with ExitStack() as stack:
             statements = []
             for name, rows in contents.items():
-                table = cls(spark, f"{url}#{name}")
+                column = split_by if split_by in rows.columns else None
+                table = cls(spark, f"{url}#{name}", split_by=column)
                 move_rows, _ = stack.enter_context(table._staging(rows))
                 statements += [f"DELETE FROM {name}", move_rows]
             table._execute(*statements)

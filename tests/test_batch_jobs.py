@@ -73,7 +73,7 @@ def test_polling_follows_log_and_master_and_outlives_a_failure(spark, tmp_path,
 
 def test_a_load_shows_five_of_its_events(spark, odd_data, capsys):
     batch.batch_incremental_load(spark, odd_data)
-    assert capsys.readouterr().err.count("\n|20") == 5
+    assert len(re.findall(r"\n\| *2025-03-", capsys.readouterr().err)) == 5
 
 
 def test_a_replayed_poll_takes_three_spark_jobs(spark, tmp_path, target):
