@@ -3,7 +3,7 @@
 import pytest
 
 from clickledger.llm.queries import standard_vocabulary
-from tests.llm.support import odd_documents
+from tests.llm.support import numbered, odd_documents
 from tests.support import sample_data, table_rows
 
 
@@ -19,10 +19,11 @@ def sample_rows(sample_dir) -> list[dict]:
     return table_rows(sample_dir, "documents")
 
 
-@pytest.fixture(scope="session", params=["odd", "empty"])
+@pytest.fixture(scope="session", params=["odd", "blank", "empty"])
 def awkward_rows(request) -> list[dict]:
-    """The odd documents, and none at all, in turn."""
-    return odd_documents() if request.param == "odd" else []
+    """The odd documents, documents without a word, and none at all, in turn."""
+    corpora = {"odd": odd_documents(), "blank": numbered([None, "", " \n"]), "empty": []}
+    return corpora[request.param]
 
 
 @pytest.fixture(scope="session")

@@ -12,7 +12,7 @@ from clickledger.llm import bpe
 from clickledger.llm.corpus import staged
 from clickledger.llm.simhash import near_duplicates
 from clickledger.llm.substring_dedup import remove_repeated_words
-from tests.llm.support import SCHEMA, corpus, document, numbered, page, prose
+from tests.llm.support import SCHEMA, corpus, document, numbered, page, prose, words_of
 from tests.support import assert_same_rows
 
 
@@ -44,7 +44,8 @@ def test_stages_keep_the_columns_of_awkward_rows(spark, awkward_rows, sample_dir
         assert docs.dtypes == given.dtypes
         docs = staged(stage(spark, docs, str(tmp_path)), name)
     kept = [row.doc_id for row in docs.collect()]
-    assert kept.count(20) == kept.count(None) == kept.count(16) == bool(awkward_rows)
+    has_prose = any(words_of(row["text"]) for row in awkward_rows)
+    assert kept.count(20) == kept.count(None) == kept.count(16) == has_prose
     assert not {8, 9, 10, 11} & set(kept)
 
 
