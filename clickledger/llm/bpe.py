@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.llm.arrays import bounds_of, contents, lists, owner_of, portions
-from clickledger.llm.corpus import IDENTITY, identified, staged
+from clickledger.llm.corpus import IDENTITY, identified, is_top, staged
 from clickledger.llm.texts import BATCH_BYTES, Texts, limit_batches, per_text, text_portions
 from clickledger.llm.vocabulary import Vocabulary, split_words
 from clickledger.operators.lookup import fits_broadcast
@@ -36,7 +36,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_bytes: int = 16 * 102
     """
     spark, specials = docs.sparkSession, tuple(vocabulary.specials)
     table = staged(word_table(docs, vocabulary), "word-table")
-    is_common = F.col("n") >= _least_common_count(table, common_bytes)
+    size = F.octet_length("word") + F.octet_length("ids") + _OFFSET_BYTES_PER_WORD
+    is_common = is_top(table, F.col("n"), size, common_bytes)
     common = spark.sparkContext.broadcast(
         table.where(is_common).select("word", "ids").toArrow().combine_chunks()
     )
@@ -113,16 +114,6 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
-def _least_common_count(table: DataFrame, limit: int) -> int:
-    """The count from which words are broadcast, so that together they fit in `limit` bytes."""
-    size = F.octet_length("word") + F.octet_length("ids") + _OFFSET_BYTES_PER_WORD
-    levels = table.groupBy(F.floor(8 * F.log2("n"))).agg(F.min("n").alias("n"), F.sum(size))
-    levels = sorted(levels.collect(), reverse=True)
-    totals = accumulate(level[-1] for level in levels)
-    fitting = (level.n for level, total in zip(levels, totals, strict=True) if total <= limit)
-    return min(fitting, default=2**63 - 1)
-
-
 def _split(texts: pa.Array, specials: tuple) -> tuple[pa.Array, np.ndarray]:
     """`split_words` in small portions, since it needs many bytes of memory per character."""
     parts = [split_words(Texts.of(texts[rows]), specials) for rows in text_portions(texts, 2**18)]

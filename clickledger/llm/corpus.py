@@ -1,6 +1,7 @@
 """DataFrame steps that the corpus operators share: identity, staging, salting and rewriting."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,18 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
         return materialized(rows, label)
 
 
+def is_top(rows: DataFrame, measure: Column, size: Column, limit: int) -> Column:
+    """A condition for the rows with the greatest positive `measure` that together fit in `limit`.
+
+    It proves a bound for a broadcast, from sums for a few hundred levels of the measure at most.
+    """
+    levels = rows.groupBy(F.floor(8 * F.log2(measure))).agg(F.min(measure), F.sum(size)).collect()
+    levels.sort(reverse=True)
+    totals = accumulate(level[2] for level in levels)
+    fitting = [level[1] for level, total in zip(levels, totals, strict=True) if total <= limit]
+    return measure >= min(fitting) if fitting else F.lit(False)
+
+
 def salted(rows: DataFrame, *by: str) -> DataFrame:
     """Add a `salt` that deals the rows of any one key over all partitions, by the columns `by`."""
     partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))

@@ -23,6 +23,7 @@ from clickledger.llm.corpus import (
     IDENTITY,
     as_documents,
     identified,
+    is_top,
     join_summary,
     salted,
     staged,
@@ -48,9 +49,7 @@ def fingerprint(text: Column, shingle_words: int = 4) -> Column:
     return per_text(text, partial(_fingerprints, shingle_words), "long")
 
 
-def near_duplicates(
-    docs: DataFrame, shingle_words: int = 4, radius: int = 4, tree_size: int = 4096
-) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most `radius` bits.
 
     Returns `doc_id`, `fingerprint`, `component_id` (the smallest `doc_id` of the group),
@@ -66,9 +65,9 @@ def near_duplicates(
     prints = salted(staged(prints, "fingerprints"), *IDENTITY)
     document = F.struct(*IDENTITY, "doc_id")
     distinct = staged(summarize(prints, ["fingerprint"], first=F.min(document)), "distinct-prints")
-    labels = connected_components(links(distinct.select("fingerprint"), radius, tree_size))
-    linked = salted(distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint"), "fingerprint")
-    linked = staged(linked.drop("salts"), "linked-prints")
+    labels = connected_components(links(distinct.select("fingerprint"), radius))
+    linked = distinct.drop("salts").join(labels.toDF("fingerprint", "label"), "fingerprint")
+    linked = salted(staged(linked, "linked-prints"), "fingerprint")
     leaders = join_summary(linked, summarize(linked, ["label"], leader=F.min("first")), ["label"])
     groups = distinct.join(leaders.select("fingerprint", "leader"), "fingerprint", "left")
     leader = F.coalesce("leader", "first")
@@ -89,12 +88,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     return as_documents(rows.withColumn("repeat", among_repeats).where("repeat = 1"))
 
 
-def links(distinct: DataFrame, radius: int, tree_size: int) -> DataFrame:
+def links(
+    distinct: DataFrame, radius: int, tree_size: int = 4096, broadcast_bytes: int = 2 * 1024**2
+) -> DataFrame:
     """Pairs (`a`, `b`) that connect distinct fingerprints just as all pairs within `radius` would.
 
     A shard of more than `tree_size` members gets several trees, each searched by the members of
-    itself and the later ones, so no task holds a whole shard. The trees are broadcast if they fit
-    the session's limit; beyond it, a join takes each to the tasks that search it.
+    itself and the later ones, so no task holds a whole shard. The largest trees have the most
+    searchers and are broadcast, up to `broadcast_bytes`. A shuffle takes the others to theirs,
+    since the fingerprints of a whole corpus must not pass through one machine.
     """
     limit_batches(distinct.sparkSession)
     masks = shard_masks(distinct.count(), radius)
@@ -112,13 +114,14 @@ def links(distinct: DataFrame, radius: int, tree_size: int) -> DataFrame:
         "shard-trees",
     )
     queries = trees.select("shard", F.col("part").alias("own"), F.col("tree").alias("queries"))
-    return (
-        queries.hint("rebalance")
-        .join(broadcast_if_small(trees), "shard")
-        .where("part <= own")
-        .select("queries", "tree")
-        .mapInArrow(partial(_spanning_links, radius), "a long, b long")
-    )
+    size = F.octet_length("tree")
+    is_large = is_top(trees, size, size, broadcast_bytes)
+    searches = queries.hint("rebalance").join(F.broadcast(trees.where(is_large)), "shard")
+    searches = searches.unionByName(queries.join(trees.where(~is_large), "shard"))
+    searches = searches.where("part <= own").select("queries", "tree")
+    found = searches.mapInArrow(partial(_spanning_links, radius), "a long, b long")
+    # A task that runs again may choose other links, so a shuffle must never mix its attempts.
+    return staged(found, "near-links")
 
 
 def shard_masks(n_fingerprints: int, radius: int) -> list[int]:

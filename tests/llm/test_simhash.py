@@ -13,13 +13,14 @@ from clickledger.llm.components import connected_components
 from clickledger.llm.queries import simhash_groups
 from clickledger.llm.simhash import drop_near_duplicates, links, near_duplicates, shard_masks
 from tests.llm.support import corpus, odd_documents, rank, words_of
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows
 
 
 def plain_fingerprint(text: str | None) -> int:
     words = [word.lower() for word in words_of(text)]
     starts = range(max(len(words) - 3, bool(words)))
-    hashes = np.array([xxhash.xxh64_intdigest(b" ".join(words[i : i + 4]), 42) for i in starts], "u8")
+    shingles = (b" ".join(words[start : start + 4]) for start in starts)
+    hashes = np.array([xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -80,12 +81,10 @@ def test_any_four_differences_spare_one_mask(n_fingerprints):
         assert any(not mask & difference for mask in masks)
 
 
-@pytest.mark.parametrize("limit", [10, 10**8])
-def test_crowded_shards_lose_no_link_whether_broadcast_or_not(spark, limit_broadcasts, limit):
-    limit_broadcasts(limit)
+@pytest.mark.parametrize("broadcast_bytes", [0, 10_000, 10**8])
+def test_crowded_shards_lose_no_link_however_many_trees_are_broadcast(spark, broadcast_bytes):
     values = clustered_fingerprints(600)
-    found = links(spark.createDataFrame(zip(values), "fingerprint long"), 4, tree_size=20)
-    assert ("BroadcastHashJoin" in physical_plan(found)) == (limit > 10)
+    found = links(spark.createDataFrame(zip(values), "fingerprint long"), 4, 20, broadcast_bytes)
     near = (pair for pair in combinations(values, 2) if distance(*pair) <= 4)
     assert groups_of(found.collect()) == groups_of(near)
 
