@@ -7,6 +7,7 @@ operator compares their real text. Equal hashes of different anchors cost time,
 """
 
 import math
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -14,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clickledger.llm.arrays import (
@@ -23,6 +24,7 @@ from clickledger.llm.arrays import (
     contents,
     hashes_of,
     is_later,
+    lists,
     portions,
     ranges,
     run_bounds,
@@ -31,7 +33,8 @@ from clickledger.llm.corpus import staged
 from clickledger.llm.packs import Pack, addressed, map_packs, span_notes
 
 STRETCH = np.dtype([("hash", "u8"), ("anchor", "i4"), ("start", "i4"), ("end", "i4")])
-CARGO = "bucket long, cargo binary"
+# What a bucket gets: an operator's own bytes, or span notes that are already settled for a `pack`.
+CARGO = "bucket int, cargo binary, pack long"
 
 _NOTES = "pack long, notes array<long>"
 # An entry's 32 bits: a hash, whether the anchor is indexed, and the logarithm of its count.
@@ -39,6 +42,7 @@ _HASH_BITS, _COUNT_BITS = 27, 4
 _FLAG_BITS = _COUNT_BITS + 1
 _ENTRIES_PER_BUCKET = 1_000_000
 _STRETCHES_AT_ONCE = 65_536
+_MOST_TASKS = 100_000
 
 
 @dataclass(frozen=True)
@@ -83,7 +87,8 @@ class Router:
         def outcome(copies: np.ndarray, rest: np.ndarray) -> tuple:
             spans = span_notes(copies["start"], copies["end"]).tobytes()
             buckets = (rest["hash"] >> np.uint64(32)).astype(np.int64) % self.buckets
-            return cargo_rows([-1 - pack.number], [spans]), rest, buckets
+            own_bucket = zlib.crc32(pack.number.to_bytes(8)) % self.buckets
+            return cargo_rows([own_bucket], [spans], pack.number), rest, buckets
 
         for first in range(0, len(stretches), _STRETCHES_AT_ONCE):
             some = stretches[first : first + _STRETCHES_AT_ONCE]
@@ -119,12 +124,12 @@ def find_shared_anchors(
     n_bytes = packs.agg(F.sum("n_bytes")).first()[0] or 0
     key_buckets = 1 + int(n_bytes * anchors_per_byte / _ENTRIES_PER_BUCKET)
     entries = map_packs(
-        packs, partial(_entries, anchors_of, key_buckets), "bucket long, pack long, entries binary"
+        packs, partial(_entries, anchors_of, key_buckets), "bucket int, pack long, entries binary"
     )
-    shared = staged(
-        entries.groupBy("bucket").applyInArrow(lambda rows: _shared(rows, sizes.crowd), _NOTES),
-        "shared-anchors",
+    shared = _by_bucket(entries, key_buckets).applyInArrow(
+        lambda rows: _shared(rows, sizes.crowd), _NOTES
     )
+    shared = staged(shared, "shared-anchors")
     notes = shared.select(F.explode("notes").alias("note"))
     n_stretches = notes.agg(F.sum(1 + F.col("note") % 2 * window)).first()[0] or 0
     buckets = max(
@@ -135,24 +140,31 @@ def find_shared_anchors(
     return shared, Router(window, key_buckets, buckets)
 
 
-def cargo_rows(buckets: list[int], cargoes: list[bytes]) -> pa.RecordBatch:
+def cargo_rows(buckets: list[int], cargoes: list[bytes], pack: int | None = None) -> pa.RecordBatch:
     """Rows of `CARGO`."""
-    return pa.record_batch(
-        {"bucket": pa.array(buckets, pa.int64()), "cargo": pa.array(cargoes, pa.binary())}
-    )
+    schema = pa.schema({"bucket": pa.int32(), "cargo": pa.binary(), "pack": pa.int64()})
+    return pa.record_batch([buckets, cargoes, [pack] * len(cargoes)], schema)
 
 
-def compare_in_buckets(cargo: DataFrame, compare: Callable[[list[bytes]], pa.Table]) -> DataFrame:
+def compare_in_buckets(
+    cargo: DataFrame, router: Router, compare: Callable[[list[bytes]], pa.Table]
+) -> DataFrame:
     """The span notes that `compare` finds in each bucket, and those that the router settled."""
 
     def spans(rows: pa.Table) -> pa.Table:
-        bucket, cargoes = rows["bucket"][0].as_py(), rows["cargo"].to_pylist()
-        if bucket >= 0:
-            return compare(cargoes)
-        settled = np.frombuffer(b"".join(cargoes), np.int64)
-        return addressed(np.full(len(settled), -1 - bucket), settled)
+        settled = rows.filter(rows["pack"].is_valid())
+        notes = lists(*contents(settled["cargo"].combine_chunks(), np.int64))
+        found = [pa.table({"pack": settled["pack"], "notes": notes})]
+        if cargoes := rows["cargo"].filter(rows["pack"].is_null()).to_pylist():
+            found.append(compare(cargoes))
+        return pa.concat_tables(found)
+
+    return staged(_by_bucket(cargo, router.buckets).applyInArrow(spans, _NOTES), "repeated-spans")
+
 
-    return staged(cargo.groupBy("bucket").applyInArrow(spans, _NOTES), "repeated-spans")
+def _by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
+    """Buckets are of equal size, so they are dealt to tasks in turn and not by hash."""
+    return rows.repartitionById(min(buckets, _MOST_TASKS), "bucket").groupBy("bucket")
 
 
 def _keys(hashes: np.ndarray, key_buckets: int) -> np.ndarray:
@@ -170,7 +182,7 @@ def _entries(anchors_of: Callable, key_buckets: int, packs: Iterator[Pack]) -> I
         bounds = run_bounds(entries >> 32)
         yield pa.record_batch(
             {
-                "bucket": entries[bounds[:-1]] >> 32,
+                "bucket": (entries[bounds[:-1]] >> 32).astype(np.int32),
                 "pack": np.full(len(bounds) - 1, pack.number),
                 "entries": binaries(entries.astype(np.uint32), bounds).cast(pa.binary()),
             }

@@ -79,7 +79,7 @@ def remove_repeated_words(
         packs, partial(_blocks_and_probes, window), _WORDS_PER_BYTE, window, sizes
     )
     surroundings = map_packs(packs, partial(_surroundings, router), CARGO, hits)
-    spans = compare_in_buckets(surroundings, partial(_extend, window))
+    spans = compare_in_buckets(surroundings, router, partial(_extend, window))
     result = map_packs(packs, _cut, f"doc_id long, n_words long, spans {SPANS}, text binary", spans)
     return result.withColumn("text", F.col("text").cast("string"))
 

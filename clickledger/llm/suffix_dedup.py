@@ -96,7 +96,7 @@ def remove_repeated_bytes(
         packs, partial(_anchor_hashes, shape), 2 / (shape.reach + 2), length, sizes
     )
     runs = map_packs(packs, partial(_sorted_runs, shape, router), CARGO, shared)
-    spans = compare_in_buckets(runs, partial(_repeats, shape))
+    spans = compare_in_buckets(runs, router, partial(_repeats, shape))
     return map_packs(packs, _cut, f"doc_id long, n_bytes long, spans {SPANS}, kept binary", spans)
 
 
