@@ -40,7 +40,6 @@ _NOTES = "pack long, notes array<long>"
 # An entry's 32 bits: a hash, whether the anchor is indexed, and the logarithm of its count.
 _HASH_BITS, _COUNT_BITS = 27, 4
 _FLAG_BITS = _COUNT_BITS + 1
-_ENTRIES_PER_BUCKET = 1_000_000
 _STRETCHES_AT_ONCE = 65_536
 _MOST_TASKS = 100_000
 
@@ -50,7 +49,8 @@ class WorkSizes:
     """How the search for repeats is divided. No result depends on these."""
 
     pack_bytes: int = 4 * 1024**2
-    # About this many stretches are compared together.
+    # About this many hashes of anchors, and this many stretches, are compared together.
+    bucket_anchors: int = 1_000_000
     bucket_stretches: int = 100_000
     # The windows of an anchor that occurs about this often are dealt out one by one.
     crowd: int = 8192
@@ -70,19 +70,27 @@ class Router:
         stretches: np.ndarray,
         cut: Callable[[np.ndarray, np.ndarray], Iterator[bytes]],
         order_of: Callable[[np.ndarray], np.ndarray],
+        send_ties: bool = True,
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Yield, in portions: what is settled as `CARGO`, the other stretches, and their buckets.
 
         A stretch whose text stands earlier in the same pack is settled here, so copies are never
         sent on. A crowded anchor's stretches are split into windows, each dealt by its own text.
+        Without `send_ties`, only one of the equal stretches that tie in order is sent, and the
+        caller must apply its result to the others.
         """
         shared = pc.index_in(_keys(stretches["hash"], self.key_buckets), pa.array(pack.notes >> 1))
         stretches = stretches[shared.is_valid().to_numpy(zero_copy_only=False)]
         is_crowded = (pack.notes[shared.drop_null().to_numpy()] & 1).astype(bool)
 
-        def are_copies(some: np.ndarray) -> np.ndarray:
-            texts = pa.array(list(cut(some["start"], some["end"])), pa.large_binary())
-            return is_later(codes_of(texts), order_of(some["start"]))
+        def sift(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            texts = codes_of(pa.array(list(cut(some["start"], some["end"])), pa.large_binary()))
+            is_copy = is_later(texts, order_of(some["start"]))
+            is_sent = ~is_copy
+            if not send_ties:
+                alike = (texts * self.window + some["anchor"] - some["start"])[is_sent]
+                is_sent[~is_copy] = ~is_later(codes_of(alike), np.arange(len(alike)))
+            return is_copy, is_sent
 
         def outcome(copies: np.ndarray, rest: np.ndarray) -> tuple:
             spans = span_notes(copies["start"], copies["end"]).tobytes()
@@ -92,13 +100,12 @@ class Router:
 
         for first in range(0, len(stretches), _STRETCHES_AT_ONCE):
             some = stretches[first : first + _STRETCHES_AT_ONCE]
-            crowded, copy = is_crowded[first : first + _STRETCHES_AT_ONCE], are_copies(some)
-            yield outcome(some[copy], some[~copy & ~crowded])
-            for windows in self._windows(some[~copy & crowded]):
-                repeats = are_copies(windows)
-                rest = windows[~repeats]
+            crowded, (copy, sent) = is_crowded[first : first + _STRETCHES_AT_ONCE], sift(some)
+            yield outcome(some[copy], some[sent & ~crowded])
+            for windows in self._windows(some[sent & crowded]):
+                repeats, rest = (windows[chosen] for chosen in sift(windows))
                 rest["hash"] = hashes_of(cut(rest["start"], rest["end"]))
-                yield outcome(windows[repeats], rest)
+                yield outcome(repeats, rest)
 
     def _windows(self, stretches: np.ndarray) -> Iterator[np.ndarray]:
         counts = stretches["end"] - stretches["start"] - self.window + 1
@@ -122,7 +129,7 @@ def find_shared_anchors(
     shared if it is indexed somewhere and occurs somewhere else too.
     """
     n_bytes = packs.agg(F.sum("n_bytes")).first()[0] or 0
-    key_buckets = 1 + int(n_bytes * anchors_per_byte / _ENTRIES_PER_BUCKET)
+    key_buckets = 1 + int(n_bytes * anchors_per_byte / sizes.bucket_anchors)
     entries = map_packs(
         packs, partial(_entries, anchors_of, key_buckets), "bucket int, pack long, entries binary"
     )

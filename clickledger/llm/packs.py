@@ -57,7 +57,7 @@ class Cover:
     @classmethod
     def of(cls, notes: np.ndarray, bounds: np.ndarray) -> "Cover":
         """Merge the `span_notes` that overlap or touch within a document."""
-        starts, ends = np.divmod(np.sort(notes), 2**32)
+        starts, ends = spans_of(np.sort(notes))
         ends = np.maximum.accumulate(ends)
         breaks = np.ones(len(notes) + 1, bool)
         breaks[1:-1] = (starts[1:] > ends[:-1]) | (np.diff(owner_of(bounds, starts)) > 0)
@@ -121,6 +121,11 @@ def span_notes(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return starts.astype(np.int64) * 2**32 + ends
 
 
+def spans_of(notes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends in `span_notes`."""
+    return np.divmod(notes, 2**32)
+
+
 def _packed(pack_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_portions(batch["text"], pack_bytes):

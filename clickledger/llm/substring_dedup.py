@@ -47,6 +47,7 @@ from clickledger.llm.packs import (
     addressed,
     map_packs,
     span_notes,
+    spans_of,
     write_packs,
 )
 from clickledger.llm.texts import SPACE, Words
@@ -80,7 +81,8 @@ def remove_repeated_words(
     )
     surroundings = map_packs(packs, partial(_surroundings, router), CARGO, hits)
     spans = compare_in_buckets(surroundings, router, partial(_extend, window))
-    result = map_packs(packs, _cut, f"doc_id long, n_words long, spans {SPANS}, text binary", spans)
+    schema = f"doc_id long, n_words long, spans {SPANS}, text binary"
+    result = map_packs(packs, partial(_cut, window), schema, spans)
     return result.withColumn("text", F.col("text").cast("string"))
 
 
@@ -115,7 +117,7 @@ def _surroundings(router: Router, packs: Iterator[Pack]) -> Iterator[pa.RecordBa
         cut = partial(_cut_words, words.data.tobytes(), words.offsets)
         rank_of = partial(_ranks, pack, words)
         stretches, _ = _probes(router.window, words)
-        for settled, rest, buckets in router.route(pack, stretches, cut, rank_of):
+        for settled, rest, buckets in router.route(pack, stretches, cut, rank_of, send_ties=False):
             yield settled
             rest, buckets = rest[np.argsort(buckets, kind="stable")], np.sort(buckets)
             hits, bounds = np.empty(len(rest), _HIT), run_bounds(buckets)
@@ -131,8 +133,8 @@ def _surroundings(router: Router, packs: Iterator[Pack]) -> Iterator[pa.RecordBa
 def _extend(window: int, cargoes: list[bytes]) -> pa.Table:
     """For each hit of a bucket, the span of the windows around it that an earlier document has."""
     hits, data = (np.concatenate(column) for column in zip(*map(_decode, cargoes), strict=True))
-    codes = codes_of(binaries(data, np.append(0, np.flatnonzero(data == SPACE) + 1)))
-    windows = np.lib.stride_tricks.sliding_window_view(codes.astype(np.int32), window)
+    words = binaries(data, np.append(0, np.flatnonzero(data == SPACE) + 1))
+    windows = _coded_windows(words, window)
     before, after = hits["anchor"] - hits["start"], hits["end"] - hits["anchor"]
     blocks = bounds_of(before + after)[:-1] + before
     most, least = np.full(len(hits), -1), np.full(len(hits), window)
@@ -144,6 +146,28 @@ def _extend(window: int, cargoes: list[bytes]) -> pa.Table:
     return addressed(hits["pack"][most >= 0], spans[most >= 0])
 
 
+def _with_own_repeats(window: int, pack: Pack, words: Words) -> np.ndarray:
+    """A pack's span notes, with the places where a document repeats a window that was found.
+
+    Those were not sent, so that a text which says one thing over and over cannot flood a bucket.
+    """
+    starts, ends = spans_of(pack.notes)
+    found, ranks = np.append(starts, ends - window), pack.ranks()
+    counts = words.window_counts(window) * np.isin(ranks, _ranks(pack, words, found))
+    if not counts.any():
+        return pack.notes
+    places, ranks = ranges(words.bounds[:-1], counts), np.repeat(ranks, counts)
+    codes = codes_of(_coded_windows(words.strings(), window)[places])
+    alike = codes_of(codes * len(places) + codes_of(ranks))
+    repeated = places[np.isin(alike, alike[np.searchsorted(places, found)])]
+    return span_notes(repeated, repeated + window)
+
+
+def _coded_windows(words: pa.Array, window: int) -> np.ndarray:
+    """Row i holds numbers for the `window` words from word i on."""
+    return np.lib.stride_tricks.sliding_window_view(codes_of(words).astype(np.int32), window)
+
+
 def _encode(hits: np.ndarray, texts: Iterator[bytes]) -> bytes:
     count = len(hits).to_bytes(_COUNT_BYTES)
     return zstandard.compress(b"".join([count, hits.tobytes(), *texts]), 1)
@@ -165,10 +189,10 @@ def _cut_words(
     return cut_out(raw, offsets[starts], offsets[ends])
 
 
-def _cut(packs: Iterator[Pack]) -> Iterator[pa.RecordBatch]:
+def _cut(window: int, packs: Iterator[Pack]) -> Iterator[pa.RecordBatch]:
     for pack in packs:
         words = pack.texts.words()
-        cover = Cover.of(pack.notes, words.bounds)
+        cover = Cover.of(_with_own_repeats(window, pack, words), words.bounds)
         kept = cover.remainders(partial(_cut_words, words.data.tobytes(), words.offsets))
         yield pa.record_batch(
             {

@@ -47,6 +47,11 @@ def test_a_window_is_found_wherever_it_lies_between_the_blocks(spark):
     assert spans == [[]] + [[(1, 14)]] * 7 + [[]] * 7
 
 
+def test_texts_that_say_one_thing_over_and_over(spark):
+    rows = numbered(["tra la " * 100_000, "oh " + "la tra " * 100_000 + "oh"])
+    assert [found[2] for found in sorted(removal(spark, rows))] == [[], [(1, 200_001)]]
+
+
 def test_awkward_rows(spark, awkward_rows):
     assert_same_rows(removal(spark, awkward_rows), brute_force(awkward_rows))
 
@@ -54,7 +59,7 @@ def test_awkward_rows(spark, awkward_rows):
 @pytest.mark.parametrize(("window", "crowd"), [(1, 10**6), (8, 10**6), (13, 10**6), (13, 16)])
 def test_tangled_repeats_in_many_packs_and_buckets(spark, window, crowd):
     rows = tangled_documents(window, ["a ", "b\n"], 90)
-    sizes = WorkSizes(pack_bytes=500, bucket_stretches=200, crowd=crowd)
+    sizes = WorkSizes(pack_bytes=500, bucket_anchors=200, bucket_stretches=200, crowd=crowd)
     assert_same_rows(removal(spark, rows, window, sizes), brute_force(rows, window))
 
 

@@ -85,7 +85,7 @@ def test_awkward_rows(spark, awkward_rows):
 def test_tangled_repeats_in_many_packs_and_buckets(spark, length, crowd):
     tokens = ["a", "b", "\0", "é"] if length < 100 else [prose(seed, 6) for seed in range(4)]
     rows = tangled_documents(length, tokens[: 2 + length % 3], 120 if length < 100 else 12)
-    sizes = WorkSizes(pack_bytes=500, bucket_stretches=200, crowd=crowd)
+    sizes = WorkSizes(pack_bytes=500, bucket_anchors=200, bucket_stretches=200, crowd=crowd)
     assert_same_rows(removal(spark, rows, length, sizes), brute_force(rows, length))
 
 
