@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.llm.corpus import staged
-from clickledger.operators.lookup import broadcast_if_small
 from clickledger.session import SHUFFLE_PARTITIONS
 
 _LEAST_RANGES = 4096
@@ -79,6 +78,7 @@ def _counted(rows: DataFrame, within: list[str], key: str) -> DataFrame:
 
 
 def _ranked(rows: DataFrame, counts: DataFrame, keys: list[str], order: list) -> DataFrame:
+    """Add each row's `rank` from 0. Window and join have the same keys, so one shuffle serves."""
     in_range = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
-    numbered = rows.withColumn("in_range", in_range).join(broadcast_if_small(counts), keys)
+    numbered = rows.withColumn("in_range", in_range).join(counts, keys)
     return numbered.withColumn("rank", F.col("before") + F.col("in_range"))
