@@ -178,6 +178,8 @@ def _assembled(
 
 def _concatenated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the pieces from one `row` up to the next. The last row may go on in the next batch."""
+    # This worker runs beside the one that encodes, so it gives back what earlier tasks left it.
+    pa.default_memory_pool().release_unused()
     open_row, open_text = None, []
     for batch in batches:
         data, bounds = contents(batch["piece"])
