@@ -33,27 +33,42 @@ def assign_shards(docs: DataFrame, shards: int, by: str = "source", seed: int =
         draw.alias("draw"),
         F.struct("*").alias("doc"),
     )
-    fraction = (F.col("rank") + _uniform(F.lit(seed), F.col("source"))) / F.col("total")
-    step = F.floor(fraction * ranges).alias("step")
-
-    source_ranges = _counted(rows, ["source"], "range")
-    # A source's fractional ranks follow from its size, so the second count needs no rows.
-    all_ranks = F.sequence("before", F.col("before") + F.col("count") - 1)
-    places = source_ranges.withColumn("rank", F.explode(all_ranks))
-    steps = _counted(places.select(step), [], "step")
+    source_ranges = _placed(rows.groupBy("source", "range").count(), ["source"], "range")
+    source_ranges = source_ranges.withColumn("phase", _uniform(F.lit(seed), F.col("source")))
+    steps = _placed(count_steps(source_ranges, ranges), [], "step")
 
+    rank, phase = F.col("rank"), F.col("phase")
     rows = _ranked(rows, source_ranges, ["source", "range"], ["draw", F.xxhash64(F.to_json("doc"))])
-    rows = rows.select(step, fraction.alias("fraction"), "source", "doc")
-    shard = F.expr(f"rank * {shards} DIV total")
-    first_rank = F.call_function("div", shard * F.col("total") + shards - 1, F.lit(shards))
+    rows = rows.select(
+        _part_of(rank, ranges, phase).alias("step"),
+        ((rank + phase) / F.col("total")).alias("fraction"),
+        "source",
+        "doc",
+    )
+    shard = _part_of(rank, shards)
     return _ranked(rows, steps, ["step"], ["fraction", "source"]).select(
         "doc.doc_id",
         shard.cast("int").alias("shard"),
-        (F.col("rank") - first_rank).alias("slot"),
+        (rank - _first_rank(shard, shards)).alias("slot"),
         "doc",
     )
 
 
+def count_steps(source_ranges: DataFrame, steps: int) -> DataFrame:
+    """The `count` of fractional ranks in each `step`, one of `steps` equal parts from 0 to 1.
+
+    A range stands for `count` ranks from `before` on, of a source with a `total` and a `phase`. Its
+    share of a step is calculated, so the work follows the number of ranges and not of rows.
+    """
+    start, end = F.col("before"), F.col("before") + F.col("count")
+    step, phase = F.col("step"), F.col("phase")
+    touched = F.sequence(_part_of(start, steps, phase), _part_of(end - 1, steps, phase))
+    first = F.greatest(start, _first_rank(step, steps, phase))
+    beyond = F.least(end, _first_rank(step + 1, steps, phase))
+    shares = source_ranges.withColumn("step", F.explode(touched))
+    return shares.groupBy("step").agg(F.sum(beyond - first).alias("count"))
+
+
 def write_shards(assigned: DataFrame, path: str) -> None:
     """Write the result of `assign_shards` to new folders `shard=N`, in files of rising slots."""
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
@@ -65,13 +80,23 @@ def _uniform(*columns: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
 
 
-def _counted(rows: DataFrame, within: list[str], key: str) -> DataFrame:
-    """Each range's `count`, the rows `before` it, and the `total` of its ranking.
+def _part_of(rank: Column, parts: int, phase: Column | int = 0) -> Column:
+    """The part in which (rank + phase) / `total` lies. Whole numbers keep the borders exact."""
+    return F.call_function("div", rank * parts + F.floor(F.lit(phase) * parts), F.col("total"))
+
+
+def _first_rank(part: Column, parts: int, phase: Column | int = 0) -> Column:
+    """The least rank that `_part_of` puts in this part or a later one."""
+    border = part * F.col("total") - F.floor(F.lit(phase) * parts)
+    return F.call_function("div", border + parts - 1, F.lit(parts))
+
+
+def _placed(counts: DataFrame, within: list[str], key: str) -> DataFrame:
+    """Add to each range's `count` the rows `before` it, and the `total` of its ranking.
 
     The windows see one row per range, however many rows a ranking has.
     """
     ranking = Window.partitionBy(*within)
-    counts = rows.groupBy(*within, key).count()
     before = F.sum("count").over(ranking.orderBy(key)) - F.col("count")
     totals = counts.withColumns({"before": before, "total": F.sum("count").over(ranking)})
     return staged(totals, "range-counts")

@@ -3,17 +3,19 @@
 import re
 import zlib
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pyarrow.parquet as pq
 import pytest
 
 from clickledger.llm.queries import mixed_shards
-from clickledger.llm.sharding import assign_shards, write_shards
+from clickledger.llm.sharding import assign_shards, count_steps, write_shards
 from tests.llm.support import corpus, document
 from tests.support import assert_same_rows, physical_plan
 
 SOURCES = ["big"] * 6000 + ["mid"] * 2500 + [None] * 700 + [""] * 31 + ["tiny"] * 2
 MIXED = [document(n, None, source=source) for n, source in enumerate(SOURCES)]
+RANGES = "before long, count long, total long, phase double"
 
 
 def assert_equal_and_gapless(rows, shards: int) -> None:
@@ -49,6 +51,23 @@ def test_only_the_seed_decides_the_order(spark, assigned, limit_broadcasts):
     assert len(set(assign_shards(docs, 7, seed=1).drop("doc").collect()) & set(assigned)) < 20
 
 
+def test_steps_are_counted_as_if_every_rank_were_listed(spark):
+    ranges = [(0, 1, 1, 0.99), (0, 2, 2, 0.0), (0, 7, 7, 0.3)]
+    ranges += [(0, 37, 100, 0.5), (37, 63, 100, 0.5)]
+    expected = Counter(
+        int((rank + Fraction(phase)) * 12 / total)
+        for before, count, total, phase in ranges
+        for rank in range(before, before + count)
+    )
+    steps = count_steps(spark.createDataFrame(ranges, RANGES), 12)
+    assert Counter(dict(steps.collect())) == expected
+
+
+def test_counting_steps_takes_no_longer_for_a_huge_source(spark):
+    steps = count_steps(spark.createDataFrame([(0, 10**14, 10**14, 0.25)], RANGES), 1000)
+    assert dict(steps.collect()) == dict.fromkeys(range(1000), 10**11)
+
+
 def test_awkward_rows(spark, awkward_rows):
     docs = corpus(spark, awkward_rows)
     result = assign_shards(docs, 24).collect()
