@@ -7,7 +7,7 @@ Contractions" (2018).
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.llm.corpus import staged
+from clickledger.llm.corpus import join_summary, salted, staged, summarize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,21 +15,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each round every node moves to the first of itself and its neighbours in a new random order.
     That shrinks even a long chain by a constant factor, so the rounds are logarithmic in number.
-    Each is written to shared storage, and a lost executor costs one round at most.
+    Each is written to shared storage, and a lost executor costs one round at most. All joins are
+    salted, so no task gets all links of a hub or all members of a component.
     """
     labels = links.select(F.col("a").alias("node"), F.col("b").alias("label")).limit(0)
     links, rounds = _simplified(links), []
     while not links.isEmpty():
-        moves = staged(_moves(links, seed=len(rounds)), "contraction")
-        for end in ("a", "b"):
-            links = links.join(moves.withColumnRenamed("node", end), end)
-            links = links.drop(end).withColumnRenamed("target", end)
-        links = _simplified(links)
-        rounds.append(moves)
+        links = salted(links, "a", "b")
+        rounds.append(staged(_moves(links, seed=len(rounds)), "contraction"))
+        links = _simplified(_contracted(links, rounds[-1]))
     for moves in reversed(rounds):
-        labels = moves.join(labels.withColumnRenamed("node", "target"), "target", "left").select(
-            "node", F.coalesce("label", "target").alias("label")
-        )
+        labels = _labels_before(moves, labels)
     return labels
 
 
@@ -39,8 +35,26 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 
 def _moves(links: DataFrame, seed: int) -> DataFrame:
+    """Each `node` of the salted links with its `target`, and the `salts` that its links have."""
     a_is_first = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
     first = F.when(a_is_first, F.col("a")).otherwise(F.col("b"))
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
-    target = F.min_by("first", F.xxhash64(F.lit(seed), "first"))
-    return ends.groupBy("node").agg(target.alias("target"))
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"), "salt")
+    return summarize(ends, ["node"], target=F.min_by("first", F.xxhash64(F.lit(seed), "first")))
+
+
+def _contracted(links: DataFrame, moves: DataFrame) -> DataFrame:
+    """The salted links with both ends moved to their targets."""
+    # Spark would size a broadcast of the copies by the moves alone.
+    copies = moves.select("node", "target", F.explode("salts").alias("salt")).hint("merge")
+    for end in ("a", "b"):
+        links = links.join(copies.withColumnRenamed("node", end), [end, "salt"])
+        links = links.drop(end).withColumnRenamed("target", end)
+    return links
+
+
+def _labels_before(moves: DataFrame, labels: DataFrame) -> DataFrame:
+    """Give each node its target's label. A target that had no links left is its own label."""
+    moves = salted(moves.select("node", "target"), "node")
+    targets = summarize(moves, ["target"]).join(labels.toDF("target", "label"), "target", "left")
+    label = F.coalesce("label", "target").alias("label")
+    return join_summary(moves, targets, ["target"]).select("node", label)

@@ -104,26 +104,35 @@ def links(
     members = distinct.select("fingerprint", F.explode(F.array(*shards)).alias("shard"))
     crowded = members.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("n_trees"))
     crowded = staged(crowded.where("n_trees > 1"), "crowded-shards")
-    part = F.zeroifnull(F.pmod(F.xxhash64("fingerprint"), "n_trees"))
+    part = F.pmod(F.xxhash64("fingerprint"), "n_trees")
     trees = staged(
         members.join(broadcast_if_small(crowded), "shard", "left")
+        .fillna(1, ["n_trees"])
         .groupBy("shard", "n_trees", part.alias("part"))
         .agg(F.sort_array(F.collect_set("fingerprint")).alias("members"))
         .where("size(members) > 1 OR n_trees > 1")
-        .mapInArrow(_trees, "shard long, part long, tree binary"),
+        .mapInArrow(_trees, "shard long, n_trees long, part long, tree binary"),
         "shard-trees",
     )
-    queries = trees.select("shard", F.col("part").alias("own"), F.col("tree").alias("queries"))
-    size = F.octet_length("tree")
-    is_large = is_top(trees, size, size, broadcast_bytes)
-    searches = queries.hint("rebalance").join(F.broadcast(trees.where(is_large)), "shard")
-    searches = searches.unionByName(queries.join(trees.where(~is_large), "shard"))
-    searches = searches.where("part <= own").select("queries", "tree")
+    searches = tree_searches(trees, broadcast_bytes)
     found = searches.mapInArrow(partial(_spanning_links, radius), "a long, b long")
     # A task that runs again may choose other links, so a shuffle must never mix its attempts.
     return staged(found, "near-links")
 
 
+def tree_searches(trees: DataFrame, broadcast_bytes: int) -> DataFrame:
+    """Each `tree` beside the `queries` that search it: itself, and each later part of its shard."""
+    queries = trees.select("shard", F.col("part").alias("own"), F.col("tree").alias("queries"))
+    size = F.octet_length("tree")
+    is_large = is_top(trees, size, size, broadcast_bytes)
+    in_place = queries.hint("rebalance").join(F.broadcast(trees.where(is_large)), "shard")
+    # Both parts are in the key of the shuffle, or one task would get all searches of a shard.
+    earlier, later = F.sequence(F.lit(0), "own"), F.sequence("part", F.col("n_trees") - 1)
+    copies = trees.where(~is_large).withColumn("own", F.explode(later)).hint("merge")
+    shuffled = queries.withColumn("part", F.explode(earlier)).join(copies, ["shard", "part", "own"])
+    return in_place.where("part <= own").unionByName(shuffled).select("queries", "tree")
+
+
 def shard_masks(n_fingerprints: int, radius: int) -> list[int]:
     """Sets of bits such that fingerprints within `radius` agree on all bits of at least one.
 
@@ -165,7 +174,7 @@ def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = members.offsets.to_numpy().astype(np.int64) - members.offsets[0].as_py()
         nodes = grow(members.flatten().to_numpy().view(np.uint64), bounds)
         trees = binaries(nodes.view(np.uint8), bounds * NODE.itemsize).cast(pa.binary())
-        yield batch.select(["shard", "part"]).append_column("tree", trees)
+        yield batch.drop_columns("members").append_column("tree", trees)
 
 
 def _spanning_links(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,17 +1,25 @@
 """Fingerprints, BK-trees and groups of near copies against brute force."""
 
 import random
-from collections import defaultdict
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from clickledger.llm.bk_trees import grow, search
 from clickledger.llm.components import connected_components
 from clickledger.llm.queries import simhash_groups
-from clickledger.llm.simhash import drop_near_duplicates, links, near_duplicates, shard_masks
+from clickledger.llm.simhash import (
+    drop_near_duplicates,
+    links,
+    near_duplicates,
+    shard_masks,
+    tree_searches,
+)
+from clickledger.session import setting
 from tests.llm.support import corpus, odd_documents, rank, words_of
 from tests.support import assert_same_rows
 
@@ -89,6 +97,18 @@ def test_crowded_shards_lose_no_link_however_many_trees_are_broadcast(spark, bro
     assert groups_of(found.collect()) == groups_of(near)
 
 
+def test_the_searches_of_one_shard_are_spread_over_the_tasks(spark):
+    # One byte stands for each tree.
+    names = [bytes([part]) for part in range(30)]
+    rows = [(7, len(names), part, name) for part, name in enumerate(names)]
+    trees = spark.createDataFrame(rows, "shard long, n_trees long, part long, tree binary")
+    with setting(spark, "spark.sql.adaptive.enabled", False):
+        searches = tree_searches(trees, 0).withColumn("task", F.spark_partition_id()).collect()
+    pairs = sorted((row.tree, row.queries) for row in searches)
+    assert pairs == list(combinations_with_replacement(names, 2))
+    assert max(Counter(row.task for row in searches).values()) < len(searches) / 4
+
+
 def test_components_of_a_chain_and_a_star(spark):
     pairs = [(n, n + 1) for n in range(60)] + [(-n, -1) for n in range(1, 200)] + [(99, 98)] * 2
     labels = connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()
@@ -96,6 +116,17 @@ def test_components_of_a_chain_and_a_star(spark):
     assert groups_of(labels) == groups_of(pairs)
 
 
+def test_a_hub_is_spread_over_the_tasks(spark, limit_broadcasts):
+    limit_broadcasts(0)
+    first_of_all = spark.range(4000).orderBy(F.xxhash64(F.lit(0), "id")).first().id
+    star = spark.range(4000).select(F.col("id").alias("a"), F.lit(first_of_all).alias("b"))
+    with setting(spark, "spark.sql.adaptive.enabled", False):
+        labels = connected_components(star).groupBy("label", F.spark_partition_id()).count()
+        labels, _, sizes = zip(*labels.collect(), strict=True)
+    assert len(set(labels)) == 1
+    assert sum(sizes) == 4000 and max(sizes) < 1500
+
+
 def test_awkward_rows(spark, awkward_rows):
     result = near_duplicates(corpus(spark, awkward_rows)).collect()
     found = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in result]
