@@ -1,13 +1,13 @@
 """Find benchmark items in a corpus, even where some of their words were changed.
 
 An item that may have k edits is cut into k + 1 pieces. The edits cannot touch them all, so every
-match holds one piece exactly. Only the text around such a hit is compared with the item.
+match holds one piece exactly. Only the text around such a hit is compared with the item. Nearly all
+hits of a large benchmark are common phrases, so a count of shared words weeds them out first.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +16,24 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.llm.arrays import bounds_of, lists, owner_of, ranges, structs, window_hashes
+from clickledger.llm.arrays import (
+    bounds_of,
+    lists,
+    owner_of,
+    owners,
+    portions,
+    ranges,
+    run_bounds,
+    structs,
+    window_hashes,
+)
 from clickledger.llm.corpus import IDENTITY, identified, staged
 from clickledger.llm.texts import Texts, per_text
 
+_HITS_AT_ONCE = _WORDS_AT_ONCE = 65_536
+# The size of the Bloom filter of an item's words.
+_SLOTS_PER_WORD = 16
+
 
 def find_contamination(
     docs: DataFrame,
@@ -109,6 +123,7 @@ class _Pieces:
     offset: np.ndarray
     length: np.ndarray
     hashes: np.ndarray
+    filters: np.ndarray
 
     @classmethod
     def of(cls, texts: Texts, error_percent: int, min_words: int) -> "_Pieces":
@@ -124,10 +139,14 @@ class _Pieces:
         for width in np.unique(length):
             starts = (terms.bounds[item] + offset)[length == width]
             hashes[length == width] = _sized_hashes(words, width)[starts]
-        return cls(coded.dictionary, words, terms.bounds, budgets, item, offset, length, hashes)
-
-    def hits(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each item that has hits, their positions, and the offsets of the pieces that were hit."""
+        filters = np.zeros(_SLOTS_PER_WORD * len(words), bool)
+        filters[_slots(terms.bounds, owners(terms.bounds), words)] = True
+        return cls(
+            coded.dictionary, words, terms.bounds, budgets, item, offset, length, hashes, filters
+        )
+
+    def hits(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pieces that occur in `words` and their positions, in portions of whole items."""
         hashes, positions = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         unknown = bounds_of(words < 0)
         for width in np.unique(self.length):
@@ -140,10 +159,35 @@ class _Pieces:
         hashes, positions = np.concatenate(hashes)[order], np.concatenate(positions)[order]
         first = np.searchsorted(hashes, self.hashes)
         counts = np.searchsorted(hashes, self.hashes, side="right") - first
-        for item in np.unique(self.item[counts > 0]):
-            own = slice(*np.searchsorted(self.item, [item, item + 1]))
-            found = positions[ranges(first[own], counts[own])]
-            yield item, found, np.repeat(self.offset[own], counts[own])
+        hit = np.flatnonzero(counts)
+        items = run_bounds(self.item[hit])
+        for some in portions(np.diff(bounds_of(counts[hit])[items]), _HITS_AT_ONCE):
+            own = hit[items[some.start] : items[some.stop]]
+            yield np.repeat(own, counts[own]), positions[ranges(first[own], counts[own])]
+
+    def passages(self, hit: np.ndarray, positions: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Rows of item, start and end: where in their texts the hits leave room for a match.
+
+        An item's passages that overlap become one.
+        """
+        item, text = self.item[hit], owner_of(bounds, positions)
+        origins, budgets = positions - self.offset[hit], self.budgets[item]
+        starts, ends = (
+            np.sort(item * 2**32 + np.clip(edge, bounds[text], bounds[text + 1]))
+            for edge in (origins - budgets, origins + np.diff(self.bounds)[item] + budgets)
+        )
+        apart = np.concatenate([[True], starts[1:] >= ends[:-1], [True]])
+        return np.stack([*np.divmod(starts[apart[:-1]], 2**32), ends[apart[1:]] % 2**32], axis=1)
+
+    def plausible(self, passages: np.ndarray, words: np.ndarray) -> Iterator[list[int]]:
+        """The passages with enough words of their item. The count errs only on the high side."""
+        needed = np.diff(self.bounds) - self.budgets
+        for some in portions(passages[:, 2] - passages[:, 1], _WORDS_AT_ONCE):
+            item, starts, ends = passages[some].T
+            inside = words[ranges(starts, ends - starts)]
+            shared = self.filters[_slots(self.bounds, np.repeat(item, ends - starts), inside)]
+            counts = np.diff(bounds_of(shared & (inside >= 0))[bounds_of(ends - starts)])
+            yield from passages[some][counts >= needed[item]].tolist()
 
 
 @dataclass
@@ -168,20 +212,22 @@ class _Search:
 
 
 def _verified(pieces: _Pieces, texts: Texts) -> Iterator[tuple[int, int, int]]:
-    """Text, item and distance of each match. Hits that lie close are verified together."""
+    """Text, item and distance of each match."""
     terms = texts.terms()
     words = pc.index_in(terms.strings(), pieces.vocabulary).fill_null(-1).to_numpy()
-    for item, positions, offsets in pieces.hits(words):
-        pattern = pieces.words[pieces.bounds[item] : pieces.bounds[item + 1]].tolist()
-        budget, text = pieces.budgets[item], owner_of(terms.bounds, positions)
-        within_text = partial(np.clip, min=terms.bounds[text], max=terms.bounds[text + 1])
-        starts = np.sort(within_text(positions - offsets - budget))
-        ends = np.sort(within_text(positions - offsets + len(pattern) + budget))
-        apart = np.flatnonzero(starts[1:] >= ends[:-1]) + 1
-        for first, beyond in pairwise([0, *apart, len(starts)]):
-            distance = least_distance(pattern, words[starts[first] : ends[beyond - 1]].tolist())
-            if distance <= budget:
-                yield owner_of(terms.bounds, starts[first]), item, distance
+    for hit, positions in pieces.hits(words):
+        passages = pieces.passages(hit, positions, terms.bounds)
+        for item, start, end in pieces.plausible(passages, words):
+            pattern = pieces.words[pieces.bounds[item] : pieces.bounds[item + 1]]
+            distance = least_distance(pattern.tolist(), words[start:end].tolist())
+            if distance <= pieces.budgets[item]:
+                yield owner_of(terms.bounds, start), item, distance
+
+
+def _slots(bounds: np.ndarray, item: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Each word's place in the Bloom filter of an item. The filters lie one after the other."""
+    first, beyond = _SLOTS_PER_WORD * bounds[item], _SLOTS_PER_WORD * bounds[item + 1]
+    return first + words % (beyond - first)
 
 
 def _sized_hashes(words: np.ndarray, width: int) -> np.ndarray:

@@ -77,6 +77,15 @@ def test_tangled_texts_against_a_benchmark_in_shards(spark):
     assert_same_rows(found, [(row["doc_id"], list(expected(row["text"]))) for row in rows])
 
 
+def test_a_phrase_that_all_items_and_texts_share_is_no_leak(spark):
+    phrase = "which of the following is"
+    items = [(n, f"{phrase} {prose(n, 19)}") for n in range(1000)]
+    texts = [f"{prose(1000 + n, 10)} {phrase} {prose(2000 + n, 30)}" for n in range(1000)]
+    texts += [items[0][1], f"{phrase} {items[999][1].replace('following', 'above')}"]
+    leaks = {doc_id: found for doc_id, found in matches(spark, numbered(texts), items) if found}
+    assert leaks == {1000: [(0, 0)], 1001: [(999, 1)]}
+
+
 def test_query_finds_the_quoted_items_and_little_else(spark, sample_dir, sample_rows):
     items = table_rows(sample_dir, "benchmark")
     quoted = {
