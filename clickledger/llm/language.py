@@ -20,7 +20,6 @@ UNDETERMINED = "und"
 WINDOW = 128
 
 _PADDING = 256
-_EXCERPT_BYTES = 4 * WINDOW
 _SHORTEST_CROP = 8
 _WINDOWS_AT_ONCE = 64
 
@@ -123,6 +122,7 @@ class ByteNetwork:
 def fit_languages(
     docs: DataFrame,
     max_rows: int = 20_000,
+    excerpt_bytes: int = 4 * WINDOW,
     widths: Sequence[int] = (2, 3, 5),
     n_filters: int = 32,
     embedding_size: int = 8,
@@ -131,13 +131,13 @@ def fit_languages(
 ) -> ByteNetwork:
     """Train a network on the rows of `docs` that have a `lang` and a letter in their `text`.
 
-    At most `max_rows` documents, balanced by language, each give one excerpt of 512 bytes from a
-    random place. That bounds what is collected, to 10 MB by default. Each step trains on fresh
-    crops, some of them short. Without any such row, the network knows only `UNDETERMINED`.
+    At most `max_rows` documents, balanced by language, each give `excerpt_bytes` from a random
+    place. That bounds what is collected, to 10 MB by default. Each step trains on fresh crops, some
+    of them short. Without any such row, the network knows only `UNDETERMINED`.
     """
     text = F.col("text").cast("binary")
-    places = F.greatest(F.length(text) - _EXCERPT_BYTES + 1, F.lit(1))
-    excerpt = F.substring(text, F.pmod(F.hash(F.lit(seed), text), places) + 1, _EXCERPT_BYTES)
+    places = F.greatest(F.length(text) - excerpt_bytes + 1, F.lit(1))
+    excerpt = F.substring(text, F.pmod(F.hash(F.lit(seed), text), places) + 1, excerpt_bytes)
     examples = docs.where(F.isnotnull("lang") & _has_letter(F.col("text"))).select(
         "doc_id", F.col("lang").alias("label"), excerpt.alias("excerpt")
     )
