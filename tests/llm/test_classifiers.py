@@ -119,6 +119,17 @@ def test_pairs_are_learned_that_no_weights_can_express(spark):
     assert accuracy(rank=0) < 0.8
 
 
+def test_a_toxic_passage_is_found_in_a_text_far_longer_than_the_examples(spark):
+    # Made-up insults.
+    toxic = [int(n % 8 == 0) for n in range(200)]
+    texts = [prose(n, 30) + " zorp quux" * mark for n, mark in enumerate(toxic)]
+    texts += [prose(200, 5000), f"{prose(200, 5000)} zorp quux"]
+    docs = corpus(spark, numbered(texts))
+    model = fit_toxicity(docs, spark.createDataFrame(list(enumerate(toxic)), LABELS))
+    clean, insulting = sorted(score_toxicity(docs.where("doc_id >= 200"), model).collect())
+    assert clean.score < 0.3 < insulting.score
+
+
 def test_toxicity_of_awkward_rows(spark, awkward_rows):
     docs = corpus(spark, awkward_rows)
     toxic, harmless = [7, 9, 77, None], [7, 3, 8, 16, 20]
