@@ -12,15 +12,27 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.llm.arrays import bounds_of, contents, lists, owner_of, portions
+from clickledger.llm.arrays import (
+    GOLDEN,
+    bounds_of,
+    contents,
+    lists,
+    owner_of,
+    portions,
+    ranges,
+    run_bounds,
+)
 from clickledger.llm.corpus import IDENTITY, identified, is_top, staged
 from clickledger.llm.texts import BATCH_BYTES, Texts, limit_batches, per_text, text_portions
 from clickledger.llm.vocabulary import Vocabulary, split_words
 from clickledger.operators.lookup import fits_broadcast
 
-_OFFSET_BYTES_PER_WORD = 8
+# Two offsets and a hash.
+_EXTRA_BYTES_PER_WORD = 12
 # Handing a row to Python costs far more than a join, so each row takes several ids through it.
 _IDS_PER_ROW = 8
+# A plan that Spark does not compile copies a list for each of its runs, so lists are cut twice.
+_IDS_PER_BLOCK = 1024
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, common_bytes: int = 16 * 1024**2) -> DataFrame:
@@ -36,10 +48,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_bytes: int = 16 * 102
     """
     spark, specials = docs.sparkSession, tuple(vocabulary.specials)
     table = staged(word_table(docs, vocabulary), "word-table")
-    size = F.octet_length("word") + F.octet_length("ids") + _OFFSET_BYTES_PER_WORD
+    size = F.octet_length("word") + F.octet_length("ids") + _EXTRA_BYTES_PER_WORD
     is_common = is_top(table, F.col("n"), size, common_bytes)
     common = spark.sparkContext.broadcast(
-        table.where(is_common).select("word", "ids").toArrow().combine_chunks()
+        _by_hash(table.where(is_common).select("word", "ids").toArrow())
     )
     rows = identified(docs).select(
         *IDENTITY,
@@ -72,7 +84,7 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .mapInArrow(partial(_word_counts, tuple(vocabulary.specials)), "word binary, n long")
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
-        .withColumn("ids", per_text(F.col("word"), partial(_encoded, vocabulary), "binary"))
+        .withColumn("ids", per_text(F.col("word"), vocabulary.encode_words, "binary"))
     )
 
 
@@ -93,20 +105,12 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         raise ValueError("the vocabulary is above the session's limit for broadcasts")
     others = encoded.drop("ids", "text").schema
     row = F.struct("*").withField("text", F.lit(False)).dropFields("ids")
-    starts = F.sequence(F.lit(0), F.greatest(F.size("ids") - 1, F.lit(0)), F.lit(_IDS_PER_ROW))
-    runs = F.transform(
-        starts, lambda start: F.array(*(F.get("ids", start + n) for n in range(_IDS_PER_ROW)))
-    )
-    # With its input in a column of its own, the explosion is compiled and never copies `row`.
-    rows = encoded.select(row.alias("row"), runs.alias("runs"))
-    rows = rows.select("row", F.posexplode_outer("runs"))
+    rows = _runs(_runs(encoded.select(row.alias("row"), "ids"), _IDS_PER_BLOCK), _IDS_PER_ROW)
     for n in range(_IDS_PER_ROW):
         nth = F.broadcast(pieces.toDF(f"id{n}", f"piece{n}"))
-        rows = rows.join(nth, F.get("col", n) == F.col(f"id{n}"), "left")
+        rows = rows.join(nth, F.get("ids", n) == F.col(f"id{n}"), "left")
     run_pieces = (F.coalesce(f"piece{n}", F.lit(b"")) for n in range(_IDS_PER_ROW))
-    joined = rows.select(
-        F.when(F.col("pos") == 0, F.col("row")).alias("row"), F.concat(*run_pieces).alias("piece")
-    )
+    joined = rows.select("row", F.concat(*run_pieces).alias("piece"))
     texts = joined.mapInArrow(_concatenated, joined.schema)
     return texts.select(
         *(F.col("row")[name].alias(name) for name in others.names),
@@ -114,6 +118,47 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+def _runs(rows: DataFrame, length: int) -> DataFrame:
+    """Cut `ids` into one or more rows of at most `length`, of which only the first keeps `row`.
+
+    It uses no function with a lambda, since Spark would interpret that for every id.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(length))
+    return rows.withColumn("start", F.explode_outer(starts)).select(
+        F.when(F.col("start") == 1, F.col("row")).alias("row"),
+        F.slice("ids", F.col("start"), length).alias("ids"),
+    )
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A 32-bit hash of each word's first and last eight bytes."""
+    data, bounds = contents(words)
+    eights = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=1)
+    width = np.minimum(np.diff(bounds), 8)
+    beyond = (64 - 8 * width).view(np.uint64)
+    first, last = (eights[at] << beyond >> beyond for at in (bounds[:-1], bounds[1:] - width))
+    return ((first * GOLDEN + last) * GOLDEN >> 32).astype(np.uint32)
+
+
+def _by_hash(table: pa.Table) -> pa.RecordBatch:
+    """Rows of the word table in the order of a `hash`, so that no task has to index them again."""
+    words, ids = (table[name].combine_chunks() for name in ("word", "ids"))
+    return pa.record_batch({"hash": _hashes(words), "word": words, "ids": ids}).sort_by("hash")
+
+
+def _looked_up(words: pa.Array, common: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    """The ids of each distinct word, null unless it is common, and every word's entry among them.
+
+    Hashes only narrow down the rows to compare with, so words may share one.
+    """
+    coded = pc.dictionary_encode(words)
+    hashes, wanted = common["hash"].to_numpy(), np.sort(_hashes(coded.dictionary))
+    wanted = wanted[run_bounds(wanted)[:-1]]
+    starts, ends = (np.searchsorted(hashes, wanted, side) for side in ("left", "right"))
+    near = common.take(ranges(starts, ends - starts))
+    return near["ids"].take(pc.index_in(coded.dictionary, near["word"])), np.array(coded.indices)
+
+
 def _split(texts: pa.Array, specials: tuple) -> tuple[pa.Array, np.ndarray]:
     """`split_words` in small portions, since it needs many bytes of memory per character."""
     parts = [split_words(Texts.of(texts[rows]), specials) for rows in text_portions(texts, 2**18)]
@@ -129,20 +174,14 @@ def _word_counts(specials: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield pa.record_batch({"word": distinct, "n": counts})
 
 
-def _encoded(vocabulary: Vocabulary, words: Texts) -> pa.Array:
-    id_type = vocabulary.id_type
-    packed = [np.array(vocabulary.encode_word(word), id_type).tobytes() for word in words]
-    return pa.array(packed, pa.binary())
-
-
 def _rare_words(
     specials: tuple, common: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_portions(batch["text"], BATCH_BYTES):
             words, bounds = _split(batch["text"][rows], specials)
-            is_rare = pc.invert(pc.is_in(words, common.value["word"]))
-            rare = np.flatnonzero(is_rare.to_numpy(zero_copy_only=False))
+            known, entries = _looked_up(words, common.value)
+            rare = np.flatnonzero(known.is_null().to_numpy(zero_copy_only=False)[entries])
             texts = owner_of(bounds, rare)
             yield (
                 batch.select(IDENTITY)[rows]
@@ -165,13 +204,12 @@ def _assembled(
         frames = list(Texts.of(batch["text"]))
         for rows in portions(list(map(zstandard.frame_content_size, frames)), BATCH_BYTES):
             words, bounds = _split(pa.array(map(decompress, frames[rows]), pa.binary()), specials)
-            entries = pc.index_in(words, common.value["word"]).fill_null(-1).to_numpy().copy()
+            known, entries = _looked_up(words, common.value)
             rare = batch["rare"][rows]
             positions, rare_ids = rare.flatten().flatten()
             origins = np.repeat(bounds[:-1], rare.value_lengths().fill_null(0).to_numpy())
-            entries[origins + positions.to_numpy()] = len(common.value) + np.arange(len(rare_ids))
-            known = pa.concat_arrays([*common.value["ids"].chunks, rare_ids])
-            ids, id_bounds = contents(known.take(entries), id_type)
+            entries[origins + positions.to_numpy()] = len(known) + np.arange(len(rare_ids))
+            ids, id_bounds = contents(pa.concat_arrays([known, rare_ids]).take(entries), id_type)
             ids = lists(ids.astype(np.int32), id_bounds[bounds])
             yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids})
 

@@ -37,11 +37,12 @@ def standard_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
 
 def with_digests(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace token `ids` by their number, their digest, and that of the text they decode to."""
-    digests = {
-        "n_tokens": F.size("ids").cast("long"),
-        "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
-    }
-    decoded = bpe.decode(encoded.withColumns(digests), vocabulary)
+    # Between its brackets, JSON has the ids joined by commas, without making a string of each.
+    encoded = encoded.withColumns(
+        {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.to_json("ids").cast("binary")}
+    )
+    listed = F.substring("ids_sha256", 2, F.length("ids_sha256") - 2)
+    decoded = bpe.decode(encoded.withColumn("ids_sha256", F.sha2(listed, 256)), vocabulary)
     return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 

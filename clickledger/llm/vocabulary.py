@@ -3,7 +3,7 @@
 import heapq
 import json
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from clickledger.llm.arrays import binaries, ranges
+from clickledger.llm.arrays import binaries, bounds_of, ranges
 from clickledger.llm.texts import SPACE, Texts, classify
 
 # What follows an apostrophe in the contractions that are words of their own.
@@ -20,6 +20,8 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 _IS_BLANK = partial(pc.match_substring_regex, pattern=r"[\t-\r\x{85}\pZ]")
 _LETTER, _NUMBER, _BLANK, _OTHER = range(4)
+# Merging words together is quadratic in their length, so longer ones are merged one by one.
+_SHORT_WORD_BYTES = 48
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,13 @@ class Vocabulary:
     byte_ids: list[int]
     merges: dict[tuple[int, int], tuple[int, int]]
     specials: dict[bytes, int]
+    # The merges again, as a row each of sorted pairs, ranks and results, closed by "no merge".
+    _merge_table: np.ndarray = field(init=False, repr=False, compare=False)
+
+    def __post_init__(self) -> None:
+        merges = sorted((a << 32 | b, *merge) for (a, b), merge in self.merges.items())
+        table = np.array([*merges, [np.iinfo(np.int64).max] * 3], np.int64)
+        object.__setattr__(self, "_merge_table", table.T.copy())
 
     @classmethod
     def load(cls, path: str) -> "Vocabulary":
@@ -80,6 +89,38 @@ class Vocabulary:
                     heapq.heappush(heap, (merge, left))
         return [number for number in ids if number is not None]
 
+    def encode_words(self, words: Texts) -> pa.Array:
+        """The ids that `encode_word` gives each of many words, packed as `id_type`."""
+        column = binaries(words.data, words.bounds)
+        starts, sizes = words.bounds[:-1], np.diff(words.bounds)
+        ids = np.array(self.byte_ids, np.int64).take(words.data)
+        is_special = pc.is_in(column, pa.array(list(self.specials), column.type))
+        alone = is_special.to_numpy(zero_copy_only=False) | (sizes > _SHORT_WORD_BYTES)
+        for word in np.flatnonzero(alone):
+            own = self.encode_word(column[word].as_py())
+            ids[starts[word] : starts[word] + len(own)], sizes[word] = own, len(own)
+        # A merge moves a word to the next smaller size. A word that stays behind is finished.
+        for size in range(sizes.max(initial=0, where=~alone), 1, -1):
+            chosen = np.flatnonzero((sizes == size) & ~alone)
+            sizes[chosen] -= self._merge_once(ids, starts[chosen], size)
+        packed = ids[ranges(starts, sizes)].astype(self.id_type)
+        return binaries(packed, bounds_of(sizes)).cast(pa.binary())
+
+    def _merge_once(self, ids: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+        """Merge in place the best pair of the `size` ids from each start; tells which had one."""
+        pairs, ranks, results = self._merge_table
+        rows = ids[starts[:, None] + np.arange(size)]
+        wanted = rows[:, :-1] << 32 | rows[:, 1:]
+        found = np.searchsorted(pairs, wanted)
+        found[pairs[found] != wanted] = -1
+        at = ranks[found].argmin(axis=1)
+        best = found[np.arange(len(at)), at]
+        has_merge = best >= 0
+        left = (starts + at)[has_merge]
+        rest = ranges(left + 1, size - 2 - at[has_merge])
+        ids[left], ids[rest] = results[best[has_merge]], ids[rest + 1]
+        return has_merge
+
 
 def split_words(texts: Texts, specials: tuple[bytes, ...]) -> tuple[pa.Array, np.ndarray]:
     """The words that are encoded apart from each other, and each text's bounds among them.

@@ -3,6 +3,7 @@
 import os
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clickledger.llm import bpe
-from clickledger.llm.queries import VOCABULARY_FILE, token_round_trip
+from clickledger.llm.queries import VOCABULARY_FILE, token_round_trip, with_digests
 from clickledger.llm.texts import Texts
 from clickledger.llm.vocabulary import Vocabulary, split_words
+from clickledger.session import setting
 from tests.llm.support import corpus, numbered
 from tests.support import assert_same_rows, physical_plan
 
@@ -40,6 +42,28 @@ def test_splitting_and_merging_match_the_library(library, vocabulary, texts):
         assert [number for ids in encoded for number in ids] == ids_of(library, text)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(TEXTS.map(str.encode) | st.binary() | st.integers(0, 99).map(b"a".__mul__)))
+def test_words_get_the_same_ids_together_as_alone(vocabulary, words):
+    packed = vocabulary.encode_words(Texts.of(pa.array(words, pa.binary()))).to_pylist()
+    together = [np.frombuffer(ids, vocabulary.id_type).tolist() for ids in packed]
+    assert together == list(map(vocabulary.encode_word, words))
+
+
+def test_only_long_and_special_words_are_merged_one_by_one(vocabulary, monkeypatch):
+    words, alone = [b" the", b" unbelievably", b"ab" * 500, b"<|endoftext|>"], []
+    monkeypatch.setattr(Vocabulary, "encode_word", lambda _, word: alone.append(word) or [0])
+    vocabulary.encode_words(Texts.of(pa.array(words)))
+    assert alone == words[2:]
+
+
+def test_words_that_share_a_hash_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(bpe, "_hashes", lambda words: np.diff(Texts.of(words).bounds))
+    common = bpe._by_hash(pa.table({"word": [b"to", b"not", b"be"], "ids": [b"1", b"2", b"3"]}))
+    known, entries = bpe._looked_up(pa.array([b"be", b"or", b"not", b"to", b"be", b"that"]), common)
+    assert known.take(entries).to_pylist() == [b"3", None, b"2", b"1", b"3", None]
+
+
 @pytest.mark.parametrize("common_bytes", [0, 30_000])
 def test_awkward_rows_with_few_or_no_broadcast_words(
     spark, library, vocabulary, awkward_rows, common_bytes
@@ -68,6 +92,23 @@ def test_decoding_odd_ids_needs_no_shuffle(spark, library, vocabulary):
     assert_same_rows(decoded.collect(), enumerate(expected))
 
 
+@pytest.mark.parametrize("compiled", [True, False])
+def test_digests_take_no_lambda_and_no_string_per_id(spark, library, vocabulary, compiled):
+    lists = [list(range(size)) for size in (0, 1, 7, 8, 9, 1023, 1024, 1025, 50257)]
+    expected = []
+    for ids in lists:
+        parts = ",".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
+        expected.append((len(ids), *(sha256(part.encode()).hexdigest() for part in parts)))
+    with setting(spark, "spark.sql.codegen.wholeStage", compiled):
+        rows = spark.createDataFrame([(ids,) for ids in lists], "ids array<int>")
+        digests = with_digests(rows, vocabulary)
+        assert_same_rows(digests.collect(), expected)
+        plan = physical_plan(digests)
+    assert "BroadcastHashJoin" in plan
+    assert "lambdafunction" not in plan
+    assert "array<string>" not in plan
+
+
 def test_other_kinds_of_vocabulary_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
